@@ -161,3 +161,93 @@ def catch_species_trend(spark: SparkSession, sf_dir: str, min_years: int = 3) ->
     fit = line_fit(totals, ["species"], "time_period", "tonnes").where(F.col("n") >= min_years)
     return fit.select("species", F.col("n").alias("years"), "slope", "intercept",
                       F.col("mean_y").alias("mean_tonnes"))
+
+
+# ---- reference SQL (DuckDB), over views named as the given tables ---------
+_PRESENT = "(obs_value IS NOT NULL AND NOT isnan(obs_value))"
+_LATEST = f"""
+SELECT species, fishreg, unit, geo, time_period, dataflow, last_update, freq, obs_value, obs_flag,
+       strptime(last_update, '%d/%m/%y %H:%M:%S') AS updated_at
+FROM catch_obs
+QUALIFY row_number() OVER (
+  PARTITION BY species, fishreg, unit, geo, time_period
+  ORDER BY strptime(last_update, '%d/%m/%y %H:%M:%S') DESC, {_PRESENT} DESC,
+           CASE WHEN {_PRESENT} THEN obs_value END DESC NULLS LAST,
+           dataflow DESC, last_update DESC, freq DESC NULLS LAST, obs_flag DESC NULLS LAST) = 1"""
+_TONNES = f"COALESCE(CAST(SUM(CAST(CASE WHEN {_PRESENT} THEN obs_value END AS DECIMAL(28,6))) AS DOUBLE), 0.0)"
+
+CATCH_LATEST_REVISION_SQL = _LATEST
+
+CATCH_BY_AREA_YEAR_SQL = f"""
+SELECT l.time_period, t.area_geografica, {_TONNES} AS tonnes, count(*) AS observations,
+       count(DISTINCT l.geo) AS territories
+FROM ({_LATEST}) l JOIN territory t ON l.geo = t.codice
+WHERE l.unit = 'TLW' AND t.area_geografica IS NOT NULL
+GROUP BY l.time_period, t.area_geografica"""
+
+_YEAR_SPECIES = f"""
+SELECT time_period, species, {_TONNES} AS tonnes FROM ({_LATEST}) WHERE unit = 'TLW' GROUP BY ALL"""
+
+CATCH_TOP_SPECIES_PER_YEAR_SQL = f"""
+SELECT time_period, rank, species, tonnes FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY time_period ORDER BY tonnes DESC, species) AS INTEGER) AS rank
+  FROM ({_YEAR_SPECIES})) WHERE rank <= 5"""
+
+CATCH_SPECIES_SHARE_SQL = f"""
+SELECT time_period, species, tonnes,
+       CASE WHEN sum(tonnes) OVER (PARTITION BY time_period) != 0
+            THEN tonnes / sum(tonnes) OVER (PARTITION BY time_period) * 100 END AS share
+FROM ({_YEAR_SPECIES})"""
+
+CATCH_YOY_CHANGE_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT a.geo, a.species, a.fishreg, a.unit, a.time_period, a.obs_value, b.obs_value AS prev_value,
+       CASE WHEN isnan(a.obs_value) OR isnan(b.obs_value) THEN NULL ELSE a.obs_value - b.obs_value END AS change,
+       CASE WHEN isnan(a.obs_value) OR isnan(b.obs_value) OR b.obs_value = 0 THEN NULL
+            ELSE (a.obs_value - b.obs_value) / b.obs_value * 100 END AS pct_change
+FROM l a JOIN l b ON a.geo = b.geo AND a.species = b.species AND a.fishreg = b.fishreg AND a.unit = b.unit
+                 AND b.time_period = a.time_period - 1"""
+
+CATCH_UNKNOWN_GEO_SQL = """
+SELECT dataflow, last_update, freq, species, fishreg, unit, geo, time_period, obs_value, obs_flag
+FROM catch_obs c WHERE NOT EXISTS (SELECT 1 FROM territory t WHERE t.codice = c.geo)"""
+
+CATCH_FLAG_COUNTS_SQL = f"""
+SELECT species, time_period, obs_flag, count(*) AS rows, count(*) FILTER (WHERE NOT {_PRESENT}) AS missing_values
+FROM catch_obs GROUP BY ALL"""
+
+CATCH_VALUE_PER_TONNE_SQL = f"""
+SELECT e.geo, e.species, e.fishreg, e.time_period, e.obs_value AS eur, t.obs_value AS tonnes,
+       e.obs_value / t.obs_value AS eur_per_tonne
+FROM ({_LATEST}) e JOIN ({_LATEST}) t
+  ON e.geo = t.geo AND e.species = t.species AND e.fishreg = t.fishreg AND e.time_period = t.time_period
+WHERE e.unit = 'EUR_T' AND t.unit = 'TLW' AND NOT isnan(e.obs_value) AND NOT isnan(t.obs_value)
+  AND t.obs_value > 0"""
+
+CATCH_SERIES_GAP_FILL_SQL = f"""
+WITH s AS (
+  SELECT geo, species, fishreg, unit, time_period, CASE WHEN {_PRESENT} THEN obs_value END AS v,
+         row_number() OVER (PARTITION BY geo, species, fishreg, unit ORDER BY time_period) AS pos
+  FROM ({_LATEST})
+), a AS (
+  SELECT *, last_value(v IGNORE NULLS) OVER up AS pv, max(CASE WHEN v IS NOT NULL THEN pos END) OVER up AS pp,
+         last_value(v IGNORE NULLS) OVER down AS nv, min(CASE WHEN v IS NOT NULL THEN pos END) OVER down AS np
+  FROM s
+  WINDOW up AS (PARTITION BY geo, species, fishreg, unit ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         down AS (PARTITION BY geo, species, fishreg, unit ORDER BY pos DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT geo, species, fishreg, unit, time_period,
+       CASE WHEN v IS NOT NULL THEN v WHEN pv IS NULL THEN NULL WHEN nv IS NULL THEN pv
+            ELSE (nv - pv) / (np - pp) * (pos - pp) + pv END AS obs_value,
+       v IS NULL AND pv IS NOT NULL AS filled
+FROM a"""
+
+SPECIES_PERIOD_MEAN_SQL = f"""
+SELECT species, time_period,
+       CAST(SUM(CAST(CASE WHEN {_PRESENT} THEN obs_value END AS DECIMAL(28,6))) AS DOUBLE)
+         / NULLIF(count(CASE WHEN {_PRESENT} THEN 1 END), 0) AS obs_value
+FROM catch_obs GROUP BY ALL"""
+
+CATCH_HEAVY_SPECIES_APPROX_SQL = """
+SELECT species, count(*) AS approx_rows FROM catch_obs GROUP BY species
+HAVING count(*) >= 0.05 * (SELECT count(*) FROM catch_obs)"""

@@ -14,7 +14,7 @@ from marea.operators.stats import (
 )
 from marea.operators.series import compute_series
 from marea.model import PRODUCTIVITY_BY_AREA
-from marea.sources.tables import TableSet, all_facts, stacked_facts
+from marea.sources.tables import STACKED_FACTS_SQL, TableSet, all_facts, stacked_facts
 from marea.sources.warehouse import Warehouse
 
 FACT_KEYS = ["table_name", "id", "anno", "regione_id", "value"]
@@ -257,3 +257,93 @@ def territory_profile_clusters(spark: SparkSession, sf_dir: str, k: int = 7, see
         "labour_mean", "productivity_mean", "value_added_mean",
         "labour_trend", "productivity_trend", "value_added_trend",
     )
+
+
+# ---- reference SQL (DuckDB), over views named as the given tables ---------
+_FACTS = STACKED_FACTS_SQL
+
+FACT_REGION_JOIN_SQL = f"""
+SELECT f.table_name, f.id, f.anno, f.regione_id, t.nome, t.area_geografica, f.value
+FROM ({_FACTS}) f JOIN territory t ON f.regione_id = t.id"""
+
+FACT_ORPHANS_SQL = f"""
+SELECT table_name, id, anno, regione_id, value FROM ({_FACTS}) f
+WHERE NOT EXISTS (SELECT 1 FROM territory t WHERE t.id = f.regione_id)"""
+
+FACT_RELOAD_DUPLICATES_SQL = f"""
+SELECT table_name, anno, regione_id, count(*) AS rows, min(id) AS first_id, max(id) AS last_id,
+       count(DISTINCT value) AS distinct_values, bool_or(value IS NULL) AS has_null
+FROM ({_FACTS}) f GROUP BY table_name, anno, regione_id HAVING count(*) >= 2"""
+
+
+def _anchored_sql(partition: str, order: str) -> str:
+    return f"""
+SELECT *, last_value(value IGNORE NULLS) OVER up AS pv,
+       max(CASE WHEN value IS NOT NULL THEN pos END) OVER up AS pp,
+       last_value(value IGNORE NULLS) OVER down AS nv,
+       min(CASE WHEN value IS NOT NULL THEN pos END) OVER down AS np
+FROM (SELECT *, row_number() OVER (PARTITION BY {partition} ORDER BY {order}) AS pos FROM ({_FACTS}))
+WINDOW up AS (PARTITION BY {partition} ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       down AS (PARTITION BY {partition} ORDER BY pos DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
+_FILLED = ("CASE WHEN value IS NOT NULL THEN value WHEN pv IS NULL THEN NULL WHEN nv IS NULL THEN pv "
+           "ELSE (nv - pv) / (np - pp) * (pos - pp) + pv END")
+
+FACTS_GAP_FILL_SQL = f"""
+SELECT table_name, id, anno, regione_id, {_FILLED} AS value FROM ({_anchored_sql('table_name', 'id')})"""
+
+FILL_WITHIN_REGION_SQL = f"""
+SELECT table_name, id, anno, regione_id, {_FILLED} AS value
+FROM ({_anchored_sql('table_name, regione_id', 'anno, id')})"""
+
+GAP_RUNS_REPORT_SQL = f"""
+SELECT table_name, arg_min(id, pos) AS first_id, arg_max(id, pos) AS last_id, count(*) AS length,
+       max(pv) AS before_value, max(nv) AS after_value
+FROM ({_anchored_sql('table_name', 'id')}) WHERE value IS NULL
+GROUP BY table_name, coalesce(pp, 0)"""
+
+FACT_TABLE_REPLACE_FROM_SELF_SQL = (
+    "SELECT id, anno, regione_id, produttivita FROM productivity_facts WHERE anno >= 2010")
+
+
+def _panel_part(name: str, table: str) -> str:
+    mine = f"FILTER (WHERE table_name = '{table}')"
+    return (f"CAST(SUM(CAST(value AS DECIMAL(28,6))) {mine} AS DOUBLE) / NULLIF(COUNT(value) {mine}, 0) AS {name}, "
+            f"COUNT(*) {mine} AS {name}_rows")
+
+
+INDICATOR_PANEL_SQL = f"""
+SELECT p.anno, p.regione_id, t.nome, t.area_geografica, labour, labour_rows, productivity, productivity_rows,
+       value_added, value_added_rows
+FROM (SELECT anno, regione_id, {_panel_part('labour', 'labour_facts')},
+             {_panel_part('productivity', 'productivity_facts')}, {_panel_part('value_added', 'value_added_facts')}
+      FROM ({_FACTS}) GROUP BY anno, regione_id) p
+JOIN territory t ON p.regione_id = t.id"""
+
+TERRITORY_YEAR_COVERAGE_SQL = f"""
+WITH per_year AS (
+  SELECT table_name, regione_id, anno, count(value) > 0 AS present, count(*) AS rows
+  FROM ({_FACTS}) GROUP BY ALL
+), stats AS (
+  SELECT table_name, regione_id,
+         count(*) FILTER (WHERE present) AS years_present, count(*) FILTER (WHERE NOT present) AS years_null,
+         min(anno) FILTER (WHERE present) AS first_year, max(anno) FILTER (WHERE present) AS last_year,
+         sum(rows) AS rows
+  FROM per_year GROUP BY ALL
+), every AS (
+  SELECT t.id AS regione_id, n.table_name FROM territory t,
+         (VALUES ('labour_facts'), ('productivity_facts'), ('value_added_facts')) n(table_name)
+)
+SELECT e.regione_id, e.table_name, coalesce(years_present, 0) AS years_present,
+       coalesce(years_null, 0) AS years_null, first_year, last_year, CAST(coalesce(rows, 0) AS BIGINT) AS rows
+FROM every e LEFT JOIN stats s ON s.regione_id = e.regione_id AND s.table_name = e.table_name"""
+
+MEASURE_OUTLIERS_SQL = f"""
+WITH v AS (SELECT * FROM ({_FACTS}) WHERE value IS NOT NULL),
+med AS (SELECT table_name, regione_id, median(value) AS median FROM v GROUP BY ALL HAVING count(*) >= 5),
+dev AS (SELECT v.*, m.median, abs(v.value - m.median) AS d FROM v JOIN med m USING (table_name, regione_id)),
+mad AS (SELECT table_name, regione_id, median(d) AS mad FROM dev GROUP BY ALL)
+SELECT table_name, id, anno, regione_id, value, median, mad, d / (1.4826 * mad) AS score
+FROM dev JOIN mad USING (table_name, regione_id)
+WHERE mad > 0 AND d / (1.4826 * mad) > 3.5"""

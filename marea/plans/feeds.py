@@ -226,7 +226,7 @@ def loaded_rows(warehouse: Warehouse, load_id: str) -> DataFrame:
     return out
 
 
-def _warehouse_with_stored_facts(spark: SparkSession, tables: TableSet,
+def warehouse_with_stored_facts(spark: SparkSession, tables: TableSet,
                                  warehouse: Warehouse | None) -> Warehouse:
     warehouse = warehouse or Warehouse.fresh(spark)
     warehouse.create_tables()
@@ -240,7 +240,7 @@ def feed_load(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None = No
               load_id: str = DEFAULT_LOAD_ID) -> DataFrame:
     """Loads the delivered lines after the stored facts; returns the loaded rows."""
     tables = TableSet(spark, sf_dir)
-    warehouse = _warehouse_with_stored_facts(spark, tables, warehouse)
+    warehouse = warehouse_with_stored_facts(spark, tables, warehouse)
     return load_feeds(warehouse, tables.feed_lines(), tables.territory(), load_id)
 
 
@@ -249,7 +249,7 @@ def end_to_end_refresh(spark: SparkSession, sf_dir: str, warehouse: Warehouse |
     """Create tables, seed the dimension, load the feeds, store the five
     series over the grown (unfilled) facts, then fill the facts in place."""
     tables = TableSet(spark, sf_dir)
-    warehouse = _warehouse_with_stored_facts(spark, tables, warehouse)
+    warehouse = warehouse_with_stored_facts(spark, tables, warehouse)
     seed_dimension(warehouse, tables.territory().select("id", "nome", "area_geografica"))
     load_feeds(warehouse, tables.feed_lines(), warehouse.read_dimension(), load_id)
     facts = {ind: warehouse.read_facts(ind) for ind in INDICATORS}
@@ -313,3 +313,115 @@ def feed_distinct_names_approx(spark: SparkSession, sf_dir: str, rsd: float = 0.
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct(name, rsd).alias("approx_names"),
     )
+
+
+# ---- reference SQL (DuckDB), over views named as the given tables ---------
+_REPAIRED = "replace(replace(header, chr(341), chr(224)), chr(65533), chr(224))"
+_MEASURE = (f"CASE {_REPAIRED} "
+            + " ".join(f"WHEN '{i.header}' THEN '{i.key}'" for i in INDICATORS) + " END")
+_SNAPSHOT = (f"CASE {_REPAIRED} "
+             + " ".join(f"WHEN '{i.header}' THEN '{i.snapshot_column}'" for i in INDICATORS) + " END")
+_YEAR = "CASE WHEN regexp_full_match(trim(anno), '[0-9]{4}') THEN CAST(trim(anno) AS INTEGER) END"
+_IS_DECIMAL = r"coalesce(regexp_full_match(valore, '-?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false)"
+_MISSING = "(valore IS NULL OR valore IN ('', 'NA', 'n.d.', 'NaN'))"
+_VALUE = f"CASE WHEN {_IS_DECIMAL} THEN CAST(valore AS DOUBLE) END"
+_LOOKUP = "(SELECT nome, min(id) AS regione_id FROM territory GROUP BY nome)"
+_CLASSIFIED = f"""
+SELECT l.*, {_MEASURE} AS indicator, {_YEAR} AS year, {_VALUE} AS value, {_MISSING} AS missing,
+       (NOT {_MISSING} AND NOT {_IS_DECIMAL}) AS bad_value, k.regione_id,
+       CASE WHEN {_MEASURE} IS NULL THEN 'bad_header' WHEN {_YEAR} IS NULL THEN 'bad_year'
+            WHEN k.regione_id IS NULL THEN 'unknown_region'
+            WHEN NOT {_MISSING} AND NOT {_IS_DECIMAL} THEN 'bad_value' END AS reason
+FROM feed_lines l LEFT JOIN {_LOOKUP} k ON l.regione = k.nome"""
+
+FEED_HEADER_MAP_SQL = f"""
+SELECT header, {_REPAIRED} AS repaired, {_MEASURE} AS measure, {_SNAPSHOT} AS snapshot_column,
+       count(*) AS lines
+FROM feed_lines GROUP BY header"""
+
+FEED_PARSE_SQL = f"""
+SELECT file_path, line_no, {_YEAR} AS anno, regione, {_VALUE} AS valore,
+       (NOT {_MISSING} AND NOT {_IS_DECIMAL}) AS bad_value
+FROM feed_lines"""
+
+FEED_QUARANTINE_SQL = f"""
+SELECT file_path, line_no, received_at, anno, regione, valore, reason FROM ({_CLASSIFIED})
+WHERE reason IS NOT NULL"""
+
+FEED_UNKNOWN_REGIONS_SQL = """
+SELECT regione, count(*) AS lines, count(DISTINCT file_path) AS files FROM feed_lines l
+WHERE NOT EXISTS (SELECT 1 FROM territory t WHERE t.nome = l.regione)
+GROUP BY regione"""
+
+REGION_NAME_LOOKUP_SQL = f"""
+SELECT d.regione, k.regione_id
+FROM (SELECT DISTINCT regione FROM feed_lines WHERE regione IS NOT NULL) d
+LEFT JOIN {_LOOKUP} k ON d.regione = k.nome"""
+
+TERRITORY_NAME_CONFLICTS_SQL = """
+SELECT nome, count(*) AS ids, min(id) AS chosen_id,
+       list_slice(list(id ORDER BY id), 2, count(*)) AS other_ids,
+       count(DISTINCT area_geografica) + CAST(bool_or(area_geografica IS NULL) AS INTEGER) > 1 AS areas_differ
+FROM territory GROUP BY nome HAVING count(*) >= 2"""
+
+TERRITORY_SEED_SQL = """
+SELECT id, nome, area_geografica FROM territory
+QUALIFY row_number() OVER (PARTITION BY nome ORDER BY id) = 1"""
+
+FEED_EXACT_DUPLICATES_SQL = """
+SELECT file_path, line_no, count(*) AS copies FROM feed_lines GROUP BY ALL HAVING count(*) > 1"""
+
+FEED_QUALITY_BY_FILE_SQL = f"""
+SELECT file_path, min(received_at) AS received_at, min(header) AS header,
+       bool_or(indicator IS NOT NULL) AS mapped, count(*) AS lines,
+       count(*) FILTER (WHERE year IS NULL) AS bad_year,
+       count(*) FILTER (WHERE regione_id IS NULL) AS unknown_region,
+       count(*) FILTER (WHERE bad_value) AS bad_value,
+       count(*) FILTER (WHERE missing) AS missing
+FROM ({_CLASSIFIED}) GROUP BY file_path"""
+
+FEED_ARRIVAL_IDS_SQL = """
+SELECT row_number() OVER (ORDER BY received_at, file_path, line_no) AS row_id, file_path, line_no
+FROM feed_lines"""
+
+FEED_SNAPSHOT_EXPORT_SQL = f"""
+SELECT indicator AS measure,
+       row_number() OVER (PARTITION BY indicator ORDER BY received_at, file_path, line_no) AS seq,
+       nullif(anno, '') AS anno, nullif(regione, '') AS regione,
+       CASE WHEN {_MISSING} THEN NULL ELSE valore END AS valore
+FROM ({_CLASSIFIED}) WHERE indicator IS NOT NULL"""
+
+FEED_LOAD_SQL = f"""
+WITH bases AS (
+  SELECT 'occupazione' AS indicator, (SELECT max(id) FROM labour_facts) AS base
+  UNION ALL SELECT 'produttivita', (SELECT max(id) FROM productivity_facts)
+  UNION ALL SELECT 'importanza_economica', (SELECT max(id) FROM value_added_facts)
+)
+SELECT c.indicator,
+       b.base + row_number() OVER (PARTITION BY c.indicator ORDER BY received_at, file_path, line_no) AS id,
+       year AS anno, regione_id, value AS valore
+FROM ({_CLASSIFIED}) c JOIN bases b USING (indicator) WHERE reason IS NULL"""
+
+FEED_REVISION_HISTORY_SQL = f"""
+SELECT indicator, year AS anno, regione_id, count(*) AS deliveries, count(DISTINCT file_path) AS files,
+       arg_min_null(value, (received_at, file_path, line_no)) AS first_value,
+       arg_max_null(value, (received_at, file_path, line_no)) AS last_value,
+       min(value) AS min_value, max(value) AS max_value,
+       min(received_at) AS first_at, max(received_at) AS last_at
+FROM ({_CLASSIFIED}) WHERE reason IS NULL
+GROUP BY indicator, year, regione_id HAVING count(*) >= 2"""
+
+LATE_FILE_REPORT_SQL = f"""
+WITH lines AS (SELECT * FROM feed_lines WHERE NOT contains(file_path, '/revisioni/')),
+files AS (SELECT file_path, min(received_at) AS received_at, count(*) AS lines,
+                 regexp_extract(file_path, 'landing/([^/]+)', 1) AS feed
+          FROM lines GROUP BY file_path),
+years AS (SELECT file_path, {_YEAR} AS year, count(*) AS n FROM lines WHERE {_YEAR} IS NOT NULL GROUP BY ALL),
+file_year AS (SELECT file_path, year FROM years
+              QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY n DESC, year) = 1),
+f AS (SELECT * FROM files JOIN file_year USING (file_path))
+SELECT a.feed, a.file_path, a.year, a.received_at, a.lines,
+       CAST(floor((epoch_us(a.received_at) - epoch_us(min(b.received_at))) / 86400000000) AS INTEGER) AS delay_days
+FROM f a JOIN f b ON a.feed = b.feed AND b.year > a.year AND b.received_at < a.received_at
+GROUP BY a.feed, a.file_path, a.year, a.received_at, a.lines"""
+

@@ -80,3 +80,13 @@ def table_year_range(spark: SparkSession, sf_dir: str, tabella: str | None = "pr
     facts, 2005 to 2010). Unknown names raise before any read."""
     name = check_raw_table(tabella, da_anno, a_anno)
     return read_raw_table(TableSet(spark, sf_dir), name, da_anno, a_anno)
+
+
+# ---- reference SQL (DuckDB), over views named as the given tables ---------
+READ_PRODUCTIVITY_SQL = "SELECT id, anno, regione_id, produttivita FROM productivity_facts"
+READ_EMPLOYMENT_SQL = "SELECT id, anno, regione_id, occupazione FROM labour_facts"
+READ_ECONOMY_SQL = "SELECT id, anno, regione_id, importanza_economica FROM value_added_facts"
+TABLE_YEAR_RANGE_SQL = (
+    "SELECT id, anno, regione_id, produttivita AS value FROM productivity_facts "
+    "WHERE anno BETWEEN 2005 AND 2010"
+)

@@ -158,3 +158,53 @@ def series_json_export(spark: SparkSession, sf_dir: str, da_anno: int | None = N
     out_dir = out_dir or fresh_dir(spark, "json-series")
     out.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+# ---- reference SQL (DuckDB), over views named as the given tables ---------
+_STATUS = """
+CASE WHEN path NOT IN ('/produttivita', '/occupazione', '/economia', '/prod_aree', '/prod_totale',
+                       '/media_valore_aggiunto', '/media_variazione_occupazione_nazionale',
+                       '/media_variazione_occupazione_aree', '/dati_brutti') THEN 'unknown_path'
+     WHEN path = '/dati_brutti' AND coalesce(tabella, 'economia') NOT IN ('economia', 'produttivita', 'occupazione', 'regioni')
+          THEN 'bad_table'
+     WHEN da_anno IS NULL OR a_anno IS NULL OR da_anno = 0 OR a_anno = 0 THEN 'no_range'
+     WHEN path = '/dati_brutti' AND coalesce(tabella, 'economia') = 'regioni' THEN 'no_year_on_dimension'
+     WHEN da_anno > a_anno THEN 'empty_range'
+     ELSE 'range' END"""
+
+API_CALL_VALIDATION_SQL = f"""
+SELECT call_id, path, status,
+       CASE WHEN status IN ('range', 'empty_range') THEN da_anno END AS lo,
+       CASE WHEN status IN ('range', 'empty_range') THEN a_anno END AS hi
+FROM (SELECT *, {_STATUS} AS status FROM api_calls)"""
+
+
+def _row_counts_sql() -> str:
+    from marea.plans.series import _series_sql
+    data = [
+        f"SELECT 'table:{ind.api_name}' AS target, anno, {ind.key} AS v FROM {ind.table}" for ind in INDICATORS
+    ] + [
+        f"SELECT 'series:{s.name}', anno, {s.indicator.key} FROM ({_series_sql(s)}) x"
+        for s in SERIES_PATHS.values()
+    ]
+    target = ("CASE path " + " ".join(f"WHEN '{p}' THEN 'table:{i.api_name}'" for p, i in FULL_TABLE_PATHS.items())
+              + " " + " ".join(f"WHEN '{p}' THEN 'series:{s.name}'" for p, s in SERIES_PATHS.items())
+              + f" WHEN '{RAW_TABLE_PATH}' THEN 'table:' || coalesce(tabella, '{DEFAULT_RAW_TABLE}') END")
+    full_paths = ", ".join(f"'{p}'" for p in FULL_TABLE_PATHS)
+    return f"""
+WITH calls AS (
+  SELECT call_id, path, da_anno, a_anno, {target} AS target, status
+  FROM (SELECT *, {_STATUS} AS status FROM api_calls)
+  WHERE status IN ('no_range', 'empty_range', 'range')
+), data AS ({' UNION ALL '.join(data)})
+SELECT c.call_id, c.path,
+       CASE WHEN c.target = 'table:regioni' THEN (SELECT count(*) FROM territory) ELSE count(d.target) END AS row_count,
+       CASE WHEN c.target = 'table:regioni' THEN NULL
+            ELSE coalesce(CAST(sum(CAST(d.v AS DECIMAL(38,12))) AS DOUBLE), 0.0) END AS value_sum
+FROM calls c LEFT JOIN data d
+  ON d.target = c.target
+ AND (c.status = 'no_range' OR c.path IN ({full_paths}) OR d.anno BETWEEN c.da_anno AND c.a_anno)
+GROUP BY c.call_id, c.path, c.target"""
+
+
+API_CALL_ROW_COUNTS_SQL = _row_counts_sql()

@@ -125,3 +125,64 @@ def series_from_filled_facts(spark: SparkSession, sf_dir: str,
     # Filled values carry more decimals than delivered ones; keep 12.
     frames = all_series(filled, tables.territory(), scale=12)
     return stack_series(frames)
+
+
+# ---- reference SQL (DuckDB), over views named as the given tables ---------
+
+def _series_sql(series: Series, source: str | None = None, scale: int = 6) -> str:
+    src = source or series.indicator.table
+    v = f"f.{series.indicator.key}"
+    total = f"CAST(SUM(CAST({v} AS DECIMAL(28,{scale}))) AS DOUBLE)"
+    value = f"COALESCE({total}, 0.0)" if series.how == "sum" else f"{total} / NULLIF(COUNT({v}), 0)"
+    keys = "f.anno, t.area_geografica" if series.by_area else "f.anno"
+    where = "WHERE t.area_geografica IS NOT NULL" if series.by_area else ""
+    return (f"SELECT {keys}, {value} AS {series.indicator.key} "
+            f"FROM {src} f JOIN territory t ON f.regione_id = t.id {where} GROUP BY {keys}")
+
+
+def _range_sql(series: Series, columns: str, lo: int = REPORT_FROM, hi: int = REPORT_TO) -> str:
+    return f"SELECT {columns} FROM ({_series_sql(series)}) s WHERE anno BETWEEN {lo} AND {hi}"
+
+
+def _stacked_sql(parts: dict[Series, str]) -> str:
+    selects = []
+    for s, sql in parts.items():
+        area = "area_geografica" if s.by_area else "CAST(NULL AS VARCHAR)"
+        selects.append(f"SELECT '{s.name}' AS series, anno, {area} AS area_geografica, "
+                       f"{s.indicator.key} AS value FROM ({sql}) x")
+    return " UNION ALL ".join(selects)
+
+
+PRODUCTIVITY_BY_AREA_SQL = _series_sql(PRODUCTIVITY_BY_AREA)
+PRODUCTIVITY_NATIONAL_SQL = _series_sql(PRODUCTIVITY_NATIONAL)
+VALUE_ADDED_BY_AREA_SQL = _series_sql(VALUE_ADDED_BY_AREA)
+EMPLOYMENT_NATIONAL_SQL = _series_sql(EMPLOYMENT_NATIONAL)
+EMPLOYMENT_BY_AREA_SQL = _series_sql(EMPLOYMENT_BY_AREA)
+PRODUCTIVITY_BY_AREA_RANGE_SQL = _range_sql(PRODUCTIVITY_BY_AREA, "anno, area_geografica, produttivita")
+PRODUCTIVITY_NATIONAL_RANGE_SQL = _range_sql(PRODUCTIVITY_NATIONAL, "anno, produttivita")
+VALUE_ADDED_BY_AREA_RANGE_SQL = _range_sql(VALUE_ADDED_BY_AREA, "anno, area_geografica, importanza_economica")
+EMPLOYMENT_NATIONAL_RANGE_SQL = _range_sql(EMPLOYMENT_NATIONAL, "anno, occupazione")
+EMPLOYMENT_BY_AREA_RANGE_SQL = _range_sql(EMPLOYMENT_BY_AREA, "anno, occupazione")
+SERIES_REFRESH_SQL = _stacked_sql({s: _series_sql(s) for s in SERIES})
+
+
+def _filled_table_sql(table: str, measure: str) -> str:
+    """A fact table with its measure filled by position in id order."""
+    return f"""(
+      SELECT id, anno, regione_id,
+             CASE WHEN v IS NOT NULL THEN v WHEN pv IS NULL THEN NULL WHEN nv IS NULL THEN pv
+                  ELSE (nv - pv) / (np - pp) * (pos - pp) + pv END AS {measure}
+      FROM (
+        SELECT *, last_value(v IGNORE NULLS) OVER up AS pv,
+               max(CASE WHEN v IS NOT NULL THEN pos END) OVER up AS pp,
+               last_value(v IGNORE NULLS) OVER down AS nv,
+               min(CASE WHEN v IS NOT NULL THEN pos END) OVER down AS np
+        FROM (SELECT id, anno, regione_id, {measure} AS v, row_number() OVER (ORDER BY id) AS pos FROM {table})
+        WINDOW up AS (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+               down AS (ORDER BY pos DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+      ))"""
+
+
+SERIES_FROM_FILLED_FACTS_SQL = _stacked_sql({
+    s: _series_sql(s, _filled_table_sql(s.indicator.table, s.indicator.key), scale=12) for s in SERIES
+})

@@ -68,6 +68,11 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     fs.create(hpath, True).close()
