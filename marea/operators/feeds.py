@@ -30,11 +30,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame, territory: DataFrame,
-                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def classify_lines(lines: DataFrame, territory: DataFrame | None,
+                   max_rows: int = BROADCAST_ROW_LIMIT, lookup: DataFrame | None = None) -> DataFrame:
     """Parsed lines with regione_id and `reason`, the first check that fails
     (bad_header, bad_year, unknown_region, bad_value), NULL when loadable."""
-    resolved = resolve_names(parse_lines(lines), "regione", territory, max_rows)
+    resolved = resolve_names(parse_lines(lines), "regione", territory, max_rows, lookup)
     reason = (
         F.when(F.col("indicator").isNull(), "bad_header")
         .when(F.col("year").isNull(), "bad_year")

@@ -12,8 +12,8 @@ without PARTITION BY runs in one task, so neither scales. Instead:
    descending, both ending at the current row) find the nearest anchors.
 3. One row per bucket records the segment at its head and tail with their
    first and last anchors. A window over that small table carries anchors
-   across bucket borders; it is broadcast back, its size bounded by the
-   bucket count.
+   across bucket borders; it is broadcast back. The bucket size grows with
+   the input so that there are at most MAX_BUCKETS buckets.
 
 An anchor is `struct(g, v)` for a present value v at index g.
 """
@@ -24,10 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marea.functions.numeric import nan_to_null
-from marea.operators.joins import bounded_broadcast
-from marea.operators.ordering import global_index
+from marea.operators.ordering import indexed
 
 DEFAULT_BUCKET_ROWS = 1 << 20
+# Most buckets a fill uses; beyond it buckets grow, so the table of bucket
+# edges that is broadcast stays bounded whatever the input size.
+MAX_BUCKETS = 100_000
 
 
 def _segment(segment_cols: list[str]) -> Column:
@@ -44,9 +46,11 @@ def nearest_anchors(df: DataFrame, value_col: str, order_cols: list,
     as missing."""
     segment_cols = list(segment_cols or [])
     value = nan_to_null(F.col(value_col))
+    numbered, rows = indexed(df, [*segment_cols, *order_cols])
+    bucket_rows = max(int(bucket_rows), -(-rows // MAX_BUCKETS))
     base = (
-        global_index(df, [*segment_cols, *order_cols])
-        .withColumn("_b", F.expr(f"(_g - 1) div {int(bucket_rows)}"))
+        numbered
+        .withColumn("_b", F.expr(f"(_g - 1) div {bucket_rows}"))
         .withColumn("_seg", _segment(segment_cols))
         .withColumn("_anchor", F.when(value.isNotNull(),
                                       F.struct(F.col("_g").alias("g"), value.alias("v"))))
@@ -92,7 +96,8 @@ def nearest_anchors(df: DataFrame, value_col: str, order_cols: list,
         )
     )
 
-    out = local.join(bounded_broadcast(carries), "_b")
+    # At most MAX_BUCKETS rows.
+    out = local.join(F.broadcast(carries), "_b")
     out = out.withColumn(
         "_prev", F.coalesce(F.col("_lprev"),
                             F.when(F.col("_seg").eqNullSafe(F.col("head_seg")), F.col("prev_carry"))),

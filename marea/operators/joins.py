@@ -50,12 +50,17 @@ def name_lookup(territory: DataFrame) -> DataFrame:
     )
 
 
-def resolve_names(df: DataFrame, name_col: str, territory: DataFrame,
-                  max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def prepared_lookup(territory: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The name lookup, pinned and size-checked once, for jobs that use it
+    many times (each micro-batch of a stream)."""
+    return bounded_broadcast(name_lookup(territory).checkpoint(eager=True), max_rows)
+
+
+def resolve_names(df: DataFrame, name_col: str, territory: DataFrame | None = None,
+                  max_rows: int = BROADCAST_ROW_LIMIT, lookup: DataFrame | None = None) -> DataFrame:
     """Adds regione_id by exact name match (case and spaces count); NULL if none."""
-    lookup = name_lookup(territory).withColumnRenamed("nome", "_lookup_name")
-    joined = df.join(
-        bounded_broadcast(lookup, max_rows),
-        F.col(name_col) == F.col("_lookup_name"), "left",
-    )
+    if lookup is None:
+        lookup = bounded_broadcast(name_lookup(territory), max_rows)
+    lookup = lookup.withColumnRenamed("nome", "_lookup_name")
+    joined = df.join(lookup, F.col(name_col) == F.col("_lookup_name"), "left")
     return joined.drop("_lookup_name")

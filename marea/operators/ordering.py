@@ -7,12 +7,13 @@ row gets `monotonically_increasing_id()` (partition index in the high bits,
 position in the partition in the low 33 bits), and the sorted result is pinned
 with a reliable checkpoint so every later pass sees the same partitions. The
 per-partition row counts form a table with one row per partition, which is
-small by construction; its running totals are broadcast back as offsets.
+small by construction; it is collected and its running totals are broadcast
+back as offsets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marea.session import shared_dir
@@ -25,26 +26,39 @@ def _part(c: Column) -> Column:
     return F.shiftright(c, _LOW_BITS)
 
 
-def global_index(df: DataFrame, order_cols: list, name: str = "_g",
-                 start: int | Column = 0) -> DataFrame:
-    """Adds `name` = start + 1, 2, … in the order of `order_cols`.
-
-    Rows that tie on every order column get distinct numbers in an arbitrary
-    order. The order columns should make the order total where that matters.
-    """
-    shared_dir(df.sparkSession)  # checkpoint() needs the shared folder set
+def indexed(df: DataFrame, order_cols: list, name: str = "_g",
+            start: int | Column = 0) -> tuple[DataFrame, int]:
+    """`global_index` that also returns the row count."""
+    spark = df.sparkSession
+    shared_dir(spark)  # checkpoint() needs the shared folder set
     sorted_rows = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
     pinned = sorted_rows.checkpoint(eager=True)
-    counts = pinned.groupBy(_part(F.col("_mid")).alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    # One row per partition of the sort: bounded by the partition count, so
+    # it is collected and sent back as a small local table.
+    counts = sorted(
+        (r["_part"], r["_n"])
+        for r in pinned.groupBy(_part(F.col("_mid")).alias("_part"))
+        .agg(F.count(F.lit(1)).alias("_n")).collect()
     )
-    # One row per partition of the sort: bounded by the partition count.
+    offsets, running = [], 0
+    for part, n in counts:
+        offsets.append((part, running))
+        running += n
+    offsets_df = spark.createDataFrame(offsets, "_part long, _offset long")
     start_col = start if isinstance(start, Column) else F.lit(start)
-    out = pinned.withColumn("_part", _part(F.col("_mid"))).join(F.broadcast(offsets), "_part")
+    out = pinned.withColumn("_part", _part(F.col("_mid"))).join(F.broadcast(offsets_df), "_part")
     out = out.withColumn(
         name,
         (start_col + F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_MASK)) + 1).cast("long"),
     )
-    return out.drop("_part", "_offset", "_mid")
+    return out.drop("_part", "_offset", "_mid"), running
+
+
+def global_index(df: DataFrame, order_cols: list, name: str = "_g",
+                 start: int | Column = 0) -> DataFrame:
+    """Adds `name` = start + 1, 2, … in the order of `order_cols`.
+
+    Rows that tie on every order column get distinct numbers in an arbitrary
+    order. The order columns should make the order total where that matters.
+    """
+    return indexed(df, order_cols, name, start)[0]

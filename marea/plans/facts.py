@@ -67,7 +67,7 @@ def facts_gap_fill(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None
     warehouse.create_tables()
     parts = {}
     for ind in INDICATORS:
-        if warehouse.read_facts(ind).limit(1).count() == 0:
+        if not warehouse.has_rows(ind.table):
             warehouse.adopt_facts(ind, tables.facts(ind))
         current = warehouse.read_facts(ind, with_load=True)
         warehouse.replace_facts(ind, fill_by_position(current, ind.key, bucket_rows))
@@ -98,7 +98,7 @@ def fact_table_replace_from_self(spark: SparkSession, sf_dir: str, table: str =
     ind = BY_TABLE[table]
     warehouse = warehouse or Warehouse.fresh(spark)
     warehouse.create_tables()
-    if warehouse.read_facts(ind).limit(1).count() == 0:
+    if not warehouse.has_rows(ind.table):
         warehouse.adopt_facts(ind, TableSet(spark, sf_dir).facts(ind))
     kept = warehouse.read_facts(ind, with_load=True).where(F.col("anno") >= from_year)
     warehouse.replace_facts(ind, kept)

@@ -231,7 +231,7 @@ def warehouse_with_stored_facts(spark: SparkSession, tables: TableSet,
     warehouse = warehouse or Warehouse.fresh(spark)
     warehouse.create_tables()
     for ind in INDICATORS:
-        if warehouse.read_facts(ind).limit(1).count() == 0:
+        if not warehouse.has_rows(ind.table):
             warehouse.adopt_facts(ind, tables.facts(ind))
     return warehouse
 
@@ -425,3 +425,6 @@ SELECT a.feed, a.file_path, a.year, a.received_at, a.lines,
 FROM f a JOIN f b ON a.feed = b.feed AND b.year > a.year AND b.received_at < a.received_at
 GROUP BY a.feed, a.file_path, a.year, a.received_at, a.lines"""
 
+
+# Every line with its parsed fields, territory id and first failing check.
+CLASSIFIED_LINES_SQL = _CLASSIFIED

@@ -68,6 +68,19 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """True when a table folder holds at least one data file (no Spark job)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
 def make_dir(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     fs.mkdirs(hpath)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marea.functions.feeds import feed_name, is_missing_value
 from marea.model import INDICATORS
 from marea.operators.feeds import ARRIVAL_ORDER, accepted_lines, classify_lines, number_per_indicator
+from marea.operators.joins import prepared_lookup
 from marea.plans.feeds import QUARANTINE_COLUMNS, loaded_rows, stored_bases
 from marea.session import fresh_dir
 from marea.sources.warehouse import Warehouse
@@ -31,10 +32,11 @@ def stream_feed_load(lines: DataFrame, territory: DataFrame, warehouse: Warehous
     restart neither skips nor repeats a line.
     """
     warehouse.create_tables()
+    lookup = prepared_lookup(territory)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_id = _stream_load_id(batch_id)
-        classified = classify_lines(batch, territory).checkpoint(eager=True)
+        classified = classify_lines(batch, None, lookup=lookup).checkpoint(eager=True)
         (classified.where(F.col("reason").isNotNull())
          .select(*QUARANTINE_COLUMNS, F.lit(load_id).alias("load_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -68,7 +70,7 @@ def stream_latest_values(lines: DataFrame, territory: DataFrame, table: KeyedTab
     """Upserts, per (indicator, anno, regione_id), the value of the latest
     accepted line in arrival order (a later missing value overrides), with
     the number of versions seen."""
-    accepted = accepted_lines(classify_lines(lines, territory))
+    accepted = accepted_lines(classify_lines(lines, None, lookup=prepared_lookup(territory)))
     order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     latest = accepted.groupBy("indicator", F.col("year").alias("anno"), "regione_id").agg(
         F.max_by(F.struct(F.col("value"), F.col("received_at"), F.col("file_path")), order).alias("_w"),
