@@ -163,7 +163,7 @@ def catch_species_trend(spark: SparkSession, sf_dir: str, min_years: int = 3) ->
                       F.col("mean_y").alias("mean_tonnes"))
 
 
-# ---- reference SQL (DuckDB), over views named as the given tables ---------
+# ---- result SQL (DuckDB), over views named as the given tables ---------
 _PRESENT = "(obs_value IS NOT NULL AND NOT isnan(obs_value))"
 _LATEST = f"""
 SELECT species, fishreg, unit, geo, time_period, dataflow, last_update, freq, obs_value, obs_flag,

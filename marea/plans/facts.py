@@ -259,7 +259,7 @@ def territory_profile_clusters(spark: SparkSession, sf_dir: str, k: int = 7, see
     )
 
 
-# ---- reference SQL (DuckDB), over views named as the given tables ---------
+# ---- result SQL (DuckDB), over views named as the given tables ---------
 _FACTS = STACKED_FACTS_SQL
 
 FACT_REGION_JOIN_SQL = f"""

@@ -315,7 +315,7 @@ def feed_distinct_names_approx(spark: SparkSession, sf_dir: str, rsd: float = 0.
     )
 
 
-# ---- reference SQL (DuckDB), over views named as the given tables ---------
+# ---- result SQL (DuckDB), over views named as the given tables ---------
 _REPAIRED = "replace(replace(header, chr(341), chr(224)), chr(65533), chr(224))"
 _MEASURE = (f"CASE {_REPAIRED} "
             + " ".join(f"WHEN '{i.header}' THEN '{i.key}'" for i in INDICATORS) + " END")

@@ -82,7 +82,7 @@ def table_year_range(spark: SparkSession, sf_dir: str, tabella: str | None = "pr
     return read_raw_table(TableSet(spark, sf_dir), name, da_anno, a_anno)
 
 
-# ---- reference SQL (DuckDB), over views named as the given tables ---------
+# ---- result SQL (DuckDB), over views named as the given tables ---------
 READ_PRODUCTIVITY_SQL = "SELECT id, anno, regione_id, produttivita FROM productivity_facts"
 READ_EMPLOYMENT_SQL = "SELECT id, anno, regione_id, occupazione FROM labour_facts"
 READ_ECONOMY_SQL = "SELECT id, anno, regione_id, importanza_economica FROM value_added_facts"

@@ -160,7 +160,7 @@ def series_json_export(spark: SparkSession, sf_dir: str, da_anno: int | None = N
     return spark.read.parquet(out_dir)
 
 
-# ---- reference SQL (DuckDB), over views named as the given tables ---------
+# ---- result SQL (DuckDB), over views named as the given tables ---------
 _STATUS = """
 CASE WHEN path NOT IN ('/produttivita', '/occupazione', '/economia', '/prod_aree', '/prod_totale',
                        '/media_valore_aggiunto', '/media_variazione_occupazione_nazionale',

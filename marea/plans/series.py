@@ -127,7 +127,7 @@ def series_from_filled_facts(spark: SparkSession, sf_dir: str,
     return stack_series(frames)
 
 
-# ---- reference SQL (DuckDB), over views named as the given tables ---------
+# ---- result SQL (DuckDB), over views named as the given tables ---------
 
 def _series_sql(series: Series, source: str | None = None, scale: int = 6) -> str:
     src = source or series.indicator.table

@@ -66,7 +66,7 @@ def all_facts(tables: TableSet) -> DataFrame:
     return stacked_facts({i: tables.facts(i) for i in INDICATORS})
 
 
-# The three fact tables stacked, in DuckDB SQL, for reference queries.
+# The three fact tables stacked, in DuckDB SQL, for result queries.
 STACKED_FACTS_SQL = (
     "SELECT 'labour_facts' AS table_name, id, anno, regione_id, occupazione AS value FROM labour_facts "
     "UNION ALL SELECT 'productivity_facts', id, anno, regione_id, produttivita FROM productivity_facts "

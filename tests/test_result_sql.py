@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables.
+"""Each job against its result SQL, run by DuckDB over the same tables.
 
 The `odd` tables carry nulls, repeated rows and repeated keys.
 """
@@ -71,12 +71,12 @@ def odd_duck(odd_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, odd_duck, name):
+def test_matches_result_sql_on_odd_tables(spark, odd_dir, odd_duck, name):
     job, sql = CASES[name]
     assert compare(job(spark, odd_dir), odd_duck, sql) == []
 
 
 @pytest.mark.parametrize("name", ["productivity_by_area", "series_refresh", "feed_load", "facts_gap_fill"])
-def test_matches_reference_sql_on_small_tables(spark, small_dir, name):
+def test_matches_result_sql_on_small_tables(spark, small_dir, name):
     job, sql = CASES[name]
     assert compare(job(spark, small_dir), duck(small_dir), sql) == []
