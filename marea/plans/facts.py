@@ -67,8 +67,8 @@ def facts_gap_fill(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None
     warehouse.create_tables()
     parts = {}
     for ind in INDICATORS:
-        if not warehouse.has_rows(ind.table):
-            warehouse.adopt_facts(ind, tables.facts(ind))
+        if not warehouse.has_facts(ind):
+            warehouse.attach_facts(ind, tables.path(ind.table))
         current = warehouse.read_facts(ind, with_load=True)
         warehouse.replace_facts(ind, fill_by_position(current, ind.key, bucket_rows))
         parts[ind] = warehouse.read_facts(ind)
@@ -98,8 +98,8 @@ def fact_table_replace_from_self(spark: SparkSession, sf_dir: str, table: str =
     ind = BY_TABLE[table]
     warehouse = warehouse or Warehouse.fresh(spark)
     warehouse.create_tables()
-    if not warehouse.has_rows(ind.table):
-        warehouse.adopt_facts(ind, TableSet(spark, sf_dir).facts(ind))
+    if not warehouse.has_facts(ind):
+        warehouse.attach_facts(ind, TableSet(spark, sf_dir).path(ind.table))
     kept = warehouse.read_facts(ind, with_load=True).where(F.col("anno") >= from_year)
     warehouse.replace_facts(ind, kept)
     return warehouse.read_facts(ind)

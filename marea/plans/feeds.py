@@ -20,7 +20,7 @@ from marea.plans.facts import fill_by_position
 from marea.plans.series import store_series
 from marea.session import fresh_dir
 from marea.sources.snapshots import read_snapshot, snapshot_value, write_snapshot
-from marea.sources.tables import TableSet
+from marea.sources.tables import TableSet, spread_input
 from marea.sources.warehouse import Warehouse
 
 QUARANTINE_COLUMNS = ["file_path", "line_no", "received_at", "anno", "regione", "valore", "reason"]
@@ -140,9 +140,11 @@ def feed_arrival_ids(spark: SparkSession, sf_dir: str, start: int = 0) -> DataFr
     )
 
 
-def export_snapshots(lines: DataFrame, folder: str) -> dict[str, str]:
-    """Writes one snapshot per measure (Anno, Regione, Valore_*) in arrival order."""
-    parsed = parse_lines(lines).where(F.col("indicator").isNotNull())
+def export_snapshots(parsed: DataFrame, folder: str) -> dict[str, str]:
+    """Writes one snapshot per measure (Anno, Regione, Valore_*) in arrival
+    order, from lines already parsed by `parse_lines` (ideally materialized,
+    since each snapshot reads them)."""
+    parsed = parsed.where(F.col("indicator").isNotNull())
     paths = {}
     for ind in INDICATORS:
         path = f"{folder}/{ind.key}"
@@ -159,7 +161,8 @@ def export_snapshots(lines: DataFrame, folder: str) -> dict[str, str]:
 def feed_snapshot_export(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Writes the three snapshots and reads them back as text with positions."""
     folder = folder or fresh_dir(spark, "snapshots")
-    paths = export_snapshots(TableSet(spark, sf_dir).feed_lines(), folder)
+    parsed = parse_lines(spread_input(TableSet(spark, sf_dir).feed_lines())).checkpoint(eager=True)
+    paths = export_snapshots(parsed, folder)
     parts = []
     for key, path in paths.items():
         ind = BY_KEY[key]
@@ -199,8 +202,9 @@ def load_feeds(warehouse: Warehouse, lines: DataFrame, territory: DataFrame,
     if strict:
         require_known_regions(lines, territory)
     warehouse.create_tables()
-    export_snapshots(lines, snapshot_folder or warehouse.path("snapshots"))
-    classified = classify_lines(lines, territory).checkpoint(eager=True)
+    # Parsed and checked once; the snapshots, quarantine and load all read it.
+    classified = classify_lines(spread_input(lines), territory).checkpoint(eager=True)
+    export_snapshots(classified, snapshot_folder or warehouse.path("snapshots"))
     quarantined = classified.where(F.col("reason").isNotNull()).select(
         *QUARANTINE_COLUMNS, F.lit(load_id).alias("load_id"))
     (quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -231,8 +235,8 @@ def warehouse_with_stored_facts(spark: SparkSession, tables: TableSet,
     warehouse = warehouse or Warehouse.fresh(spark)
     warehouse.create_tables()
     for ind in INDICATORS:
-        if not warehouse.has_rows(ind.table):
-            warehouse.adopt_facts(ind, tables.facts(ind))
+        if not warehouse.has_facts(ind):
+            warehouse.attach_facts(ind, tables.path(ind.table))
     return warehouse
 
 

@@ -89,3 +89,25 @@ def make_dir(spark: SparkSession, path: str) -> None:
 def touch(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     fs.create(hpath, True).close()
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a short marker file (a path, a name), replacing it."""
+    fs, hpath = _fs_path(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """A marker file's text, or "" when there is none."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return ""
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()

@@ -44,6 +44,19 @@ class TableSet:
         return {i.table: self.facts(i) for i in INDICATORS}
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """`df`, spread round-robin over the cluster's cores when it arrives in
+    fewer input splits than that (a few large files, one row group each).
+
+    Used before CPU-heavy per-row parsing. An input of many files already has
+    many splits and passes through unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stacked_facts(facts_by_indicator: dict[Indicator, DataFrame]) -> DataFrame:
     """The fact tables as one frame: table_name, id, anno, regione_id, value.
 

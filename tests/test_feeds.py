@@ -74,7 +74,7 @@ def test_snapshot_round_trip_keeps_text(spark, scratch):
     awkward = ["Capo d'Erba", 'Porto "Xa"', "Riva, Alta", "  Spazi  ", "Città", None]
     rows = [(f"landing/produttivita/b{i}.csv", 2, T0 + datetime.timedelta(minutes=i), PROD, " 2001 ", name, v)
             for i, (name, v) in enumerate(zip(awkward, ["1.5", "NA", "", "2", "n.d.", "3"]))]
-    paths = export_snapshots(_lines(spark, rows), scratch)
+    paths = export_snapshots(parse_lines(_lines(spark, rows)), scratch)
     back = read_snapshot(spark, paths["produttivita"], ["Anno", "Regione", "Valore_produttivita"]).orderBy("seq").collect()
     assert [r.Regione for r in back] == awkward
     assert [r.Valore_produttivita for r in back] == ["1.5", None, None, "2", None, "3"]
