@@ -12,8 +12,9 @@ without PARTITION BY runs in one task, so neither scales. Instead:
    descending, both ending at the current row) find the nearest anchors.
 3. One row per bucket records the segment at its head and tail with their
    first and last anchors. A window over that small table carries anchors
-   across bucket borders; it is broadcast back. The bucket size grows with
-   the input so that there are at most MAX_BUCKETS buckets.
+   across bucket borders; it is broadcast back. Buckets shrink below
+   `bucket_rows` (not under MIN_BUCKET_ROWS) until every core has a few, and
+   grow with the input so that there are at most MAX_BUCKETS buckets.
 
 An anchor is `struct(g, v)` for a present value v at index g.
 """
@@ -30,6 +31,9 @@ DEFAULT_BUCKET_ROWS = 1 << 20
 # Most buckets a fill uses; beyond it buckets grow, so the table of bucket
 # edges that is broadcast stays bounded whatever the input size.
 MAX_BUCKETS = 100_000
+# Fewest rows a bucket gets when buckets shrink to keep every core busy.
+MIN_BUCKET_ROWS = 32768
+BUCKETS_PER_CORE = 4
 
 
 def _segment(segment_cols: list[str]) -> Column:
@@ -47,7 +51,9 @@ def nearest_anchors(df: DataFrame, value_col: str, order_cols: list,
     segment_cols = list(segment_cols or [])
     value = nan_to_null(F.col(value_col))
     numbered, rows = indexed(df, [*segment_cols, *order_cols])
-    bucket_rows = max(int(bucket_rows), -(-rows // MAX_BUCKETS))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    spread = max(MIN_BUCKET_ROWS, -(-rows // (cores * BUCKETS_PER_CORE)))
+    bucket_rows = max(min(int(bucket_rows), spread), -(-rows // MAX_BUCKETS))
     base = (
         numbered
         .withColumn("_b", F.expr(f"(_g - 1) div {bucket_rows}"))

@@ -4,8 +4,8 @@
 the rows are range-partitioned and sorted on the order key (one shuffle; the
 sample-based ranges split even a hot key, because the full key is used), each
 row gets `monotonically_increasing_id()` (partition index in the high bits,
-position in the partition in the low 33 bits), and the sorted result is pinned
-with a reliable checkpoint so every later pass sees the same partitions. The
+position in the partition in the low 33 bits), and the numbered rows are
+written to the shared folder, so every later pass sees the same numbers. The
 per-partition row counts form a table with one row per partition, which is
 small by construction; it is collected and its running totals are broadcast
 back as offsets.
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marea.session import shared_dir
+from marea.session import pin
 
 _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
@@ -30,9 +30,8 @@ def indexed(df: DataFrame, order_cols: list, name: str = "_g",
             start: int | Column = 0) -> tuple[DataFrame, int]:
     """`global_index` that also returns the row count."""
     spark = df.sparkSession
-    shared_dir(spark)  # checkpoint() needs the shared folder set
     sorted_rows = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
-    pinned = sorted_rows.checkpoint(eager=True)
+    pinned = pin(sorted_rows, "ordered")
     # One row per partition of the sort: bounded by the partition count, so
     # it is collected and sent back as a small local table.
     counts = sorted(

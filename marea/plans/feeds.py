@@ -18,7 +18,7 @@ from marea.operators.ordering import global_index
 from marea.operators.series import all_series, stack_series
 from marea.plans.facts import fill_by_position
 from marea.plans.series import store_series
-from marea.session import fresh_dir
+from marea.session import fresh_dir, pin
 from marea.sources.snapshots import read_snapshot, snapshot_value, write_snapshot
 from marea.sources.tables import TableSet, spread_input
 from marea.sources.warehouse import Warehouse
@@ -161,7 +161,7 @@ def export_snapshots(parsed: DataFrame, folder: str) -> dict[str, str]:
 def feed_snapshot_export(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Writes the three snapshots and reads them back as text with positions."""
     folder = folder or fresh_dir(spark, "snapshots")
-    parsed = parse_lines(spread_input(TableSet(spark, sf_dir).feed_lines())).checkpoint(eager=True)
+    parsed = pin(parse_lines(spread_input(TableSet(spark, sf_dir).feed_lines())), "parsed")
     paths = export_snapshots(parsed, folder)
     parts = []
     for key, path in paths.items():
@@ -203,14 +203,14 @@ def load_feeds(warehouse: Warehouse, lines: DataFrame, territory: DataFrame,
         require_known_regions(lines, territory)
     warehouse.create_tables()
     # Parsed and checked once; the snapshots, quarantine and load all read it.
-    classified = classify_lines(spread_input(lines), territory).checkpoint(eager=True)
+    classified = pin(classify_lines(spread_input(lines), territory), "classified")
     export_snapshots(classified, snapshot_folder or warehouse.path("snapshots"))
     quarantined = classified.where(F.col("reason").isNotNull()).select(
         *QUARANTINE_COLUMNS, F.lit(load_id).alias("load_id"))
     (quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(warehouse.path("feed_quarantine")))
     numbered = number_per_indicator(accepted_lines(classified), stored_bases(warehouse, load_id))
-    numbered = numbered.checkpoint(eager=True)
+    numbered = pin(numbered, "numbered", partition_by=("indicator",))
     for ind in INDICATORS:
         rows = numbered.where(F.col("indicator") == ind.key).select(
             "id", "anno", "regione_id", F.col("valore").alias(ind.key))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Callers building their own session may
 # apply them with `configure(builder)`; none is required for correctness.
@@ -49,6 +49,22 @@ def fresh_dir(spark: SparkSession, prefix: str) -> str:
     return f"{shared_dir(spark)}/marea/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def pin(df: DataFrame, prefix: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """`df` written as Parquet to a fresh folder below the shared folder and
+    read back: a lineage cut that survives lost executors.
+
+    It costs one job (an eager checkpoint of an uncached plan computes it
+    twice), later reads prune columns, and filters on `partition_by` columns
+    skip whole folders.
+    """
+    path = fresh_dir(df.sparkSession, prefix)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

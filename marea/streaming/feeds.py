@@ -10,7 +10,7 @@ from marea.model import INDICATORS
 from marea.operators.feeds import ARRIVAL_ORDER, accepted_lines, classify_lines, number_per_indicator
 from marea.operators.joins import prepared_lookup
 from marea.plans.feeds import QUARANTINE_COLUMNS, loaded_rows, stored_bases
-from marea.session import fresh_dir
+from marea.session import fresh_dir, pin
 from marea.sources.warehouse import Warehouse
 from marea.streaming.keyed import KeyedTable, run_to_end
 
@@ -36,13 +36,13 @@ def stream_feed_load(lines: DataFrame, territory: DataFrame, warehouse: Warehous
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_id = _stream_load_id(batch_id)
-        classified = classify_lines(batch, None, lookup=lookup).checkpoint(eager=True)
+        classified = pin(classify_lines(batch, None, lookup=lookup), "classified")
         (classified.where(F.col("reason").isNotNull())
          .select(*QUARANTINE_COLUMNS, F.lit(load_id).alias("load_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(warehouse.path("feed_quarantine")))
         numbered = number_per_indicator(accepted_lines(classified), stored_bases(warehouse, load_id))
-        numbered = numbered.checkpoint(eager=True)
+        numbered = pin(numbered, "numbered", partition_by=("indicator",))
         for ind in INDICATORS:
             rows = numbered.where(F.col("indicator") == ind.key).select(
                 "id", "anno", "regione_id", F.col("valore").alias(ind.key))
