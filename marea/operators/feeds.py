@@ -11,14 +11,19 @@ from marea.functions.feeds import (
 )
 from marea.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, resolve_names
 from marea.operators.ordering import global_index
+from marea.sources.tables import spread_input
 
 ARRIVAL_ORDER = ["received_at", "file_path", "line_no"]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Adds repaired, indicator, snapshot_column, year, value, missing and bad_value."""
+    """Adds repaired, indicator, snapshot_column, year, value, missing and bad_value.
+
+    Parsing is the CPU-heavy step, so an input in fewer splits than there are
+    cores is spread first.
+    """
     repaired = repair_header(F.col("header"))
-    return lines.select(
+    return spread_input(lines).select(
         "*",
         repaired.alias("repaired"),
         header_measure(repaired).alias("indicator"),

@@ -20,7 +20,7 @@ from marea.plans.facts import fill_by_position
 from marea.plans.series import store_series
 from marea.session import fresh_dir, pin
 from marea.sources.snapshots import read_snapshot, snapshot_value, write_snapshot
-from marea.sources.tables import TableSet, spread_input
+from marea.sources.tables import TableSet
 from marea.sources.warehouse import Warehouse
 
 QUARANTINE_COLUMNS = ["file_path", "line_no", "received_at", "anno", "regione", "valore", "reason"]
@@ -161,7 +161,7 @@ def export_snapshots(parsed: DataFrame, folder: str) -> dict[str, str]:
 def feed_snapshot_export(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Writes the three snapshots and reads them back as text with positions."""
     folder = folder or fresh_dir(spark, "snapshots")
-    parsed = pin(parse_lines(spread_input(TableSet(spark, sf_dir).feed_lines())), "parsed")
+    parsed = pin(parse_lines(TableSet(spark, sf_dir).feed_lines()), "parsed")
     paths = export_snapshots(parsed, folder)
     parts = []
     for key, path in paths.items():
@@ -203,7 +203,7 @@ def load_feeds(warehouse: Warehouse, lines: DataFrame, territory: DataFrame,
         require_known_regions(lines, territory)
     warehouse.create_tables()
     # Parsed and checked once; the snapshots, quarantine and load all read it.
-    classified = pin(classify_lines(spread_input(lines), territory), "classified")
+    classified = pin(classify_lines(lines, territory), "classified")
     export_snapshots(classified, snapshot_folder or warehouse.path("snapshots"))
     quarantined = classified.where(F.col("reason").isNotNull()).select(
         *QUARANTINE_COLUMNS, F.lit(load_id).alias("load_id"))

@@ -51,6 +51,8 @@ def spread_input(df: DataFrame) -> DataFrame:
     Used before CPU-heavy per-row parsing. An input of many files already has
     many splits and passes through unchanged, without a shuffle.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
