@@ -163,6 +163,30 @@ def catch_species_trend(spark: SparkSession, sf_dir: str, min_years: int = 3) ->
                       F.col("mean_y").alias("mean_tonnes"))
 
 
+def catch_series_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per catch series, from latest revisions: first and last period, how
+    many periods are delivered, how many carry a value, how many are
+    delivered without one, and how many periods inside the span are not
+    delivered at all. Tells which series need a new request before they are
+    filled or charted.
+
+    One aggregation with partial aggregates, so a series delivered very many
+    times is reduced in every task before the shuffle.
+    """
+    present = nan_to_null(F.col("obs_value")).isNotNull()
+    per_series = _latest(spark, sf_dir).groupBy(*SERIES_KEY).agg(
+        F.min("time_period").alias("first_period"),
+        F.max("time_period").alias("last_period"),
+        F.count(F.lit(1)).alias("delivered"),
+        F.count(F.when(present, 1)).alias("with_value"),
+    )
+    return per_series.select(
+        *SERIES_KEY, "first_period", "last_period", "delivered", "with_value",
+        (F.col("delivered") - F.col("with_value")).alias("without_value"),
+        (F.col("last_period") - F.col("first_period") + 1 - F.col("delivered")).cast("long").alias("absent_periods"),
+    )
+
+
 # ---- result SQL (DuckDB), over views named as the given tables ---------
 _PRESENT = "(obs_value IS NOT NULL AND NOT isnan(obs_value))"
 _LATEST = f"""
@@ -251,3 +275,10 @@ FROM catch_obs GROUP BY ALL"""
 CATCH_HEAVY_SPECIES_APPROX_SQL = """
 SELECT species, count(*) AS approx_rows FROM catch_obs GROUP BY species
 HAVING count(*) >= 0.05 * (SELECT count(*) FROM catch_obs)"""
+
+CATCH_SERIES_COMPLETENESS_SQL = f"""
+SELECT geo, species, fishreg, unit, min(time_period) AS first_period, max(time_period) AS last_period,
+       count(*) AS delivered, count(*) FILTER (WHERE {_PRESENT}) AS with_value,
+       count(*) FILTER (WHERE NOT {_PRESENT}) AS without_value,
+       max(time_period) - min(time_period) + 1 - count(*) AS absent_periods
+FROM ({_LATEST}) GROUP BY geo, species, fishreg, unit"""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marea.model import (
-    EMPLOYMENT_BY_AREA, EMPLOYMENT_NATIONAL, INDICATORS, PRODUCTIVITY_BY_AREA,
+    EMPLOYMENT_BY_AREA, EMPLOYMENT_NATIONAL, INDICATORS, PRODUCTIVITY, PRODUCTIVITY_BY_AREA,
     PRODUCTIVITY_NATIONAL, SERIES, VALUE_ADDED_BY_AREA, Series,
 )
-from marea.operators.series import all_series, compute_series, stack_series
+from marea.operators.series import all_series, area_partials, compute_series, stack_series
 from marea.operators.gaps import DEFAULT_BUCKET_ROWS
 from marea.plans.facts import filled_facts
 from marea.plans.reads import year_range
@@ -127,6 +128,36 @@ def series_from_filled_facts(spark: SparkSession, sf_dir: str,
     return stack_series(frames)
 
 
+def series_consistency_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per year: the national productivity total, the sum of the macro-area
+    totals, and the part (and number of values) held by known territories
+    without an area, which the area series leave out. The two totals agree
+    when every known territory has an area.
+
+    Both totals come from one set of (year, area) partial sums, so the facts
+    are scanned and joined once.
+    """
+    tables = TableSet(spark, sf_dir)
+    partials = area_partials(tables.facts(PRODUCTIVITY), tables.territory(), PRODUCTIVITY.key)
+    has_area = F.col("area_geografica").isNotNull()
+    per_year = partials.groupBy("anno").agg(
+        F.sum("_sum").alias("_national"),
+        F.sum(F.when(has_area, F.col("_sum"))).alias("_areas"),
+        F.sum(F.when(~has_area, F.col("_sum"))).alias("_unassigned"),
+        F.sum(F.when(~has_area, F.col("_n"))).alias("_unassigned_n"),
+    )
+    def as_total(c: str):
+        return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+
+    return per_year.select(
+        "anno",
+        as_total("_national").alias("national_total"),
+        as_total("_areas").alias("area_total"),
+        as_total("_unassigned").alias("unassigned_total"),
+        F.coalesce(F.col("_unassigned_n"), F.lit(0)).cast("long").alias("unassigned_values"),
+    )
+
+
 # ---- result SQL (DuckDB), over views named as the given tables ---------
 
 def _series_sql(series: Series, source: str | None = None, scale: int = 6) -> str:
@@ -186,3 +217,19 @@ def _filled_table_sql(table: str, measure: str) -> str:
 SERIES_FROM_FILLED_FACTS_SQL = _stacked_sql({
     s: _series_sql(s, _filled_table_sql(s.indicator.table, s.indicator.key), scale=12) for s in SERIES
 })
+
+
+def _consistency_sql(scale: int = 6) -> str:
+    v = f"CAST(f.{PRODUCTIVITY.key} AS DECIMAL(28,{scale}))"
+
+    def total(cond: str) -> str:
+        return f"COALESCE(CAST(SUM({v}) {cond} AS DOUBLE), 0.0)"
+
+    return (f"SELECT f.anno, {total('')} AS national_total, "
+            f"{total('FILTER (WHERE t.area_geografica IS NOT NULL)')} AS area_total, "
+            f"{total('FILTER (WHERE t.area_geografica IS NULL)')} AS unassigned_total, "
+            f"COUNT(f.{PRODUCTIVITY.key}) FILTER (WHERE t.area_geografica IS NULL) AS unassigned_values "
+            f"FROM {PRODUCTIVITY.table} f JOIN territory t ON f.regione_id = t.id GROUP BY f.anno")
+
+
+SERIES_CONSISTENCY_CHECK_SQL = _consistency_sql()

@@ -16,6 +16,7 @@ CASES = {
     "employment_by_area": (series.employment_by_area, series.EMPLOYMENT_BY_AREA_SQL),
     "series_refresh": (series.series_refresh, series.SERIES_REFRESH_SQL),
     "series_from_filled_facts": (series.series_from_filled_facts, series.SERIES_FROM_FILLED_FACTS_SQL),
+    "series_consistency_check": (series.series_consistency_check, series.SERIES_CONSISTENCY_CHECK_SQL),
     "productivity_by_area_range": (series.productivity_by_area_range, series.PRODUCTIVITY_BY_AREA_RANGE_SQL),
     "productivity_national_range": (series.productivity_national_range, series.PRODUCTIVITY_NATIONAL_RANGE_SQL),
     "value_added_by_area_range": (series.value_added_by_area_range, series.VALUE_ADDED_BY_AREA_RANGE_SQL),
@@ -60,6 +61,7 @@ CASES = {
     "catch_flag_counts": (catch.catch_flag_counts, catch.CATCH_FLAG_COUNTS_SQL),
     "catch_value_per_tonne": (catch.catch_value_per_tonne, catch.CATCH_VALUE_PER_TONNE_SQL),
     "catch_series_gap_fill": (catch.catch_series_gap_fill, catch.CATCH_SERIES_GAP_FILL_SQL),
+    "catch_series_completeness": (catch.catch_series_completeness, catch.CATCH_SERIES_COMPLETENESS_SQL),
     "species_period_mean": (catch.species_period_mean, catch.SPECIES_PERIOD_MEAN_SQL),
     "catch_heavy_species_approx": (catch.catch_heavy_species_approx, catch.CATCH_HEAVY_SPECIES_APPROX_SQL),
 }
