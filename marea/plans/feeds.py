@@ -17,7 +17,8 @@ from marea.operators.joins import bounded_broadcast, name_lookup, resolve_names
 from marea.operators.ordering import global_index
 from marea.operators.series import all_series, stack_series
 from marea.plans.facts import fill_by_position
-from marea.plans.series import store_series
+from marea.model import SERIES
+from marea.plans.series import _series_sql, _stacked_sql, store_series
 from marea.session import fresh_dir, pin
 from marea.sources.snapshots import read_snapshot, snapshot_value, write_snapshot
 from marea.sources.tables import TableSet
@@ -432,3 +433,13 @@ GROUP BY a.feed, a.file_path, a.year, a.received_at, a.lines"""
 
 # Every line with its parsed fields, territory id and first failing check.
 CLASSIFIED_LINES_SQL = _CLASSIFIED
+
+
+def _grown_facts_sql(ind) -> str:
+    return (f"(SELECT id, anno, regione_id, {ind.key} FROM {ind.table} UNION ALL "
+            f"SELECT id, anno, regione_id, valore AS {ind.key} FROM ({FEED_LOAD_SQL}) l "
+            f"WHERE l.indicator = '{ind.key}')")
+
+
+# The five series over the stored facts grown by the loaded feed rows, unfilled.
+END_TO_END_REFRESH_SQL = _stacked_sql({s: _series_sql(s, source=_grown_facts_sql(s.indicator)) for s in SERIES})

@@ -50,6 +50,7 @@ CASES = {
     "feed_arrival_ids": (feeds.feed_arrival_ids, feeds.FEED_ARRIVAL_IDS_SQL),
     "feed_snapshot_export": (feeds.feed_snapshot_export, feeds.FEED_SNAPSHOT_EXPORT_SQL),
     "feed_load": (feeds.feed_load, feeds.FEED_LOAD_SQL),
+    "end_to_end_refresh": (feeds.end_to_end_refresh, feeds.END_TO_END_REFRESH_SQL),
     "late_file_report": (feeds.late_file_report, feeds.LATE_FILE_REPORT_SQL),
     "feed_revision_history": (feeds.feed_revision_history, feeds.FEED_REVISION_HISTORY_SQL),
     "catch_latest_revision": (catch.catch_latest_revision, catch.CATCH_LATEST_REVISION_SQL),
