@@ -208,7 +208,7 @@ def load_feeds(warehouse: Warehouse, lines: DataFrame, territory: DataFrame,
     export_snapshots(classified, snapshot_folder or warehouse.path("snapshots"))
     quarantined = classified.where(F.col("reason").isNotNull()).select(
         *QUARANTINE_COLUMNS, F.lit(load_id).alias("load_id"))
-    (quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (quarantined.hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(warehouse.path("feed_quarantine")))
     numbered = number_per_indicator(accepted_lines(classified), stored_bases(warehouse, load_id))
     numbered = pin(numbered, "numbered", partition_by=("indicator",))

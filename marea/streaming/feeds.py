@@ -39,6 +39,7 @@ def stream_feed_load(lines: DataFrame, territory: DataFrame, warehouse: Warehous
         classified = pin(classify_lines(batch, None, lookup=lookup), "classified")
         (classified.where(F.col("reason").isNotNull())
          .select(*QUARANTINE_COLUMNS, F.lit(load_id).alias("load_id"))
+         .hint("rebalance")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(warehouse.path("feed_quarantine")))
         numbered = number_per_indicator(accepted_lines(classified), stored_bases(warehouse, load_id))

@@ -21,7 +21,10 @@ class KeyedTable:
         self.keys = list(keys)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # Rebalanced: a batch's few updated keys make a few files, not one
+        # file per shuffle partition of the aggregation.
         (rows.withColumn("batch", F.lit(int(batch_id)).cast("long"))
+         .hint("rebalance")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.path))
 
