@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marea.functions.numeric import exact_mean, fixed_sum, present_count
+from marea.functions.numeric import exact_mean
 from marea.model import BY_TABLE, INDICATORS, PRODUCTIVITY, Indicator
 from marea.operators.gaps import DEFAULT_BUCKET_ROWS, gap_runs, interpolate
-from marea.operators.joins import bounded_broadcast, join_territory, orphans
+from marea.operators.joins import join_territory, orphans
 from marea.operators.stats import (
     bernoulli_keep, exact_median, line_fit, semi_join_known, two_way_effects,
 )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marea.functions.feeds import (
-    feed_name, is_bad_value, is_missing_value, is_revision_file, parse_year,
+    feed_name, is_revision_file, parse_year,
 )
 from marea.model import INDICATORS, BY_KEY
 from marea.operators.feeds import (

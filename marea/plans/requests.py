@@ -9,14 +9,13 @@ from pyspark.sql import types as T
 from marea.functions.numeric import as_fixed
 from marea.functions.records import json_record
 from marea.model import (
-    BY_API_NAME, DEFAULT_RAW_TABLE, DIMENSION_API_NAME, FULL_TABLE_PATHS, INDICATORS,
+    DEFAULT_RAW_TABLE, DIMENSION_API_NAME, FULL_TABLE_PATHS, INDICATORS,
     KNOWN_PATHS, PRODUCTIVITY, PRODUCTIVITY_BY_AREA, RAW_TABLE_PATH, SERIES_PATHS,
 )
 from marea.operators.joins import bounded_broadcast
 from marea.operators.series import all_series
 from marea.plans.reads import KNOWN_RAW_TABLES, year_range
 from marea.sources.tables import TableSet
-from marea.sources.warehouse import Warehouse
 from marea.operators.series import compute_series
 from marea.session import fresh_dir
 

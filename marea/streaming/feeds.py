@@ -9,7 +9,7 @@ from marea.functions.feeds import feed_name, is_missing_value
 from marea.model import INDICATORS
 from marea.operators.feeds import ARRIVAL_ORDER, accepted_lines, classify_lines, number_per_indicator
 from marea.operators.joins import prepared_lookup
-from marea.plans.feeds import QUARANTINE_COLUMNS, loaded_rows, stored_bases
+from marea.plans.feeds import QUARANTINE_COLUMNS, stored_bases
 from marea.session import fresh_dir, pin
 from marea.sources.warehouse import Warehouse
 from marea.streaming.keyed import KeyedTable, run_to_end

@@ -2,7 +2,6 @@
 pushed-down filters and no single-task exchange over fact rows."""
 
 from marea.plans.reads import table_year_range
-from marea.plans.series import productivity_by_area_range
 from marea.sources.tables import TableSet
 from marea.operators.series import compute_series
 from marea.model import PRODUCTIVITY, PRODUCTIVITY_BY_AREA
