@@ -12,42 +12,16 @@ log probabilities per language, so a letter costs one search for all languages.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marea.llm.textbatch import mix
+from marea.llm.letters import gram_hashes, letter_runs, symbols_of
 
 ORDER = 4
-RUN_CHARS = 1 << 19
 UNKNOWN = "und"
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-@cache
-def _letters() -> np.ndarray:
-    """Which code points are letters."""
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
-
-
-def _symbols(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased code points of all texts in a row, with 0 for everything
-    but letters and ORDER zeros before each text, and where each text starts."""
-    lowered = ["\0" * ORDER + (t or "").lower() for t in texts]
-    points = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    starts = np.concatenate([[0], np.cumsum([len(t) for t in lowered])])
-    return np.where(_letters()[points], points, 0).astype(np.uint64), starts
-
-
-def _grams(symbols: np.ndarray, ends: np.ndarray, order: int) -> np.ndarray:
-    """Hashes of the `order` symbols that end at each of `ends`."""
-    value = np.full(len(ends), order, dtype=np.uint64)
-    for k in range(order):
-        value = value * _BASE + symbols[ends - k] + np.uint64(1)
-    return mix(value)
 
 
 class CharModels:
@@ -61,7 +35,7 @@ class CharModels:
         self.languages = sorted(texts)
         seen = {}
         for language in self.languages:
-            symbols, _ = _symbols(texts[language])
+            symbols, _ = symbols_of(texts[language])
             seen[language] = self._counts(symbols)
         self.grams, self.logs, self.contexts, self.backoffs = {}, {}, {}, {}
         letters = {g for s in seen.values() for g in s[1][0].tolist()}
@@ -96,30 +70,30 @@ class CharModels:
         ends = np.flatnonzero(symbols)
         out, count = {}, None
         for n in range(ORDER, 0, -1):
-            grams, first, plain = np.unique(_grams(symbols, ends, n), return_index=True, return_counts=True)
+            grams, first, plain = np.unique(gram_hashes(symbols, ends, n), return_index=True, return_counts=True)
             counts = plain if count is None else count[np.searchsorted(count_of, grams)]
             at = ends[first]
-            context = _grams(symbols, at - 1, n - 1)
-            suffix = _grams(symbols, at, n - 1)
+            context = gram_hashes(symbols, at - 1, n - 1)
+            suffix = gram_hashes(symbols, at, n - 1)
             out[n] = grams, counts, context, suffix
             count_of, count = np.unique(suffix, return_counts=True)
         return out
 
     def entropies(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per letter in nats, by text and language, and the number of letters."""
-        symbols, starts = _symbols(texts)
+        symbols, starts = symbols_of(texts)
         ends = np.flatnonzero(symbols)
         logs = np.zeros((len(ends), len(self.languages)), dtype=np.float32)
         open_ = np.arange(len(ends))
         for n in range(ORDER, 0, -1):
             if not len(open_):
                 break
-            wanted = _grams(symbols, ends[open_], n)
+            wanted = gram_hashes(symbols, ends[open_], n)
             at = np.minimum(np.searchsorted(self.grams[n], wanted), len(self.grams[n]) - 1)
             hit = self.grams[n][at] == wanted
             logs[open_[hit]] += self.logs[n][at[hit]]
             open_ = open_[~hit]
-            context = _grams(symbols, ends[open_] - 1, n - 1)
+            context = gram_hashes(symbols, ends[open_] - 1, n - 1)
             at = np.minimum(np.searchsorted(self.contexts[n], context), len(self.contexts[n]) - 1)
             known = self.contexts[n][at] == context
             logs[open_[known]] += self.backoffs[n][at[known]]
@@ -190,18 +164,6 @@ def labelled_sample(labelled: DataFrame, chars_per_language: int) -> list[tuple[
     return sorted(map(tuple, usable.where(keep).collect()))
 
 
-def _runs(texts: list[str | None]) -> Iterator[list[str | None]]:
-    run, size = [], 0
-    for text in texts:
-        run.append(text)
-        size += len(text or "")
-        if size >= RUN_CHARS:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
-
-
 def identify_languages(docs: DataFrame, labelled: DataFrame, chars_per_language: int = 1_000_000) -> DataFrame:
     """`docs` (text, any other columns) with lang_pred, score and accepted.
 
@@ -214,7 +176,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, chars_per_language:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [p for run in _runs(batch["text"].to_pylist()) for p in identifier.predict(run)]
+            found = [p for run in letter_runs(batch["text"].to_pylist()) for p in identifier.predict(run)]
             languages, scores, accepted = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in kept), pa.array(languages, pa.string()), pa.array(scores, pa.float64()),
