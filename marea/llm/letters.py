@@ -37,6 +37,24 @@ def gram_hashes(symbols: np.ndarray, ends: np.ndarray, order: int) -> np.ndarray
     return mix(value)
 
 
+@cache
+def _word_characters() -> np.ndarray:
+    """Which code points are letters or digits."""
+    return np.fromiter((chr(c).isalnum() for c in range(0x110000)), dtype=bool, count=0x110000)
+
+
+def plain_words(texts: Sequence[str | None]) -> list[str]:
+    """Each text as lower-case words of letters and digits with single spaces."""
+    lowered = [(t or "").lower() + " " for t in texts]
+    points = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    inside = _word_characters()[points]
+    keep = inside.copy()
+    keep[1:] |= inside[:-1]
+    ends = np.cumsum(keep)[np.cumsum([len(t) for t in lowered]) - 1].tolist() if lowered else []
+    words = np.where(inside, points, 32)[keep].astype(np.uint32).tobytes().decode("utf-32-le")
+    return [words[a:b].rstrip() for a, b in zip([0, *ends], ends)]
+
+
 def letter_runs(texts: list[str | None]) -> Iterator[list[str | None]]:
     """Lists of texts of about RUN_CHARS characters in all, so that the working arrays stay small."""
     run, size = [], 0
