@@ -224,7 +224,7 @@ class Mix:
         placed = self.place(_keyed(rows, self.seed).select("row", "source", "key"))
         copies = placed.select("*", F.posexplode("shards").alias("copy", "shard"))
         return (copies.withColumn("order", F.xxhash64(F.lit(self.seed), "key", "copy"))
-                .repartitionByRange("shard", "order").sortWithinPartitions("shard", "order")
+                .repartition("shard").sortWithinPartitions("shard", "order")
                 .select("row.*", "shard"))
 
 

@@ -105,9 +105,9 @@ def _band_keys(config: MinHash):
                     pa.array(np.concatenate([[0], np.cumsum(np.where(sizes > 0, config.bands, 0))]), pa.int32()),
                     pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(row, len(sizes)), pa.array(sizes, pa.int64()),
+                    [*(batch[c].slice(row, len(sizes)) for c in ("doc_id", "text_id")), pa.array(sizes, pa.int64()),
                      pa.array(_class_ids(sets, ends), pa.binary()), lists],
-                    names=["doc_id", "n_shingles", "class", "keys"])
+                    names=["doc_id", "text_id", "n_shingles", "class", "keys"])
     return sign
 
 
@@ -218,9 +218,36 @@ def near_duplicates(docs: DataFrame, config: MinHash = MinHash()) -> DataFrame:
     component_id it gets, and is kept only if the whole group has no doc_id.
     Repeated rows each return a row.
     """
+    return _grouped(docs, config).select("doc_id", "n_shingles", "component_id").withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, config: MinHash = MinHash()) -> DataFrame:
+    """One document of each group of near duplicates in `docs`: the one with
+    the smallest doc_id, and one row of it where rows are repeated. Texts
+    without words all stay."""
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_id")
+    found = pin(_grouped(docs, config).where(F.col("root").isNotNull()).groupBy("root", place.alias("place")).count(), "groups")
+    first = found.groupBy("root").agg(F.min("place").alias("first"))
+    going = found.join(first, "root").where(F.col("place") != F.col("first")).select("place.*")
+    repeated = found.where("count > 1").select("place.*")
+
+    def match(rows: DataFrame) -> list:
+        return [docs["doc_id"].eqNullSafe(rows["doc_id"]), F.xxhash64(docs["text"]) == rows["text_id"]]
+
+    kept = docs.join(bounded_broadcast(going), match(going), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(bounded_broadcast(repeated), match(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(bounded_broadcast(repeated), match(repeated), "left_anti").unionByName(once)
+
+
+def _grouped(docs: DataFrame, config: MinHash) -> DataFrame:
+    """Per row: doc_id, text_id (a hash of the text), n_shingles, component_id
+    and root, which names its group and is null for a text without words."""
     texts = docs.select("doc_id", "text")
-    signed = pin(texts.mapInArrow(
-        _band_keys(config), "doc_id bigint, n_shingles bigint, class binary, keys array<bigint>"), "shingled")
+    signed = pin(texts.withColumn("text_id", F.xxhash64("text")).mapInArrow(
+        _band_keys(config), "doc_id bigint, text_id bigint, n_shingles bigint, class binary, keys array<bigint>"), "shingled")
     classes = signed.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("doc_id").alias("first_id"))
     entries = signed.where(F.col("class").isNotNull()).select("class", F.explode("keys").alias("key")).distinct()
 
@@ -242,11 +269,10 @@ def near_duplicates(docs: DataFrame, config: MinHash = MinHash()) -> DataFrame:
     first = (classes.join(grouped, classes["class"] == grouped["id"], "left")
              .select("class", "first_id", F.coalesce("root", "class").alias("root")))
     ids = first.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = first.join(ids, "root").select("class", "component_id")
-    return (signed.select("doc_id", "n_shingles", "class").join(named, "class", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    named = first.join(ids, "root").select("class", "root", "component_id")
+    component = F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    return signed.drop("keys").join(named, "class", "left").select(
+        "doc_id", "text_id", "n_shingles", component.alias("component_id"), "root")
 
 
 def document_components(spark, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from marea.llm.near_duplicates import MinHash, near_duplicates
+from marea.llm.near_duplicates import MinHash, near_duplicates, without_near_duplicates
 
 
 def shingle_set(text, width=5):
@@ -78,3 +78,13 @@ def test_repeated_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    same = "one two three four five six"
+    rows = [(3, same), (2, same), (2, same), (None, same), (4, None), (4, None), (5, ""), (None, "other words"), (2, "a second text of this id")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, root string")
+    found = without_near_duplicates(docs)
+    assert found.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in found.collect()), key=str) == sorted(
+        [(2, same), (4, None), (4, None), (5, ""), (None, "other words"), (2, "a second text of this id")], key=str)
