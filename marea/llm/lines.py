@@ -24,29 +24,30 @@ from marea.session import pin
 FREQUENCY_GROUPS = 1 << 16
 
 
-def _lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """(doc_id, text_id, line, words): hashes of each line's different words, where there are enough."""
-    plain = F.replace(F.replace(F.lower("said"), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    words = F.array_distinct(F.transform(F.filter(F.split(plain, " "), lambda w: w != ""), lambda w: F.xxhash64(w)))
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("line", "said"))
-    return lines.select("doc_id", "text_id", "line", words.alias("words")).where(F.size("words") >= least_words)
+def _spoken(text: Column) -> Column:
+    """The words of a text in lower case, split at blanks. Neighbouring blanks leave empty words."""
+    return F.split(F.replace(F.replace(F.lower(text), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ")
 
 
-def _magnitudes(lines: DataFrame) -> Column:
+def _group(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(FREQUENCY_GROUPS)).cast("int")
+
+
+def _magnitudes(texts: DataFrame) -> Column:
     """For each group of words, the power of two of how often they occur: a
     constant array of FREQUENCY_GROUPS numbers, whatever the size of the corpus."""
-    often = lines.select(F.explode("words").alias("word")).groupBy(
-        F.pmod("word", F.lit(FREQUENCY_GROUPS)).cast("int").alias("at")).count()
+    words = texts.select(F.explode(_spoken(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
+    often = words.groupBy(_group(F.col("word")).alias("at")).count()
     found = dict(map(tuple, often.select("at", F.floor(F.log2("count")).cast("int")).collect()))
     return F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(FREQUENCY_GROUPS))), ",").cast("array<bigint>")
 
 
-def _rarest_first(words: Column, magnitudes: Column) -> Column:
-    """Words as sorted numbers: the magnitude of the frequency, then the hash."""
+def _set(line: Column, magnitudes: Column) -> Column:
+    """The different words of a line as sorted numbers, rarest first: the
+    magnitude of the frequency, then the hash."""
     def number(word: Column) -> Column:
-        often = F.get(magnitudes, F.pmod(word, F.lit(FREQUENCY_GROUPS)).cast("int"))
-        return F.shiftleft(often, 57).bitwiseOR(F.shiftrightunsigned(word, 7))
-    return F.sort_array(F.transform(words, number))
+        return F.shiftleft(F.get(magnitudes, _group(word)), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 7))
+    return F.sort_array(F.array_remove(F.array_distinct(F.transform(_spoken(line), number)), number(F.lit(""))))
 
 
 def _shared(percent: int, a: Column, b: Column) -> Column:
@@ -60,13 +61,14 @@ _PLACE = ("doc", "text_id", "line")  # the order of lines in the corpus
 def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes (a, b) that may be similar."""
     entries = classes.select("id", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
-    # As the smaller of two sets, a class needs fewer of its rarest words.
-    a, b = entries.alias("a"), entries.where(F.col("at") <= F.col("size") - _shared(percent, F.col("size"), F.col("size"))).alias("b")
+    a, b = entries.alias("a"), entries.alias("b")  # the same rows, so they are shuffled once
     least = _shared(percent, F.col("a.size"), F.col("b.size"))
     different = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
     similar = ((F.col("a.word") == F.col("b.word"))
                & (F.struct("b.size", "b.id") < F.struct("a.size", "a.id"))
                & (100 * F.col("b.size") >= percent * F.col("a.size"))
+               # As the smaller of two sets, a class needs fewer of its rarest words.
+               & (F.col("b.at") <= F.col("b.size") - _shared(percent, F.col("b.size"), F.col("b.size")))
                & (F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) >= least)
                & (different <= F.col("a.size") + F.col("b.size") - 2 * least))
     return a.join(b, similar).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
@@ -81,29 +83,28 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 8) ->
     fewer than `least_words` different words are left alone. text_id is a hash
     of the text; rows that share doc_id and text count as one document."""
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    magnitudes = _magnitudes(_lines(texts, least_words))
-
-    def sets(some: DataFrame) -> DataFrame:
-        ordered = _lines(some, least_words).withColumn("set", _rarest_first(F.col("words"), magnitudes))
-        return ordered.drop("words").withColumn("id", F.xxhash64("set"))
+    magnitudes = _magnitudes(texts)
+    doc = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc")
+    said = texts.select(doc, F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("line", "said"))
+    # An explode of one element: Catalyst would else repeat the costly set in each column and filter that uses it.
+    found_set = F.explode(F.array(_set(F.col("said"), magnitudes))).alias("set")
 
     size = F.size("set")
     bits = F.aggregate("set", F.lit(0).cast("long"), lambda found, word: found.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int"))))
-    prefix = F.slice("set", F.lit(1), (size - F.ceil(percent * size / F.lit(100)) + 1).cast("int"))
-    lines = pin(sets(texts).select(
-        F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), "text_id", "line", "id", size.alias("size"),
-        bits.alias("sketch"), prefix.alias("prefix")), "lines")
+    rarest = F.slice("set", F.lit(1), (size - F.ceil(percent * size / F.lit(100)) + 1).cast("int"))
+    # Half a hash is enough to find candidates; the full sets decide.
+    prefix = F.transform(rarest, lambda word: word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+    lines = pin(said.select(*_PLACE, found_set).where(size >= least_words).select(
+        *_PLACE, F.xxhash64("set").alias("id"), size.alias("size"), bits.alias("sketch"), prefix.alias("prefix")), "lines")
     first = F.min(F.struct(*_PLACE)).alias("first")
     classes = lines.groupBy("id").agg(*[F.first(c).alias(c) for c in ("size", "sketch", "prefix")])
     candidates = pin(_candidates(classes, percent), "candidates")
 
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    places = lines.groupBy("id").agg(first).join(wanted, "id")
-    holders = places.select(F.col("first.doc").alias("doc")).distinct()
-    holding = texts.join(bounded_broadcast(holders), F.coalesce("doc_id", F.lit((1 << 63) - 1)) == F.col("doc"), "left_semi")
-    full = sets(holding).join(places, "id").groupBy("id").agg(F.first("set").alias("set"), F.first("first").alias("first"))
-    full = pin(full, "sets")
+    places = pin(lines.groupBy("id").agg(first).join(wanted, "id").select("id", "first", "first.*"), "places")
+    full = said.join(bounded_broadcast(places), list(_PLACE)).groupBy("id").agg(
+        F.first("said").alias("said"), F.first("first").alias("first")).select("id", found_set, "first")
     pairs = candidates.join(full.select(F.col("id").alias("a"), F.col("set").alias("set_a"), F.col("first").alias("first_a")), "a")
     pairs = pairs.join(full.select(F.col("id").alias("b"), F.col("set").alias("set_b"), F.col("first").alias("first_b")), "b")
     similar = F.size(F.array_intersect("set_a", "set_b")) >= _shared(percent, F.size("set_a"), F.size("set_b"))
