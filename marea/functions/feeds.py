@@ -18,9 +18,9 @@ REPAIRED_A = "àà"
 # Text the feeds use for a missing measure, matched exactly (case counts).
 MISSING_TOKENS = ("", "NA", "n.d.", "NaN")
 
-YEAR_PATTERN = r"^[0-9]{4}$"
+YEAR_PATTERN = r"^[0-9]{4}\z"
 # Digits with an optional leading minus and at most one decimal point.
-DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def repair_header(header: Column) -> Column:
@@ -43,10 +43,6 @@ def header_snapshot_column(repaired: Column) -> Column:
     return _lookup(repaired, "snapshot_column")
 
 
-def header_table(repaired: Column) -> Column:
-    return _lookup(repaired, "table")
-
-
 def parse_year(anno: Column) -> Column:
     """INT year when the text is four digits after trimming outer spaces."""
     trimmed = F.trim(anno)

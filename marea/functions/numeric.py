@@ -1,19 +1,9 @@
-"""Repeatable sums and means.
-
-A double `sum` depends on the order rows arrive in, which depends on the
-partitioning. Summing in a fixed-point decimal is exact, so the result is the
-same for any partitioning and any number of executors; it is cast back to
-double once at the end. `scale` is the number of decimals kept per input.
-"""
+"""Sums and means that skip missing values."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_SCALE = 6
-_PRECISION = 28
 
 
 def nan_to_null(c: Column) -> Column:
@@ -21,29 +11,25 @@ def nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def as_fixed(c: Column, scale: int = DEFAULT_SCALE) -> Column:
-    return nan_to_null(c).cast(T.DecimalType(_PRECISION, scale))
-
-
-def fixed_sum(c: Column, scale: int = DEFAULT_SCALE) -> Column:
-    """Exact decimal sum of the non-missing values (NULL when there are none)."""
-    return F.sum(as_fixed(c, scale))
+def present_sum(c: Column) -> Column:
+    """Sum of the non-missing values; NULL when there are none."""
+    return F.sum(nan_to_null(c))
 
 
-def exact_sum(c: Column, scale: int = DEFAULT_SCALE) -> Column:
-    """Sum of the non-missing values as double; 0.0 when all are missing."""
-    return F.coalesce(fixed_sum(c, scale).cast("double"), F.lit(0.0))
+def total(c: Column) -> Column:
+    """Sum of the non-missing values; 0.0 when all are missing."""
+    return F.coalesce(present_sum(c), F.lit(0.0))
 
 
 def present_count(c: Column) -> Column:
     return F.count(nan_to_null(c))
 
 
-def exact_mean(c: Column, scale: int = DEFAULT_SCALE) -> Column:
+def mean(c: Column) -> Column:
     """Unweighted mean of the non-missing values; NULL when all are missing."""
-    return fixed_sum(c, scale).cast("double") / F.nullif(present_count(c), F.lit(0))
+    return mean_from_parts(present_sum(c), present_count(c))
 
 
 def mean_from_parts(sum_col: Column, count_col: Column) -> Column:
-    """Mean from an exact decimal sum and a count kept by a partial aggregate."""
-    return sum_col.cast("double") / F.nullif(count_col, F.lit(0))
+    """Mean from a sum and a count kept by a partial aggregate."""
+    return sum_col / F.nullif(count_col, F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marea.functions.numeric import nan_to_null
+from marea.functions.numeric import nan_to_null, total
 
 OBS_KEY = ["species", "fishreg", "unit", "geo", "time_period"]
 SERIES_KEY = ["geo", "species", "fishreg", "unit"]
@@ -14,11 +14,13 @@ OBS_COLUMNS = ["dataflow", "last_update", "freq", "species", "fishreg", "unit",
 TONNES = "TLW"
 EUROS = "EUR_T"
 # Last-update stamps read as day/month/two-digit year (2000 + yy) and time.
-LAST_UPDATE_FORMAT = "dd/MM/yy HH:mm:ss"
+LAST_UPDATE_PATTERN = r"^(\d\d)/(\d\d)/(\d\d) (\d\d:\d\d:\d\d)\z"
 
 
 def updated_at(last_update: Column) -> Column:
-    return F.try_to_timestamp(last_update, F.lit(LAST_UPDATE_FORMAT)).cast("timestamp_ntz")
+    """The stamp as written, without a time zone; NULL when malformed."""
+    iso = F.regexp_replace(last_update, LAST_UPDATE_PATTERN, "20$3-$2-$1 $4")
+    return F.when(last_update.rlike(LAST_UPDATE_PATTERN), iso).try_cast("timestamp_ntz")
 
 
 def revision_rank(df: DataFrame) -> Column:
@@ -48,9 +50,8 @@ def latest_revision(obs: DataFrame) -> DataFrame:
 
 def tonnes_by(df: DataFrame, keys: list[str]) -> DataFrame:
     """Sum of live-weight values per key; NULL and NaN skipped, 0.0 when all are."""
-    from marea.functions.numeric import exact_sum
     return df.where(F.col("unit") == TONNES).groupBy(*keys).agg(
-        exact_sum(F.col("obs_value")).alias("tonnes")
+        total(F.col("obs_value")).alias("tonnes")
     )
 
 

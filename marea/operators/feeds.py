@@ -11,6 +11,7 @@ from marea.functions.feeds import (
 )
 from marea.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, resolve_names
 from marea.operators.ordering import global_index
+from marea.session import pin
 from marea.sources.tables import spread_input
 
 ARRIVAL_ORDER = ["received_at", "file_path", "line_no"]
@@ -81,8 +82,19 @@ def unknown_regions(lines: DataFrame, territory: DataFrame,
 
 
 def require_known_regions(lines: DataFrame, territory: DataFrame, shown: int = 20) -> None:
-    """A strict load's pre-check: fails naming unknown names, before any write."""
-    sample = unknown_regions(lines, territory).select("regione").limit(shown).collect()
-    if sample:
-        names = ", ".join(repr(r["regione"]) for r in sample)
-        raise ValueError(f"feed names no territory: {names}")
+    """A strict load's pre-check: fails before any write when names are
+    unknown. The error shows the first ones, how many there are, and the
+    folder that lists them all, since their number grows with the delivery."""
+    unknown = pin(unknown_regions(lines, territory), "unknown-regions")
+    count = unknown.count()
+    if count:
+        folder = unknown.inputFiles()[0].rsplit("/", 1)[0]
+        first = ", ".join(repr(r["regione"]) for r in unknown.orderBy("regione").limit(shown).collect())
+        raise ValueError(f"feed names no territory: {first}; {count} names in all, listed in {folder}")
+
+
+def delivery_mark(lines: DataFrame) -> str:
+    """A short text that tells deliveries apart by content, whatever the order of their lines."""
+    row = lines.select(F.xxhash64(*lines.columns).alias("h")).agg(
+        F.count("*").alias("n"), F.bit_xor("h").alias("x"), F.sum(F.pmod("h", F.lit(1 << 31))).alias("s")).first()
+    return f"{row['n']}-{(row['x'] or 0) % (1 << 64):016x}-{row['s'] or 0:x}"

@@ -13,17 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marea.functions.numeric import DEFAULT_SCALE, fixed_sum, mean_from_parts, present_count
+from marea.functions.numeric import mean_from_parts, present_count, present_sum
 from marea.model import SERIES, Indicator, Series
 from marea.operators.joins import join_territory
 
 
-def area_partials(facts: DataFrame, territory: DataFrame, measure: str,
-                  scale: int = DEFAULT_SCALE) -> DataFrame:
-    """anno, area_geografica, _sum (exact decimal), _n (present values)."""
+def area_partials(facts: DataFrame, territory: DataFrame, measure: str) -> DataFrame:
+    """anno, area_geografica, _sum, _n (present values).
+
+    Facts are reduced to one row per year and territory before the join, so
+    that a join by shuffle moves these few rows and not the facts."""
     v = F.col(measure)
-    return join_territory(facts, territory).groupBy("anno", "area_geografica").agg(
-        fixed_sum(v, scale).alias("_sum"), present_count(v).alias("_n")
+    by_territory = facts.groupBy("anno", "regione_id").agg(present_sum(v).alias("_sum"), present_count(v).alias("_n"))
+    return join_territory(by_territory, territory).groupBy("anno", "area_geografica").agg(
+        F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")
     )
 
 
@@ -39,17 +42,16 @@ def series_from_partials(partials: DataFrame, series: Series) -> DataFrame:
     return grouped.select(*series.keys, value.alias(series.indicator.key))
 
 
-def compute_series(facts: DataFrame, territory: DataFrame, series: Series,
-                   scale: int = DEFAULT_SCALE) -> DataFrame:
-    return series_from_partials(area_partials(facts, territory, series.indicator.key, scale), series)
+def compute_series(facts: DataFrame, territory: DataFrame, series: Series) -> DataFrame:
+    return series_from_partials(area_partials(facts, territory, series.indicator.key), series)
 
 
 def all_series(facts_by_indicator: dict[Indicator, DataFrame], territory: DataFrame,
-               scale: int = DEFAULT_SCALE, pin: bool = True) -> dict[str, DataFrame]:
+               pin: bool = True) -> dict[str, DataFrame]:
     """The five series; each measure's partials are computed once and pinned."""
     partials = {}
     for ind, facts in facts_by_indicator.items():
-        p = area_partials(facts, territory, ind.key, scale)
+        p = area_partials(facts, territory, ind.key)
         partials[ind.key] = p.checkpoint(eager=True) if pin else p
     return {
         s.name: series_from_partials(partials[s.indicator.key], s)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marea.functions.numeric import exact_mean, exact_sum, nan_to_null
+from marea.functions.numeric import mean, total, nan_to_null
 from marea.operators.catch import (
     EUROS, OBS_COLUMNS, OBS_KEY, SERIES_KEY, TONNES, latest_revision, tonnes_by,
 )
@@ -38,7 +38,7 @@ def catch_by_area_year(spark: SparkSession, sf_dir: str, max_rows: int = BROADCA
     codes = _territory_codes(spark, sf_dir).where(F.col("area_geografica").isNotNull())
     joined = tonnes.join(bounded_broadcast(codes, max_rows), "geo")
     return joined.groupBy("time_period", "area_geografica").agg(
-        exact_sum(F.col("obs_value")).alias("tonnes"),
+        total(F.col("obs_value")).alias("tonnes"),
         F.count(F.lit(1)).alias("observations"),
         F.countDistinct("geo").alias("territories"),
     )
@@ -56,13 +56,12 @@ def catch_top_species_per_year(spark: SparkSession, sf_dir: str, top: int = 5) -
 def catch_yoy_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Change of each series against its previous year, from latest revisions.
 
-    An equi-join on (series, year) whose keys are unique on both sides, so
-    no series, however long, lands in one task.
+    A series holds one row per year, so `lag` within it needs one pass.
     """
     latest = _latest(spark, sf_dir).select(*SERIES_KEY, "time_period", "obs_value")
-    prev = latest.select(*SERIES_KEY, (F.col("time_period") + 1).alias("time_period"),
-                         F.col("obs_value").alias("prev_value"))
-    joined = latest.join(prev, [*SERIES_KEY, "time_period"])
+    years = Window.partitionBy(*SERIES_KEY).orderBy("time_period")
+    joined = latest.withColumn("prev_value", F.lag("obs_value").over(years)).withColumn(
+        "prev_period", F.lag("time_period").over(years)).where(F.col("prev_period") == F.col("time_period") - 1)
     cur, before = nan_to_null(F.col("obs_value")), nan_to_null(F.col("prev_value"))
     change = cur - before
     return joined.select(
@@ -131,7 +130,7 @@ def species_period_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean observed value per species and year, all delivered rows (the
     data behind the species charts)."""
     obs = TableSet(spark, sf_dir).catch_obs()
-    return obs.groupBy("species", "time_period").agg(exact_mean(F.col("obs_value")).alias("obs_value"))
+    return obs.groupBy("species", "time_period").agg(mean(F.col("obs_value")).alias("obs_value"))
 
 
 def catch_value_quantiles_approx(spark: SparkSession, sf_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marea.functions.numeric import exact_mean
+from marea.functions.numeric import mean
 from marea.model import BY_TABLE, INDICATORS, PRODUCTIVITY, Indicator
 from marea.operators.gaps import DEFAULT_BUCKET_ROWS, gap_runs, interpolate
 from marea.operators.joins import join_territory, orphans
@@ -117,7 +117,7 @@ def indicator_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, ind in (("labour", INDICATORS[0]), ("productivity", INDICATORS[1]), ("value_added", INDICATORS[2])):
         mine = F.col("table_name") == ind.table
         v = F.when(mine, F.col("value"))
-        aggs += [exact_mean(v).alias(name), F.count(F.when(mine, F.lit(1))).alias(f"{name}_rows")]
+        aggs += [mean(v).alias(name), F.count(F.when(mine, F.lit(1))).alias(f"{name}_rows")]
     panel = facts.groupBy("anno", "regione_id").agg(*aggs)
     return join_territory(panel, tables.territory()).select(
         "anno", "regione_id", "nome", "area_geografica",

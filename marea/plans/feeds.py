@@ -11,7 +11,7 @@ from marea.functions.feeds import (
 from marea.model import INDICATORS, BY_KEY
 from marea.operators.feeds import (
     ARRIVAL_ORDER, accepted_lines, classify_lines, number_per_indicator, parse_lines,
-    require_known_regions, unknown_regions,
+    delivery_mark, require_known_regions, unknown_regions,
 )
 from marea.operators.joins import bounded_broadcast, name_lookup, resolve_names
 from marea.operators.ordering import global_index
@@ -25,7 +25,6 @@ from marea.sources.tables import TableSet
 from marea.sources.warehouse import Warehouse
 
 QUARANTINE_COLUMNS = ["file_path", "line_no", "received_at", "anno", "regione", "valore", "reason"]
-DEFAULT_LOAD_ID = "feed-load"
 
 
 def feed_header_map(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -189,20 +188,24 @@ def stored_bases(warehouse: Warehouse, load_id: str) -> DataFrame:
 
 
 def load_feeds(warehouse: Warehouse, lines: DataFrame, territory: DataFrame,
-               load_id: str = DEFAULT_LOAD_ID, strict: bool = False,
+               load_id: str | None = None, strict: bool = False,
                snapshot_folder: str | None = None) -> DataFrame:
     """Loads feed lines into the fact tables and returns the loaded rows.
 
     Steps: optional strict name check (fails before any write), snapshots,
     quarantine of unloadable lines, ids after each table's stored maximum in
     arrival order, then one write per fact table. Every write replaces only
-    this load's partitions, so rerunning a stopped load with the same
-    `load_id` writes each line exactly once.
+    this load's partitions, so rerunning a stopped load writes each line
+    exactly once. Without a `load_id` the delivery's content names the load;
+    a `load_id` already used for other content is refused.
     """
     spark = warehouse.spark
     if strict:
         require_known_regions(lines, territory)
     warehouse.create_tables()
+    mark = delivery_mark(lines)
+    load_id = load_id or f"feed-{mark}"
+    warehouse.claim_load(load_id, mark)
     # Parsed and checked once; the snapshots, quarantine and load all read it.
     classified = pin(classify_lines(lines, territory), "classified")
     export_snapshots(classified, snapshot_folder or warehouse.path("snapshots"))
@@ -242,7 +245,7 @@ def warehouse_with_stored_facts(spark: SparkSession, tables: TableSet,
 
 
 def feed_load(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None = None,
-              load_id: str = DEFAULT_LOAD_ID) -> DataFrame:
+              load_id: str | None = None) -> DataFrame:
     """Loads the delivered lines after the stored facts; returns the loaded rows."""
     tables = TableSet(spark, sf_dir)
     warehouse = warehouse_with_stored_facts(spark, tables, warehouse)
@@ -250,18 +253,23 @@ def feed_load(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None = No
 
 
 def end_to_end_refresh(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None = None,
-                       load_id: str = DEFAULT_LOAD_ID) -> DataFrame:
+                       load_id: str | None = None) -> DataFrame:
     """Create tables, seed the dimension, load the feeds, store the five
-    series over the grown (unfilled) facts, then fill the facts in place."""
+    series over the grown (unfilled) facts, then fill the facts.
+
+    The unfilled facts stay beside the filled ones. A repeated or resumed
+    refresh starts from them again, so it stores the same series."""
     tables = TableSet(spark, sf_dir)
     warehouse = warehouse_with_stored_facts(spark, tables, warehouse)
     seed_dimension(warehouse, tables.territory().select("id", "nome", "area_geografica"))
+    for ind in INDICATORS:
+        warehouse.use_unfilled(ind)
     load_feeds(warehouse, tables.feed_lines(), warehouse.read_dimension(), load_id)
     facts = {ind: warehouse.read_facts(ind) for ind in INDICATORS}
     stored = store_series(warehouse, all_series(facts, tables.territory()))
     for ind in INDICATORS:
         current = warehouse.read_facts(ind, with_load=True)
-        warehouse.replace_facts(ind, fill_by_position(current, ind.key))
+        warehouse.replace_facts(ind, fill_by_position(current, ind.key), keep_unfilled=True)
     return stack_series(stored)
 
 
@@ -284,10 +292,9 @@ def late_file_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     earliest = files.groupBy("feed", "year").agg(F.min("received_at").alias("_first"))
     later = Window.partitionBy("feed").orderBy(F.desc("year")).rowsBetween(Window.unboundedPreceding, -1)
     earliest = earliest.select("feed", "year", F.min("_first").over(later).alias("_later_first"))
-    late = files.join(bounded_broadcast(earliest), ["feed", "year"]).where(
+    late = files.join(F.broadcast(earliest), ["feed", "year"]).where(
         F.col("_later_first") < F.col("received_at"))
-    delay = F.floor((F.unix_micros(F.col("received_at").cast("timestamp"))
-                     - F.unix_micros(F.col("_later_first").cast("timestamp"))) / F.lit(86_400_000_000))
+    delay = F.extract(F.lit("DAY"), F.col("received_at") - F.col("_later_first"))
     return late.select("feed", "file_path", "year", "received_at", "lines",
                        delay.cast("int").alias("delay_days"))
 

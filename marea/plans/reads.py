@@ -68,7 +68,7 @@ def read_raw_table(tables: TableSet, tabella: str | None = DEFAULT_RAW_TABLE,
     tables come as id, anno, regione_id, value."""
     name = check_raw_table(tabella, da_anno, a_anno)
     if name == DIMENSION_API_NAME:
-        return tables.territory().select("id", "nome", "area_geografica")
+        return tables.territory().select("id", "nome", "area_geografica", "codice")
     ind = BY_API_NAME[name]
     facts = tables.facts(ind).select("id", "anno", "regione_id", F.col(ind.key).alias("value"))
     return year_range(facts, da_anno, a_anno)

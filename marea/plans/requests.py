@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marea.functions.numeric import as_fixed
+from marea.functions.numeric import nan_to_null
 from marea.functions.records import json_record
 from marea.model import (
     DEFAULT_RAW_TABLE, DIMENSION_API_NAME, FULL_TABLE_PATHS, INDICATORS,
@@ -20,7 +19,7 @@ from marea.operators.series import compute_series
 from marea.session import fresh_dir
 
 # Sums of returned values keep 12 decimals: series means carry many.
-_SUM_TYPE = T.DecimalType(38, 12)
+_SUM_TYPE = "double"
 
 
 def request_status(path: Column, tabella: Column, da_anno: Column, a_anno: Column) -> Column:
@@ -57,7 +56,7 @@ def api_call_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _yearly(df: DataFrame, target: str, value: str) -> DataFrame:
     return df.groupBy("anno").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(as_fixed(F.col(value), 12).cast(_SUM_TYPE)).alias("vsum"),
+        F.sum(nan_to_null(F.col(value)).cast(_SUM_TYPE)).alias("vsum"),
     ).select(F.lit(target).alias("target"), "anno", "rows", "vsum")
 
 
@@ -105,11 +104,11 @@ def api_call_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     summaries = answer_summaries(tables)
     joined = calls.withColumn("target", _target(F.col("path"), F.col("tabella"))).join(
-        bounded_broadcast(summaries), "target", "left"
+        F.broadcast(summaries), "target", "left"
     )
     ranged = F.col("status").isin("range", "empty_range") & ~F.col("path").isin(*FULL_TABLE_PATHS)
     picked = F.filter(
-        F.coalesce(F.col("years"), F.array().cast("array<struct<anno:int,rows:bigint,vsum:decimal(38,12)>>")),
+        F.coalesce(F.col("years"), F.array().cast("array<struct<anno:int,rows:bigint,vsum:double>>")),
         lambda y: ~ranged | y["anno"].between(F.col("lo"), F.col("hi")),
     )
     zero = F.struct(F.lit(0).cast("long").alias("rows"), F.lit(None).cast(_SUM_TYPE).alias("vsum"))

@@ -123,8 +123,7 @@ def series_from_filled_facts(spark: SparkSession, sf_dir: str,
     """The five series over facts whose gaps were filled first."""
     tables = TableSet(spark, sf_dir)
     filled = filled_facts(tables, bucket_rows=bucket_rows)
-    # Filled values carry more decimals than delivered ones; keep 12.
-    frames = all_series(filled, tables.territory(), scale=12)
+    frames = all_series(filled, tables.territory())
     return stack_series(frames)
 
 

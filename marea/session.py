@@ -108,19 +108,21 @@ def make_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs_path(spark, path)
-    fs.create(hpath, True).close()
-
-
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a short marker file (a path, a name), replacing it."""
-    fs, hpath = _fs_path(spark, path)
+    """Writes a short marker file (a path, a name). It is written beside its
+    place and then renamed over it, so a reader sees the old text or the new."""
+    fs, hpath = _fs_path(spark, f"{path}.{uuid.uuid4().hex[:12]}")
     out = fs.create(hpath, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(hpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(hpath, jvm.org.apache.hadoop.fs.Path(path), overwrite)
 
 
 def read_small_text(spark: SparkSession, path: str) -> str:

@@ -21,7 +21,7 @@ def stream_latest_revisions(obs: DataFrame, table: KeyedTable, checkpoint: str)
     )
     flat = best.select(*OBS_KEY, F.col("_rank"), *[F.col(f"_row.{c}").alias(c)
                                                    for c in ["dataflow", "last_update", "obs_value", "obs_flag", "updated_at"]])
-    run_to_end(flat.writeStream.outputMode("update").foreachBatch(table.write_batch), checkpoint)
+    run_to_end(flat.writeStream.outputMode("update").foreachBatch(table.writer(checkpoint)), checkpoint)
 
 
 def catch_stream_latest_from(spark: SparkSession, landing: DataFrame) -> DataFrame:

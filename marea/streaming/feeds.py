@@ -12,13 +12,14 @@ from marea.operators.joins import prepared_lookup
 from marea.plans.feeds import QUARANTINE_COLUMNS, stored_bases
 from marea.session import fresh_dir, pin
 from marea.sources.warehouse import Warehouse
-from marea.streaming.keyed import KeyedTable, run_to_end
+from marea.streaming.keyed import KeyedTable, run_to_end, stream_id
 
 STREAM_LOAD_PREFIX = "stream-"
 
 
-def _stream_load_id(batch_id: int) -> str:
-    return f"{STREAM_LOAD_PREFIX}{batch_id:012d}"
+def _stream_load_id(stream: str, batch_id: int) -> str:
+    """Batch numbers start again with each checkpoint, so the stream's own id is part of the name."""
+    return f"{STREAM_LOAD_PREFIX}{stream}-{batch_id:012d}"
 
 
 def stream_feed_load(lines: DataFrame, territory: DataFrame, warehouse: Warehouse,
@@ -35,7 +36,7 @@ def stream_feed_load(lines: DataFrame, territory: DataFrame, warehouse: Warehous
     lookup = prepared_lookup(territory)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_id = _stream_load_id(batch_id)
+        load_id = _stream_load_id(stream_id(warehouse.spark, checkpoint), batch_id)
         classified = pin(classify_lines(batch, None, lookup=lookup), "classified")
         (classified.where(F.col("reason").isNotNull())
          .select(*QUARANTINE_COLUMNS, F.lit(load_id).alias("load_id"))
@@ -79,7 +80,7 @@ def stream_latest_values(lines: DataFrame, territory: DataFrame, table: KeyedTab
     ).select("indicator", "anno", "regione_id", F.col("_w.value").alias("value"),
              F.col("_w.received_at").alias("received_at"), F.col("_w.file_path").alias("file_path"),
              "versions")
-    run_to_end(latest.writeStream.outputMode("update").foreachBatch(table.write_batch), checkpoint)
+    run_to_end(latest.writeStream.outputMode("update").foreachBatch(table.writer(checkpoint)), checkpoint)
 
 
 def stream_daily_arrivals(lines: DataFrame, table: KeyedTable, checkpoint: str) -> None:
@@ -92,7 +93,7 @@ def stream_daily_arrivals(lines: DataFrame, table: KeyedTable, checkpoint: str)
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(is_missing_value(F.col("valore")), 1)).alias("missing"),
     )
-    run_to_end(per_file.writeStream.outputMode("update").foreachBatch(table.write_batch), checkpoint)
+    run_to_end(per_file.writeStream.outputMode("update").foreachBatch(table.writer(checkpoint)), checkpoint)
 
 
 def daily_arrivals(table: KeyedTable) -> DataFrame:

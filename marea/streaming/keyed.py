@@ -10,9 +10,19 @@ no read-modify-write of the table and no per-batch rewrite of old data.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marea.session import read_small_text, write_small_text
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps in a stream's checkpoint; it lasts across restarts."""
+    return json.loads(read_small_text(spark, f"{checkpoint}/metadata"))["id"]
+
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
@@ -20,6 +30,19 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
 
+    def writer(self, checkpoint: str) -> Callable[[DataFrame, int], None]:
+        """The batch writer of the one stream that may update this table: the
+        batches of another would take the places of the first stream's."""
+        def write(rows: DataFrame, batch_id: int) -> None:
+            stream, marker = stream_id(self.spark, checkpoint), f"{self.path}/_stream"
+            owner = read_small_text(self.spark, marker)
+            if owner and owner != stream:
+                raise ValueError(f"{self.path} is updated by a stream with another checkpoint")
+            if not owner:
+                write_small_text(self.spark, marker, stream)
+            self.write_batch(rows, batch_id)
+        return write
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Rebalanced: a batch's few updated keys make a few files, not one
         # file per shuffle partition of the aggregation.

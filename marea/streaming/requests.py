@@ -13,11 +13,13 @@ def stream_hourly_calls(calls: DataFrame, table: KeyedTable, checkpoint: str) ->
     """Running calls and ranged calls per (path, hour); no call is dropped
     for lateness, so no watermark bounds the (small) state."""
     ranged = (F.coalesce(F.col("da_anno"), F.lit(0)) != 0) & (F.coalesce(F.col("a_anno"), F.lit(0)) != 0)
-    hourly = calls.groupBy("path", F.date_trunc("hour", F.col("called_at")).cast("timestamp_ntz").alias("hour")).agg(
+    # Cut from the written time: date_trunc would go through the session's time zone.
+    hour = F.concat(F.substring(F.col("called_at").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+    hourly = calls.groupBy("path", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(ranged, 1)).alias("ranged"),
     )
-    run_to_end(hourly.writeStream.outputMode("update").foreachBatch(table.write_batch), checkpoint)
+    run_to_end(hourly.writeStream.outputMode("update").foreachBatch(table.writer(checkpoint)), checkpoint)
 
 
 def api_calls_hourly_from(spark: SparkSession, landing: DataFrame) -> DataFrame:

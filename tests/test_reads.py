@@ -43,5 +43,5 @@ def test_dimension_refuses_a_year_range():
 
 def test_raw_table_read_of_the_dimension(spark, small_dir):
     out = read_raw_table(TableSet(spark, small_dir), "regioni")
-    assert out.columns == ["id", "nome", "area_geografica"]
+    assert out.columns == ["id", "nome", "area_geografica", "codice"]
     assert out.count() == TableSet(spark, small_dir).territory().count()

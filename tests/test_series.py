@@ -1,5 +1,7 @@
 """Series semantics on small frames built here."""
 
+import pytest
+
 from marea.model import EMPLOYMENT_NATIONAL, PRODUCTIVITY_BY_AREA, VALUE_ADDED_BY_AREA
 from marea.operators.series import compute_series
 
@@ -39,4 +41,5 @@ def test_sums_do_not_depend_on_partitioning(spark):
     facts = _facts(spark, "produttivita", rows)
     first = compute_series(facts.repartition(1), _territory(spark), PRODUCTIVITY_BY_AREA).collect()
     second = compute_series(facts.repartition(13), _territory(spark), PRODUCTIVITY_BY_AREA).collect()
-    assert sorted(first) == sorted(second)
+    for a, b in zip(sorted(first), sorted(second), strict=True):
+        assert a[:-1] == b[:-1] and a[-1] == pytest.approx(b[-1], rel=1e-12)
