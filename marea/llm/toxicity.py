@@ -82,18 +82,16 @@ def fit(texts: Sequence[str], toxic: Sequence[int], toxic_share: float, training
     labels = np.asarray(toxic, dtype=np.int64)
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(1), 30.0 if labels.any() else -30.0)
-    rows, buckets, values = [], [], []
-    at = 0
+    sizes, buckets, values = [], [], []
     for run in letter_runs(list(texts)):
         found, ends = subwords(run, training.buckets)
         owner = np.repeat(np.arange(len(run)), np.diff(ends))
         pairs, counts = np.unique(owner * training.buckets + found, return_counts=True)
-        rows.append(pairs // training.buckets + at)
+        sizes.append(np.bincount(pairs // training.buckets, minlength=len(run)))
         buckets.append((pairs % training.buckets).astype(np.int32))
         values.append((training.gain * counts / np.diff(ends)[pairs // training.buckets]).astype(np.float32))
-        at += len(run)
-    rows, buckets, values = map(np.concatenate, (rows, buckets, values))
-    first = np.searchsorted(rows, np.arange(len(labels) + 1))
+    buckets, values = np.concatenate(buckets), np.concatenate(values)
+    first = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
     rng = np.random.default_rng(training.seed)
     vectors = rng.normal(0, 0.1, (training.buckets, training.width)).astype(np.float32)
@@ -136,9 +134,16 @@ def train(labelled: DataFrame, training: Training = Training()) -> ToxicityModel
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     picked = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     share = F.when(F.col("toxic") == 1, training.most_texts / counts.get(1, 1)).otherwise(training.most_texts / counts.get(0, 1))
-    sample = sorted(map(tuple, usable.where(picked < share).collect()))
     toxic_share = counts.get(1, 0) / max(1, sum(counts.values()))
-    return fit([t for t, _ in sample], [x for _, x in sample], toxic_share, training)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for b in batches for row in zip(b["text"].to_pylist(), b["toxic"].to_pylist(), strict=True))
+        model = fit([t for t, _ in rows], [x for _, x in rows], toxic_share, training)
+        yield pa.RecordBatch.from_arrays([pa.array([model.table.tobytes()]), pa.array([model.bias])], names=["table", "bias"])
+
+    # The sample has a bounded size, so one task holds it; only the model comes back.
+    learned = usable.where(picked < share).repartition(1).mapInArrow(learn, "table binary, bias double").first()
+    return ToxicityModel(np.frombuffer(learned["table"], np.float32), learned["bias"]) if learned else fit([], [], 0, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
