@@ -50,6 +50,10 @@ def _set(line: Column, magnitudes: Column) -> Column:
     return F.sort_array(F.array_remove(F.array_distinct(F.transform(_spoken(line), number)), number(F.lit(""))))
 
 
+def _half(word: Column) -> Column:
+    return word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
+
+
 def _shared(percent: int, a: Column, b: Column) -> Column:
     """Words that sets of sizes a and b share at least when `percent` of all their words are shared."""
     return F.ceil(percent * (a + b) / F.lit(100 + percent))
@@ -94,7 +98,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 8) ->
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int"))))
     rarest = F.slice("set", F.lit(1), (size - F.ceil(percent * size / F.lit(100)) + 1).cast("int"))
     # Half a hash is enough to find candidates; the full sets decide.
-    prefix = F.transform(rarest, lambda word: word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+    prefix = F.transform(rarest, _half)
     lines = pin(said.select(*_PLACE, found_set).where(size >= least_words).select(
         *_PLACE, F.xxhash64("set").alias("id"), size.alias("size"), bits.alias("sketch"), prefix.alias("prefix")), "lines")
     first = F.min(F.struct(*_PLACE)).alias("first")
@@ -105,10 +109,22 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 8) ->
     places = pin(lines.groupBy("id").agg(first).join(wanted, "id").select("id", "first", "first.*"), "places")
     full = said.join(bounded_broadcast(places), list(_PLACE)).groupBy("id").agg(
         F.first("said").alias("said"), F.first("first").alias("first")).select("id", found_set, "first")
-    pairs = candidates.join(full.select(F.col("id").alias("a"), F.col("set").alias("set_a"), F.col("first").alias("first_a")), "a")
-    pairs = pairs.join(full.select(F.col("id").alias("b"), F.col("set").alias("set_b"), F.col("first").alias("first_b")), "b")
+    full = pin(full.withColumn("half", F.array_distinct(F.transform("set", _half))).withColumn("size", size), "sets")
+
+    def sides(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(full.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+        return pairs
+
+    # Halves of the hashes take half the space and rule out most pairs. Words
+    # whose halves coincide are added back, so no similar pair is lost.
+    halves = sides(candidates, "half", "size")
+    coincide = F.col("size_a") - F.size("half_a")
+    likely = halves.where(F.size(F.array_intersect("half_a", "half_b")) + coincide >= _shared(
+        percent, F.col("size_a"), F.col("size_b"))).select("a", "b")
     similar = F.size(F.array_intersect("set_a", "set_b")) >= _shared(percent, F.size("set_a"), F.size("set_b"))
-    later = pairs.where(similar).select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
+    later = sides(likely, "set", "first").where(similar).select(
+        F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
 
     # A class goes as a whole when an earlier one is similar, else all but its first line.
     repeats = lines.groupBy("id").agg(first, F.count("*").alias("count")).join(
