@@ -78,6 +78,16 @@ class Series:
     def columns(self) -> tuple[str, ...]:
         return (*self.keys, self.indicator.key)
 
+    @property
+    def table(self) -> str:
+        """Where a warehouse stores the series."""
+        return f"series/{self.name}"
+
+    @property
+    def schema(self) -> T.StructType:
+        types = {"anno": T.IntegerType(), "area_geografica": T.StringType()}
+        return T.StructType([T.StructField(c, types.get(c, T.DoubleType()), True) for c in self.columns])
+
 
 PRODUCTIVITY_BY_AREA = Series("productivity_by_area", PRODUCTIVITY, True, "sum")
 PRODUCTIVITY_NATIONAL = Series("productivity_national", PRODUCTIVITY, False, "sum")

@@ -12,6 +12,7 @@ from marea.operators.catch import (
 from marea.operators.gaps import DEFAULT_BUCKET_ROWS, interpolate
 from marea.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from marea.operators.stats import line_fit
+from marea.session import pin
 from marea.sources.tables import TableSet
 from marea.sources.warehouse import Warehouse
 
@@ -44,6 +45,23 @@ def catch_by_area_year(spark: SparkSession, sf_dir: str, max_rows: int = BROADCA
     )
 
 
+def catch_area_species_panel(spark: SparkSession, sf_dir: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Live-weight tonnes for every combination of year, macro-area and species
+    that the observations name; a combination never observed holds 0."""
+    tonnes = _latest(spark, sf_dir).where(F.col("unit") == TONNES)
+    codes = _territory_codes(spark, sf_dir).where(F.col("area_geografica").isNotNull())
+    keys = ["time_period", "area_geografica", "species"]
+    cells = pin(tonnes.join(bounded_broadcast(codes, max_rows), "geo").groupBy(*keys).agg(
+        total(F.col("obs_value")).alias("tonnes"), F.count(F.lit(1)).alias("observations")), "panel")
+    # One row: the years and areas are few whatever the number of observations.
+    sides = cells.agg(F.collect_set("time_period").alias("years"), F.collect_set("area_geografica").alias("areas"))
+    grid = cells.select("species").distinct().crossJoin(F.broadcast(sides)).select(
+        "species", "areas", F.explode("years").alias("time_period")).select(
+        "species", "time_period", F.explode("areas").alias("area_geografica"))
+    return grid.join(cells, keys, "left").select(
+        *keys, F.coalesce("tonnes", F.lit(0.0)).alias("tonnes"), F.coalesce("observations", F.lit(0)).alias("observations"))
+
+
 def catch_top_species_per_year(spark: SparkSession, sf_dir: str, top: int = 5) -> DataFrame:
     """The `top` species by live-weight tonnes in each year."""
     totals = tonnes_by(_latest(spark, sf_dir), ["time_period", "species"])
@@ -281,3 +299,16 @@ SELECT geo, species, fishreg, unit, min(time_period) AS first_period, max(time_p
        count(*) FILTER (WHERE NOT {_PRESENT}) AS without_value,
        max(time_period) - min(time_period) + 1 - count(*) AS absent_periods
 FROM ({_LATEST}) GROUP BY geo, species, fishreg, unit"""
+
+CATCH_AREA_SPECIES_PANEL_SQL = f"""
+WITH seen AS (
+  SELECT l.time_period, t.area_geografica, l.species, l.obs_value
+  FROM ({CATCH_LATEST_REVISION_SQL}) l JOIN territory t ON l.geo = t.codice
+  WHERE l.unit = 'TLW' AND t.area_geografica IS NOT NULL)
+SELECT y.time_period, a.area_geografica, s.species,
+       COALESCE(SUM(c.obs_value) FILTER (WHERE NOT isnan(c.obs_value)), 0.0) AS tonnes, COUNT(c.species) AS observations
+FROM (SELECT DISTINCT time_period FROM seen) y CROSS JOIN (SELECT DISTINCT area_geografica FROM seen) a
+CROSS JOIN (SELECT DISTINCT species FROM seen) s
+LEFT JOIN seen c ON c.time_period = y.time_period AND c.area_geografica = a.area_geografica AND c.species = s.species
+GROUP BY ALL
+"""

@@ -20,12 +20,9 @@ from marea.sources.warehouse import Warehouse
 REPORT_FROM, REPORT_TO = 2005, 2010
 
 
-def series_table(series: Series) -> str:
-    return f"series/{series.name}"
-
-
 def read_stored_series(warehouse: Warehouse, series: Series) -> DataFrame:
-    return warehouse.read_table(series_table(series)).select(*series.columns)
+    """The series as last stored; no rows before the first refresh."""
+    return warehouse.read_table(series.table, series.schema)
 
 
 def store_series(warehouse: Warehouse, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -33,7 +30,7 @@ def store_series(warehouse: Warehouse, frames: dict[str, DataFrame]) -> dict[str
     stored = {}
     for s in SERIES:
         if s.name in frames:
-            warehouse.write_table(series_table(s), frames[s.name])
+            warehouse.write_table(s.table, frames[s.name])
             stored[s.name] = read_stored_series(warehouse, s)
     return stored
 
@@ -74,9 +71,10 @@ def employment_by_area(spark: SparkSession, sf_dir: str, warehouse: Warehouse |
 
 def read_series_range(spark: SparkSession, sf_dir: str, series: Series,
                       da_anno: int | None, a_anno: int | None,
-                      include_area: bool | None = None) -> DataFrame:
-    """The stored series within an optional year range (both bounds non-zero)."""
-    stored = build_series(spark, sf_dir, series)
+                      warehouse: Warehouse | None = None) -> DataFrame:
+    """The series within an optional year range (both bounds non-zero). With a
+    `warehouse` its stored table is read as it is, else the series is built first."""
+    stored = read_stored_series(warehouse, series) if warehouse else build_series(spark, sf_dir, series)
     return year_range(stored, da_anno, a_anno)
 
 

@@ -78,6 +78,12 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The absolute path within its file system, without scheme and host."""
+    fs, hpath = _fs_path(spark, path)
+    return fs.makeQualified(hpath).toUri().getPath()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))

@@ -5,7 +5,7 @@ The `odd` tables carry nulls, repeated rows and repeated keys.
 
 import pytest
 
-from marea.plans import catch, facts, feeds, reads, requests, series
+from marea.plans import catch, deliveries, facts, feeds, reads, requests, series
 from tests.compare import compare, duck
 
 CASES = {
@@ -55,6 +55,8 @@ CASES = {
     "feed_revision_history": (feeds.feed_revision_history, feeds.FEED_REVISION_HISTORY_SQL),
     "catch_latest_revision": (catch.catch_latest_revision, catch.CATCH_LATEST_REVISION_SQL),
     "catch_by_area_year": (catch.catch_by_area_year, catch.CATCH_BY_AREA_YEAR_SQL),
+    "catch_area_species_panel": (catch.catch_area_species_panel, catch.CATCH_AREA_SPECIES_PANEL_SQL),
+    "warehouse_after_deliveries": (deliveries.warehouse_after_deliveries, deliveries.WAREHOUSE_AFTER_DELIVERIES_SQL),
     "catch_top_species_per_year": (catch.catch_top_species_per_year, catch.CATCH_TOP_SPECIES_PER_YEAR_SQL),
     "catch_species_share": (catch.catch_species_share, catch.CATCH_SPECIES_SHARE_SQL),
     "catch_yoy_change": (catch.catch_yoy_change, catch.CATCH_YOY_CHANGE_SQL),
