@@ -15,13 +15,13 @@ from marea.llm.decontamination import benchmark_leaks
 from marea.llm.lines import without_repeated_lines
 from marea.llm.mixing import Mix
 from marea.llm.near_duplicates import without_near_duplicates
-from marea.llm.toxicity import labelled_documents, score_toxicity, train
+from marea.llm.toxicity import learned_toxicity, score_toxicity
 from marea.session import pin
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
-    scored = score_toxicity(docs, train(labelled_documents(spark, sf_dir)))
+    scored = score_toxicity(docs, learned_toxicity(spark, sf_dir))
     return scored.where(F.col("toxicity") < 0.5).select(*docs.columns)
 
 

@@ -127,25 +127,41 @@ def fit(texts: Sequence[str], toxic: Sequence[int], toxic_share: float, training
     return ToxicityModel(table, float(bias[1] - bias[0] + shift))
 
 
-def train(labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Fits a model on about `most_texts` texts per class of `labelled` (text,
-    toxic), picked by a hash of the text. Rows without a label don't count."""
-    usable = labelled.where(F.col("toxic").isin(0, 1)).select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
+def _sample(labelled: DataFrame, key: str, most: int) -> tuple[DataFrame, float]:
+    """About `most` rows per class, picked by a hash of `key`, and the share of
+    toxic rows among all. Rows without a label don't count."""
+    usable = labelled.where(F.col("toxic").isin(0, 1))
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.when(F.col("toxic") == 1, training.most_texts / counts.get(1, 1)).otherwise(training.most_texts / counts.get(0, 1))
-    toxic_share = counts.get(1, 0) / max(1, sum(counts.values()))
+    picked = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
+    share = F.when(F.col("toxic") == 1, most / counts.get(1, 1)).otherwise(most / counts.get(0, 1))
+    return usable.where(picked < share), counts.get(1, 0) / max(1, sum(counts.values()))
+
 
+def _learn(sample: DataFrame, toxic_share: float, training: Training) -> ToxicityModel:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted(row for b in batches for row in zip(b["text"].to_pylist(), b["toxic"].to_pylist(), strict=True))
         model = fit([t for t, _ in rows], [x for _, x in rows], toxic_share, training)
         yield pa.RecordBatch.from_arrays([pa.array([model.table.tobytes()]), pa.array([model.bias])], names=["table", "bias"])
 
     # The sample has a bounded size, so one task holds it; only the model comes back.
-    learned = usable.where(picked < share).repartition(1).mapInArrow(learn, "table binary, bias double").first()
+    texts = sample.select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
+    learned = texts.repartition(1).mapInArrow(learn, "table binary, bias double").first()
     return ToxicityModel(np.frombuffer(learned["table"], np.float32), learned["bias"]) if learned else fit([], [], 0, training)
 
 
+def train(labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
+    """Fits a model on about `most_texts` texts per class of `labelled` (text, toxic)."""
+    return _learn(*_sample(labelled, "text", training.most_texts), training)
+
+
+def train_on_labels(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+    """As `train`, for texts in `docs` (doc_id, text) and classes in `labels`
+    (doc_id, toxic; one row per document). Labels are picked before they meet
+    the texts, so the join sends a bounded table to the documents."""
+    sample, toxic_share = _sample(labels.select("doc_id", "toxic"), "doc_id", training.most_texts)
+    return _learn(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), toxic_share, training)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`docs` (text, any other columns) with toxicity, the probability that a
     text is toxic; it replaces a column of that name. Texts without letters
@@ -162,17 +178,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(*kept).mapInArrow(score, f"{fields}, toxicity double")
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts and labels of a folder's documents, but for the fifth that is held out."""
-    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet").select("doc_id", "text")
-    return docs.join(labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0), "doc_id").select("text", "toxic")
+def learned_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model of a folder's labels, but for the fifth that is held out."""
+    folder = folder.rstrip("/")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+    return train_on_labels(spark.read.parquet(f"{folder}/documents.parquet"), labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from the labels that are not held out."""
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet").select("doc_id", "text")
-    scored = score_toxicity(docs, train(labelled_documents(spark, folder)))
+    scored = score_toxicity(docs, learned_toxicity(spark, folder))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -5,7 +5,7 @@ import string
 
 import numpy as np
 
-from marea.llm.toxicity import Training, score_toxicity, subwords, train
+from marea.llm.toxicity import Training, score_toxicity, subwords, train, train_on_labels
 
 BAD = ["blurgh", "snarkle", "grotwad"]
 _LETTERS = random.Random(9)
@@ -47,3 +47,13 @@ def test_held_out_accuracy_and_misspellings(spark):
 def test_one_class_only(spark):
     model = train(spark.createDataFrame([("a", 0)], "text string, toxic int"))
     assert model.scores(["a", None]).max() < 0.01
+
+
+def test_labels_beside_the_texts(spark):
+    rng = random.Random(6)
+    rows = [(i, text(rng, rng.choices(BAD, k=2) if i % 2 else ())) for i in range(900)]
+    docs = spark.createDataFrame(rows + [(900, None), (None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(800)] + [(900, 0), (None, 1), (801, None), (999, 1)], "doc_id long, toxic int")
+    model = train_on_labels(docs, labels, Training(buckets=1 << 16, epochs=30))
+    assert np.mean([(s >= 0.5) == i % 2 for (i, _), s in zip(rows[800:], model.scores([t for _, t in rows[800:]]), strict=True)]) > 0.95
+    assert train_on_labels(docs, labels.limit(0)).scores(["a"]).max() < 0.01
