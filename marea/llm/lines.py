@@ -65,6 +65,8 @@ _PLACE = ("doc", "text_id", "line")  # the order of lines in the corpus
 def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes (a, b) that may be similar."""
     entries = classes.select("id", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
+    # A word more or less already makes the shortest sets too different: only equal ones repeat each other.
+    entries = entries.where(100 * F.col("size") >= percent * (F.col("size") + 1))
     a, b = entries.alias("a"), entries.alias("b")  # the same rows, so they are shuffled once
     least = _shared(percent, F.col("a.size"), F.col("b.size"))
     different = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
@@ -78,14 +80,14 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     return a.join(b, similar).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 8) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, text_id, lines): the line numbers, from 0, that repeat an
     earlier line of `docs` (doc_id, text, any other columns).
 
     Lines come in the order of doc_id (null last) and place. A line repeats
-    another when they share `percent` of all their different words. Lines with
-    fewer than `least_words` different words are left alone. text_id is a hash
-    of the text; rows that share doc_id and text count as one document."""
+    another when they share `percent` of all their different words. Lines
+    without words stay. text_id is a hash of the text; rows that share doc_id
+    and text count as one document."""
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
     magnitudes = _magnitudes(texts)
     doc = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc")
@@ -99,7 +101,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 8) ->
     rarest = F.slice("set", F.lit(1), (size - F.ceil(percent * size / F.lit(100)) + 1).cast("int"))
     # Half a hash is enough to find candidates; the full sets decide.
     prefix = F.transform(rarest, _half)
-    lines = pin(said.select(*_PLACE, found_set).where(size >= least_words).select(
+    lines = pin(said.select(*_PLACE, found_set).where(size > 0).select(
         *_PLACE, F.xxhash64("set").alias("id"), size.alias("size"), bits.alias("sketch"), prefix.alias("prefix")), "lines")
     first = F.min(F.struct(*_PLACE)).alias("first")
     classes = lines.groupBy("id").agg(*[F.first(c).alias(c) for c in ("size", "sketch", "prefix")])
@@ -135,10 +137,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 8) ->
         F.when(F.col("doc") < (1 << 63) - 1, F.col("doc")).alias("doc_id"), "text_id", "lines")
 
 
-def without_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 8) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """`docs` without the lines that `repeated_lines` finds, and removed, the
     number of lines that went; it replaces a column of that name."""
-    found = repeated_lines(docs, percent, least_words).select(F.col("doc_id").alias("_doc"), "text_id", "lines")
+    found = repeated_lines(docs, percent).select(F.col("doc_id").alias("_doc"), "text_id", "lines")
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "removed"]).alias("row"))
     joined = rows.join(bounded_broadcast(found), F.col("row.doc_id").eqNullSafe(F.col("_doc")) & (
         F.xxhash64("row.text") == F.col("text_id")), "left")

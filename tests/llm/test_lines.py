@@ -7,12 +7,12 @@ import pytest
 from marea.llm.lines import without_repeated_lines
 
 
-def expected(rows, percent, least):
+def expected(rows, percent):
     lines = []
     for doc, text in rows:
         for i, line in enumerate((text or "").split("\n")):
             words = frozenset(line.lower().replace("\t", " ").split())
-            if text is not None and len(words) >= least:
+            if text is not None and words:
                 lines.append(((doc is None, doc or 0, i), words))
     lines.sort(key=lambda x: x[0])
     gone = {place for n, (place, words) in enumerate(lines)
@@ -39,7 +39,7 @@ def test_matches_all_pairs(spark, percent):
     docs = spark.createDataFrame([(d, t, 1, "x") for d, t in rows], "doc_id long, text string, line int, lines string")
     found = without_repeated_lines(docs.repartition(3), percent)
     assert found.columns == [*docs.columns, "removed"]
-    assert {r.doc_id: r.text for r in found.collect()} == expected(rows, percent, 8)
+    assert {r.doc_id: r.text for r in found.collect()} == expected(rows, percent)
 
 
 def test_odd_tables(spark):
@@ -49,3 +49,10 @@ def test_odd_tables(spark):
     rows = [(1, line), (1, line), (1, f"short\n{line} nine"), (2, f"{line}\nend")]
     found = without_repeated_lines(spark.createDataFrame(rows, schema)).collect()
     assert sum(line in r.text for r in found) in (1, 2) and sum(r.removed for r in found) in (2, 3)
+
+
+def test_short_lines_are_compared(spark):
+    rows = [(1, "All rights reserved.\nfirst"), (2, "second\n\nall rights  reserved."), (3, "one two three four\n\n "),
+            (4, "one two three four five\nall rights"), (5, "first")]
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "second\n", 3: rows[2][1], 4: "all rights", 5: ""}
