@@ -22,9 +22,12 @@ ROUNDS = 8
 # Used where the session names no key in `marea.pseudonym.key`.
 OPEN_KEY = "not a secret"
 
+# Names that a secret follows, in any case.
+_SECRET = r"(?i:password|passwd|token|secret|api_key)"
+
 KINDS = {
     "mail": r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "key": r"AKIA[0-9A-Z]{16}|(?:password|passwd|token|secret|api_key)\s?[=:]\s?\"?[A-Za-z0-9+/_-]{8,}+",
+    "key": r"AKIA[0-9A-Z]{16}|" + _SECRET + r"\s?[=:]\s?\"?[A-Za-z0-9+/_-]{8,}+",
     "date": r"(?:19|20)\d\d-\d\d-\d\d|\d\d[/.]\d\d[/.](?:19|20)\d\d",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"\d(?:[ -]?\d){12,18}",
@@ -33,6 +36,8 @@ KINDS = {
 # A value starts and ends where a word does. Looking at one character first
 # keeps the search fast on plain prose.
 PATTERN = r"(?<![A-Za-z0-9])(?:" + "|".join(KINDS.values()) + r")(?![A-Za-z0-9])"
+# Every value holds one of these; most plain texts hold none and need no search.
+_POSSIBLE = "[0-9@]|AKIA|" + _SECRET
 
 # Dates from 1900 to 2099: 17 * 4297 days.
 _FIRST_DAY, _DATE_RADICES = "1900-01-01", (17, 4297)
@@ -92,7 +97,7 @@ def _kind(value: Column) -> Column:
 
 
 # What stays in front of and behind the part that is permuted.
-_HEAD = r"^(?:AKIA|(?:password|passwd|token|secret|api_key)\s?[=:]\s?\"?|\+\d{1,3}[ .-]?)"
+_HEAD = r"^(?:AKIA|" + _SECRET + r"\s?[=:]\s?\"?|\+\d{1,3}[ .-]?)"
 
 
 def _spell(numbers: Column, like: Column) -> Column:
@@ -149,7 +154,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     replaces a column named replaced."""
     text = F.col("text")
     # The text between the values, the values and their kinds, in order.
-    possible = text.rlike("[0-9@]|passw|token|secret")
+    possible = text.rlike(_POSSIBLE)
     values = F.when(possible, F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))).otherwise(F.array().cast("array<string>"))
     found = docs.drop("replaced").withColumn("replaced", F.transform(
         F.coalesce(values, F.array().cast("array<string>")), lambda v: F.struct(v.alias("value"), _kind(v).alias("kind"))))
