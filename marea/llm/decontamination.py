@@ -1,16 +1,19 @@
 """Benchmark decontamination: finds test items inside documents, small edits included.
 
 Both sides are compared as lower-case words with single spaces. An item may
-differ in a share of its characters: its error budget. Cut into one piece more
-than that budget allows errors, at least one piece must stand in the document
-unchanged. An Aho-Corasick automaton finds all pieces in one pass, and Myers'
-bit-parallel edit distance checks the text around each hit.
+differ in a share of its characters, as typos do, or in a few whole words of any
+length. Cut into one piece more than either budget allows errors, at least one
+piece must stand in the document unchanged. An Aho-Corasick automaton finds all
+pieces in one pass, and Myers' bit-parallel edit distance checks the text around
+each hit, by characters or by words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -25,18 +28,28 @@ BLOCK_CHARS = 20_000_000
 
 @dataclass(frozen=True)
 class Item:
+    """errors: characters that may differ. word_errors: whole words that may."""
+
     item_id: int
     text: str
     errors: int
+    word_errors: int = 0
+
+    def pieces(self) -> Iterator[tuple[int, str, bool]]:
+        """Start and text of errors + 1 pieces of about the same length, then
+        of word_errors + 1 pieces of whole words, whose start counts words."""
+        for a, b in _cuts(len(self.text), self.errors + 1):
+            yield a, self.text[a:b], False
+        words = self.text.split(" ")
+        for a, b in _cuts(len(words), self.word_errors + 1):
+            yield a, " ".join(words[a:b]), True
+
 
-    def pieces(self) -> Iterator[tuple[int, str]]:
-        """Start and text of errors + 1 pieces of about the same length."""
-        cuts = [len(self.text) * i // (self.errors + 1) for i in range(self.errors + 2)]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            yield a, self.text[a:b]
+def _cuts(length: int, pieces: int) -> Iterator[tuple[int, int]]:
+    return ((length * i // pieces, length * (i + 1) // pieces) for i in range(pieces))
 
 
-def edit_distance_within(item: str, text: str, errors: int) -> int | None:
+def edit_distance_within(item: Sequence[str], text: Sequence[str], errors: int) -> int | None:
     """The least edit distance between `item` and any part of `text`, or None
     above `errors`. Keeps a column of the distance table in the bits of two
     integers."""
@@ -67,13 +80,23 @@ def edit_distance_within(item: str, text: str, errors: int) -> int | None:
     return best if best <= errors else None
 
 
+def _distance_by_words(item: Item, words: list[str], at: int) -> int | None:
+    """The characters in which `item` differs from the words around place
+    `at`, or None when more than its word_errors words differ."""
+    wanted = item.text.split(" ")
+    part = words[max(0, at - item.word_errors):at + len(wanted) + item.word_errors]
+    if edit_distance_within(wanted, part, item.word_errors) is None:
+        return None
+    return edit_distance_within(item.text, " ".join(part), len(item.text))
+
+
 class LeakFinder:
     def __init__(self, items: list[Item]):
         self.items = items
-        by_piece: dict[str, list[tuple[int, int]]] = {}
+        by_piece: dict[str, list[tuple[int, int, bool]]] = {}
         for number, item in enumerate(items):
-            for start, piece in item.pieces():
-                by_piece.setdefault(piece, []).append((number, start))
+            for start, piece, whole in item.pieces():
+                by_piece.setdefault(piece, []).append((number, start, whole))
         self.by_piece = by_piece
         self._automaton = None
 
@@ -81,7 +104,7 @@ class LeakFinder:
         return self.__dict__ | {"_automaton": None}  # built once per task
 
     def find(self, words: str) -> list[tuple[int, int]]:
-        """(item_id, errors) of the items in a text of plain words."""
+        """(item_id, differing characters) of the items in a text of plain words."""
         if self._automaton is None:
             self._automaton = ahocorasick.Automaton()
             for piece, places in self.by_piece.items():
@@ -89,9 +112,25 @@ class LeakFinder:
             self._automaton.make_automaton()
         found: dict[int, int] = {}
         checked: dict[int, int] = {}  # up to where an item was looked for
+        compared: set[tuple[int, int]] = set()  # items and the words they were laid on
+        split, starts = [], []
         for last, (length, places) in self._automaton.iter(words) if self.by_piece else ():
-            for number, start in places:
+            for number, start, whole in places:
                 item = self.items[number]
+                if whole:
+                    first = last + 1 - length
+                    if found.get(number) == 0 or words[max(0, first - 1):first].strip() or words[last + 1:last + 2].strip():
+                        continue
+                    if not split:
+                        split = words.split(" ")
+                        starts = list(accumulate((len(w) + 1 for w in split), initial=0))
+                    at = bisect_left(starts, first) - start
+                    if (number, at) not in compared:
+                        compared.add((number, at))
+                        distance = _distance_by_words(item, split, at)
+                        if distance is not None:
+                            found[number] = min(distance, found.get(number, distance))
+                    continue
                 begin = max(0, last + 1 - length - start - item.errors)
                 end = last + 1 - length - start + len(item.text) + item.errors
                 if found.get(number) == 0 or end <= checked.get(number, -1):
@@ -104,12 +143,14 @@ class LeakFinder:
         return [(self.items[n].item_id, d) for n, d in sorted(found.items())]
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, least_words: int = 5) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, least_words: int = 5,
+                    word_errors: int = 2) -> DataFrame:
     """`docs` (text, any other columns) with leaks, an array of (item_id,
     errors) for each item of `benchmark` (item_id, text) that the text holds.
 
     An item counts as held when at most `error_rate` of its characters
-    differ. Items of fewer than `least_words` words are common phrases and
+    differ, or at most `word_errors` whole words, of any length, while
+    `least_words` others stay. `errors` counts characters. Items of fewer than `least_words` words are common phrases and
     are not looked for. Null and empty texts hold nothing. Items that share an
     id or a text are each listed. The result replaces a column named leaks."""
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
@@ -123,7 +164,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         texts = sorted((r["item_id"] is None, r["item_id"] or 0, words)
                        for r, words in zip(rows, plain_words([r["text"] for r in rows]), strict=True))
-        finder = LeakFinder([Item(None if missing else i, t, int(error_rate * len(t)))
+        finder = LeakFinder([Item(None if missing else i, t, int(error_rate * len(t)), min(word_errors, t.count(" ") + 1 - least_words))
                              for missing, i, t in texts if t.count(" ") + 1 >= least_words])
 
         def search(batches: Iterator[pa.RecordBatch], finder: LeakFinder = finder) -> Iterator[pa.RecordBatch]:

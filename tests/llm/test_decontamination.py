@@ -41,7 +41,8 @@ def test_edited_passages_are_found(spark):
         plain = " ".join("".join(c if c.isalnum() else " " for c in rows[-1][1].lower()).split())
         item = items[chosen][1]
         distance = least_distance(item, plain)
-        expected[i] = [(chosen, distance)] if distance <= int(0.05 * len(item)) else []
+        held = distance <= int(0.05 * len(item)) or least_distance(item.split(), plain.split()) <= 2
+        expected[i] = [(chosen, distance)] if held else []
     rows += [(300, None, "x"), (301, "", "x"), (302, "too short", "x"), (303, items[1][1] + " " + items[0][1], "x")]
     expected |= {300: [], 301: [], 302: [], 303: [(0, 0), (1, 0), (1, 0), (None, 0)]}
     docs = spark.createDataFrame(rows, "doc_id long, text string, leaks string")
@@ -59,3 +60,19 @@ def test_blocks_give_the_same_leaks(spark, monkeypatch):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     monkeypatch.setattr("marea.llm.decontamination.BLOCK_CHARS", 100)
     assert sorted(x.item_id for x in benchmark_leaks(docs, benchmark).first().leaks) == list(range(9))
+
+
+def test_replaced_words_are_found(spark):
+    rng = random.Random(3)
+    item = "the quick brown fox jumps over the lazy dog near an old stone bridge at dawn"
+    rows = []
+    for i in range(60):
+        words = item.split()
+        for at in rng.sample(range(len(words)), 2 if i < 40 else 5):
+            words[at] = "extraordinarily"
+        rows.append((i, "before it " + " ".join(words) + " and after"))
+    rows.append((60, "before " + item.replace("fox", "red fox").replace("lazy ", "")))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "over the lazy dog now")], "item_id long, text string")
+    found = {r.doc_id: [x.item_id for x in r.leaks] for r in benchmark_leaks(docs, benchmark).collect()}
+    assert found == {i: [1] if i < 40 or i == 60 else [] for i in range(61)}
