@@ -111,7 +111,7 @@ class LeakFinder:
                 self._automaton.add_word(piece, (len(piece), places))
             self._automaton.make_automaton()
         found: dict[int, int] = {}
-        checked: dict[int, int] = {}  # up to where an item was looked for
+        checked: set[tuple[int, int]] = set()  # items and the characters they were laid on
         compared: set[tuple[int, int]] = set()  # items and the words they were laid on
         split, starts = [], []
         for last, (length, places) in self._automaton.iter(words) if self.by_piece else ():
@@ -131,12 +131,11 @@ class LeakFinder:
                         if distance is not None:
                             found[number] = min(distance, found.get(number, distance))
                     continue
-                begin = max(0, last + 1 - length - start - item.errors)
-                end = last + 1 - length - start + len(item.text) + item.errors
-                if found.get(number) == 0 or end <= checked.get(number, -1):
+                at = last + 1 - length - start
+                if found.get(number) == 0 or (number, at) in checked:
                     continue
-                checked[number] = end
-                part = words[begin:end]
+                checked.add((number, at))
+                part = words[max(0, at - item.errors):max(0, at + len(item.text) + item.errors)]
                 distance = 0 if item.text in part else edit_distance_within(item.text, part, item.errors)
                 if distance is not None:
                     found[number] = min(distance, found.get(number, distance))

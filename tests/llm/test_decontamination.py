@@ -5,7 +5,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marea.llm.decontamination import benchmark_leaks, edit_distance_within
+from marea.llm.decontamination import Item, LeakFinder, benchmark_leaks, edit_distance_within
 
 
 def least_distance(item, text):
@@ -76,3 +76,8 @@ def test_replaced_words_are_found(spark):
     benchmark = spark.createDataFrame([(1, item), (2, "over the lazy dog now")], "item_id long, text string")
     found = {r.doc_id: [x.item_id for x in r.leaks] for r in benchmark_leaks(docs, benchmark).collect()}
     assert found == {i: [1] if i < 40 or i == 60 else [] for i in range(61)}
+
+
+def test_typo_in_the_first_of_two_equal_pieces():
+    finder = LeakFinder([Item(1, "aaa bbb ccc ddd" * 2, errors=1)])
+    assert finder.find("axa bbb ccc ddd" + "aaa bbb ccc ddd") == [(1, 1)]
