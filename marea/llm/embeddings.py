@@ -27,15 +27,31 @@ from marea.session import pin
 
 @dataclass(frozen=True)
 class Search:
-    """shards: graphs to build; a task holds the vectors of one. recall: share
+    """shards: graphs to build at least; a task holds the vectors of one.
+    shard_size: different vectors in a shard, on average at most. recall: share
     of the links that an audit of `audited` vectors must find."""
 
     least_cosine: float = 0.9
     shards: int = 8
+    shard_size: int = 50_000
     recall: float = 0.98
     audited: int = 200
 
 
+_MARGIN = 1e-4  # more than single precision can be wrong by
+
+
+def _links(graph: SmallWorld, queries: np.ndarray, vectors: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(query, vector) pairs within the least cosine, in parts of bounded size.
+    Close calls are decided in double precision."""
+    for query, hit, sims in graph.parts_within(queries, least - _MARGIN):
+        keep = sims >= least + _MARGIN
+        close = np.flatnonzero(~keep)
+        for some in (close[i:i + (1 << 16)] for i in range(0, len(close), 1 << 16)):
+            keep[some] = np.einsum("ij,ij->i", queries[query[some]], vectors[hit[some]]) >= least
+        yield query[keep], hit[keep]
+
+
 def audited_graph(vectors: np.ndarray, search: Search) -> SmallWorld:
     """A graph whose beam finds the wanted share of links for vectors around its members."""
     graph = SmallWorld(vectors)
@@ -48,8 +64,7 @@ def audited_graph(vectors: np.ndarray, search: Search) -> SmallWorld:
     queries /= np.linalg.norm(queries, axis=1, keepdims=True)
     links = (queries @ vectors.T >= search.least_cosine).sum()
     while links and graph.beam < len(vectors):
-        query, hit = graph.within(queries, search.least_cosine - 1e-4)
-        found = (np.einsum("ij,ij->i", queries[query], vectors[hit]) >= search.least_cosine).sum()
+        found = sum(len(hit) for _, hit in _links(graph, queries, vectors, search.least_cosine))
         if found >= search.recall * links:
             break
         graph.beam *= 2
@@ -73,24 +88,23 @@ class _Shard:
         self.keys, self.copies, self.vectors, self.search = keys, copies, vectors, search
         self.graph = audited_graph(vectors, search)
         self.group = np.arange(len(keys))
-        self.group = _groups(len(keys), *self._links(vectors))
+        for a, b in _links(self.graph, vectors, vectors, search.least_cosine):
+            a, b = self.group[a], self.group[b]
+            apart = a != b
+            if apart.any():
+                self.group = _groups(len(keys), a[apart], b[apart])[self.group]
 
-    def _links(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        query, hit = self.graph.within(queries, self.search.least_cosine - 1e-4)
-        keep = np.einsum("ij,ij->i", queries[query], self.vectors[hit]) >= self.search.least_cosine
-        return query[keep], hit[keep]
-
-    def answer(self, keys: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
+    def answer(self, keys: np.ndarray, queries: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Per query with links: its key, the rows it links with, and a row for each group."""
-        query, hit = self._links(queries)
-        other = self.keys[hit] != keys[query]
-        query, hit = query[other], hit[other]
-        links = np.bincount(query, self.copies[hit], len(keys)).astype(np.int64)
-        pairs = np.unique(np.stack([query, self.group[hit]], axis=1), axis=0).reshape(-1, 2)
-        first = np.concatenate([[True], pairs[1:, 0] != pairs[:-1, 0]])[:len(pairs)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(keys[pairs[:, 0]], pa.int64()), pa.array(self.keys[pairs[:, 1]], pa.int64()),
-             pa.array(np.where(first, links[pairs[:, 0]], 0), pa.int64())], names=["a", "b", "links"])
+        for query, hit in _links(self.graph, queries, self.vectors, self.search.least_cosine):
+            other = self.keys[hit] != keys[query]
+            query, hit = query[other], hit[other]
+            links = np.bincount(query, self.copies[hit], len(keys)).astype(np.int64)
+            query, group = np.divmod(np.unique(query * len(self.keys) + self.group[hit]), len(self.keys))
+            first = np.concatenate([[True], query[1:] != query[:-1]])[:len(query)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[query], pa.int64()), pa.array(self.keys[group], pa.int64()),
+                 pa.array(np.where(first, links[query], 0), pa.int64())], names=["a", "b", "links"])
 
 
 def _search_shards(search: Search):
@@ -116,9 +130,9 @@ def _search_shards(search: Search):
                     continue  # no vector of this length lives here
                 if shard is None:
                     shard = _Shard(*map(np.concatenate, zip(*members, strict=True)), search)
-                    yield shard.answer(shard.keys, shard.vectors)
+                    yield from shard.answer(shard.keys, shard.vectors)
                     members = []
-                yield shard.answer(keys[a:b], values)
+                yield from shard.answer(keys[a:b], values)
         if members:
             yield from _finish(members, search)
     return run
@@ -127,7 +141,12 @@ def _search_shards(search: Search):
 def _finish(members: list, search: Search) -> Iterator[pa.RecordBatch]:
     """Answers a shard that no other vector visits."""
     shard = _Shard(*map(np.concatenate, zip(*members, strict=True)), search)
-    yield shard.answer(shard.keys, shard.vectors)
+    yield from shard.answer(shard.keys, shard.vectors)
+
+
+def _shard_count(units: DataFrame, search: Search) -> int:
+    """Shards that hold the different keys of `units` with at most shard_size in each on average."""
+    return max(search.shards, -(-units.select("key").distinct().count() // search.shard_size))
 
 
 def linked_embeddings(rows: DataFrame, search: Search = Search()) -> DataFrame:
@@ -146,9 +165,10 @@ def linked_embeddings(rows: DataFrame, search: Search = Search()) -> DataFrame:
     classes = units.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.first("unit").alias("unit"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
 
-    own = F.pmod(F.xxhash64("key"), F.lit(search.shards)).cast("int")
-    visits = classes.select("key", "unit", "copies", F.explode(F.sequence(F.lit(0), F.lit(search.shards - 1))).alias("at"), own.alias("own"))
-    visits = visits.select((F.size("unit").cast("long") * search.shards + F.col("at")).alias("shard"),
+    shards = _shard_count(units, search)
+    own = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
+    visits = classes.select("key", "unit", "copies", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("at"), own.alias("own"))
+    visits = visits.select((F.size("unit").cast("long") * shards + F.col("at")).alias("shard"),
                            (F.col("at") != F.col("own")).cast("int").alias("visits"), "key", "copies", "unit")
     found = visits.repartition("shard").sortWithinPartitions("shard", "visits", "key").mapInArrow(
         _search_shards(search), "a bigint, b bigint, links bigint")

@@ -6,9 +6,12 @@ best open neighbours of a whole batch of beams.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _FOLLOWED = 4  # neighbours that a beam follows per step
+_PAIRS = 1 << 22  # pairs that are held at a time
 
 
 class SmallWorld:
@@ -130,16 +133,27 @@ class SmallWorld:
         return ids, sims
 
     def within(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """(query, vector) pairs found with a similarity of `least` or more. A
-        beam that is full of such vectors is widened until it is not."""
+        """(query, vector) pairs found with a similarity of `least` or more."""
+        parts = [(query, hit) for query, hit, _ in self.parts_within(queries, least)]
+        return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.arange(0), np.arange(0))
+
+    def parts_within(self, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The pairs of `within` and their similarities, in parts of bounded
+        size. All pairs of a query come in one part. A query whose beam is full
+        of such vectors is compared with every vector."""
         queries = queries.astype(np.float32)
-        left, width = np.arange(len(queries)), self.beam
-        found = []
-        while len(left):
-            ids, sims = self._descend(queries[left], self.layers, width, self.order)
+        crowded = [np.arange(0)]
+        size = max(1, _PAIRS // self.beam)
+        for rows in (np.arange(i, min(i + size, len(queries))) for i in range(0, len(queries), size)):
+            ids, sims = self._descend(queries[rows], self.layers, self.beam, self.order)
             hit = (sims >= least) & (ids >= 0)
-            full = hit.all(axis=1) & (width < len(self.vectors))
+            full = hit.all(axis=1) & (self.beam < len(self.vectors))
             row, place = np.nonzero(hit & ~full[:, None])
-            found.append((left[row], ids[row, place]))
-            left, width = left[full], 4 * width
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (left, left)
+            yield rows[row], ids[row, place], sims[row, place]
+            crowded.append(rows[full])
+        left = np.concatenate(crowded)
+        size = max(1, _PAIRS // max(1, len(self.vectors)))
+        for rows in (left[i:i + size] for i in range(0, len(left), size)):
+            sims = queries[rows] @ self.vectors.T
+            row, hit = np.nonzero(sims >= least)
+            yield rows[row], hit, sims[row, hit]

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from marea.llm import embeddings, smallworld
 from marea.llm.embeddings import Search, linked_embeddings
 from marea.llm.smallworld import SmallWorld
 
@@ -48,3 +49,20 @@ def test_links_match_all_pairs(spark, vectors):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True)
     assert found[6101].component_id == 6100 and found[6101].n_links == 1
     assert linked_embeddings(df.limit(0)).count() == 0
+
+
+def test_shards_follow_the_number_of_vectors(spark):
+    keys = spark.range(1200).selectExpr("id % 601 AS key")
+    assert embeddings._shard_count(keys, Search(shards=2, shard_size=100)) == 7
+    assert embeddings._shard_count(keys, Search(shards=9, shard_size=100)) == 9
+
+
+def test_a_hot_cluster_is_linked_in_parts(monkeypatch):
+    rng = np.random.default_rng(7)
+    vectors = unit(unit(rng.normal(size=16)) + 0.1 * unit(rng.normal(size=(3000, 16))))
+    monkeypatch.setattr(smallworld, "_PAIRS", 100_000)
+    shard = embeddings._Shard(np.arange(3000), np.ones(3000, dtype=np.int64), vectors, Search())
+    parts = [len(hit) for _, hit in embeddings._links(shard.graph, vectors, vectors, 0.9)]
+    assert sum(parts) == 3000 ** 2 and max(parts) <= 100_000
+    answers = [row for batch in shard.answer(shard.keys, vectors) for row in batch.to_pylist()]
+    assert len(answers) == 3000 and all(r["b"] == 0 and r["links"] == 2999 for r in answers)
