@@ -153,15 +153,17 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def labelled_sample(labelled: DataFrame, chars_per_language: int) -> list[tuple[str, str]]:
-    """About `chars_per_language` characters of whole texts for each language
-    of `labelled` (lang, text), picked by a hash of the text."""
+    """About `chars_per_language` characters of different whole texts for each
+    language of `labelled` (lang, text), picked by a hash of the text, and at
+    least one text."""
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    totals = usable.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).collect()
-    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    rank = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    sizes = usable.select("lang", F.xxhash64("text").alias("id"), rank.alias("rank"), F.length("text").alias("chars")).distinct()
     keep = F.lit(False)
-    for lang, chars in totals:
-        keep = keep | ((F.col("lang") == lang) & (picked < min(1.0, chars_per_language / chars)))
-    return sorted(map(tuple, usable.where(keep).collect()))
+    for lang, chars, lowest in sizes.groupBy("lang").agg(F.sum("chars"), F.min("rank")).collect():
+        below = max(lowest + 1, min(1 << 30, (chars_per_language << 30) // chars))
+        keep = keep | ((F.col("lang") == lang) & (rank < below))
+    return sorted(map(tuple, usable.where(keep).distinct().collect()))
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, chars_per_language: int = 1_000_000) -> DataFrame:

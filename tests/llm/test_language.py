@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from marea.llm.language import CharModels, identify_languages
+from marea.llm.language import CharModels, identify_languages, labelled_sample
 
 SYLLABLES = {"aa": ["ka", "ki", "ta", "no", "mi", "ra"], "bb": ["ta", "sch", "un", "er", "ki", "ß"], "cc": ["éa", "ou", "ra", "mi", "x"]}
 
@@ -41,3 +41,10 @@ def test_held_out_accuracy_and_odd_texts(spark):
     nothing = identify_languages(docs, labelled.limit(0)).select("lang_pred").distinct().collect()
     assert [r.lang_pred for r in nothing] == ["und"]
     assert identify_languages(docs.limit(0), labelled).count() == 0
+
+
+def test_every_language_gives_a_text_and_copies_count_once(spark):
+    rows = [(lang, f"{lang} {i} " * 100) for lang in SYLLABLES for i in range(5)] * 3
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    assert [lang for lang, _ in labelled_sample(labelled, 1)] == sorted(SYLLABLES)
+    assert labelled_sample(labelled, 1_000_000) == sorted(set(rows))
