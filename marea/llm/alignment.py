@@ -32,6 +32,9 @@ RUN_CHARS = 1 << 20
 # Ends that a piece of the merge takes.
 PIECE = 256
 
+# Documents whose links a task looks up at once.
+BATCH_ROWS = 128
+
 # Pairs of linked tokens sent to every task. Pairs beyond are rare ones and are
 # joined instead.
 SHARED_PAIRS = 1_000_000
@@ -237,17 +240,19 @@ def link_support(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, best = shared.value
-        for batch in batches:
-            sizes = batch["links"].value_lengths().fill_null(0).to_numpy()
-            a, b = (side.to_numpy().astype(np.int64) for side in batch["links"].flatten().flatten())
-            row = np.repeat(np.arange(batch.num_rows), sizes)
-            place = np.searchsorted(keys, a << 32 | b)
-            known = np.append(keys, -1)[place] == a << 32 | b
-            sums = np.zeros((2, batch.num_rows), dtype=np.int64)
-            np.add.at(sums[0], row[known], best[place[known]])
-            np.add.at(sums[1], row[known], counts[place[known]])
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), pa.array(sums[0]), pa.array(sums[1])],
-                                             names=[*others, "n_best", "count_sum"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(start, BATCH_ROWS)
+                sizes = batch["links"].value_lengths().fill_null(0).to_numpy()
+                a, b = (side.to_numpy().astype(np.int64) for side in batch["links"].flatten().flatten())
+                row = np.repeat(np.arange(batch.num_rows), sizes)
+                place = np.searchsorted(keys, a << 32 | b)
+                known = np.append(keys, -1)[place] == a << 32 | b
+                sums = np.zeros((2, batch.num_rows), dtype=np.int64)
+                np.add.at(sums[0], row[known], best[place[known]])
+                np.add.at(sums[1], row[known], counts[place[known]])
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), pa.array(sums[0]), pa.array(sums[1])],
+                                                 names=[*others, "n_best", "count_sum"])
 
     summed = rows.select(*others, "links").mapInArrow(run, f"{fields}n_best long, count_sum long")
     if least:
