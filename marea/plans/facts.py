@@ -59,20 +59,20 @@ def facts_gap_fill(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None
     """Fills each fact table in id order and writes it back in place.
 
     The stored tables are taken into a warehouse (a fresh one unless given),
-    each is replaced by its filled rows through a staged copy, and the
-    replaced tables are returned stacked.
+    all are replaced by their filled rows in one change, and the replaced
+    tables are returned stacked.
     """
     tables = TableSet(spark, sf_dir)
     warehouse = warehouse or Warehouse.fresh(spark)
     warehouse.create_tables()
-    parts = {}
     for ind in INDICATORS:
         if not warehouse.has_facts(ind):
             warehouse.attach_facts(ind, tables.path(ind.table))
-        current = warehouse.read_facts(ind, with_load=True)
-        warehouse.replace_facts(ind, fill_by_position(current, ind.key, bucket_rows))
-        parts[ind] = warehouse.read_facts(ind)
-    return stacked_facts(parts)
+    with warehouse.change() as change:
+        for ind in INDICATORS:
+            current = warehouse.read_facts(ind, with_load=True)
+            change.replace_facts(ind, fill_by_position(current, ind.key, bucket_rows))
+    return stacked_facts({ind: warehouse.read_facts(ind) for ind in INDICATORS})
 
 
 def fill_within_region(spark: SparkSession, sf_dir: str,

@@ -24,6 +24,7 @@ from marea.sources.snapshots import read_snapshot, snapshot_value, write_snapsho
 from marea.sources.tables import TableSet
 from marea.sources.warehouse import Warehouse
 
+QUARANTINE = "feed_quarantine"
 QUARANTINE_COLUMNS = ["file_path", "line_no", "received_at", "anno", "regione", "valore", "reason"]
 
 
@@ -177,14 +178,21 @@ def feed_snapshot_export(spark: SparkSession, sf_dir: str, folder: str | None =
     return out
 
 
-def stored_bases(warehouse: Warehouse, load_id: str) -> DataFrame:
-    """indicator, _base: each fact table's largest id outside this load."""
-    parts = [warehouse.max_id(ind, excluding_load=load_id).select(F.lit(ind.key).alias("indicator"), "_base")
-             for ind in INDICATORS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def commit_load(warehouse: Warehouse, classified: DataFrame, load_id: str, key: str, mark: str) -> None:
+    """Appends checked lines (from `classify_lines`, ideally stored) to the fact
+    tables and to the quarantine. All of it takes effect at once, together with the
+    note that the load `key` is done."""
+    with warehouse.change() as change:
+        bases = warehouse.spark.createDataFrame([(ind.key, change.last_id(ind)) for ind in INDICATORS], "indicator string, _base long")
+        numbered = pin(number_per_indicator(accepted_lines(classified), bases), "numbered", partition_by=("indicator",))
+        last_ids = dict(numbered.groupBy("indicator").agg(F.max("id")).collect())  # a row per indicator
+        for ind in INDICATORS:
+            if ind.key in last_ids:
+                rows = numbered.where(F.col("indicator") == ind.key).withColumnRenamed("valore", ind.key)
+                change.load_facts(ind, rows, load_id, last_ids[ind.key])
+        change.append(QUARANTINE, classified.where(F.col("reason").isNotNull()).select(
+            *QUARANTINE_COLUMNS, F.lit(load_id).alias("load_id")).hint("rebalance"))
+        change.state["loads"][key] = mark
 
 
 def load_feeds(warehouse: Warehouse, lines: DataFrame, territory: DataFrame,
@@ -192,33 +200,25 @@ def load_feeds(warehouse: Warehouse, lines: DataFrame, territory: DataFrame,
                snapshot_folder: str | None = None) -> DataFrame:
     """Loads feed lines into the fact tables and returns the loaded rows.
 
-    Steps: optional strict name check (fails before any write), snapshots,
-    quarantine of unloadable lines, ids after each table's stored maximum in
-    arrival order, then one write per fact table. Every write replaces only
-    this load's partitions, so rerunning a stopped load writes each line
-    exactly once. Without a `load_id` the delivery's content names the load;
-    a `load_id` already used for other content is refused.
+    Steps: optional strict name check (fails before any write), snapshots, then
+    one change that holds the fact rows, with ids after each table's last one in
+    arrival order, and the unloadable lines. A stopped load leaves nothing behind
+    and a completed one is not repeated. Without a `load_id` the delivery's content
+    names the load; a `load_id` already used for other content is refused.
     """
-    spark = warehouse.spark
     if strict:
         require_known_regions(lines, territory)
     warehouse.create_tables()
     mark = delivery_mark(lines)
     load_id = load_id or f"feed-{mark}"
-    warehouse.claim_load(load_id, mark)
-    # Parsed and checked once; the snapshots, quarantine and load all read it.
-    classified = pin(classify_lines(lines, territory), "classified")
-    export_snapshots(classified, snapshot_folder or warehouse.path("snapshots"))
-    quarantined = classified.where(F.col("reason").isNotNull()).select(
-        *QUARANTINE_COLUMNS, F.lit(load_id).alias("load_id"))
-    (quarantined.hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id").parquet(warehouse.path("feed_quarantine")))
-    numbered = number_per_indicator(accepted_lines(classified), stored_bases(warehouse, load_id))
-    numbered = pin(numbered, "numbered", partition_by=("indicator",))
-    for ind in INDICATORS:
-        rows = numbered.where(F.col("indicator") == ind.key).select(
-            "id", "anno", "regione_id", F.col("valore").alias(ind.key))
-        warehouse.write_load(ind, rows, load_id)
+    known = warehouse.loaded(load_id)
+    if known is None:
+        # Parsed and checked once; the snapshots, quarantine and load all read it.
+        classified = pin(classify_lines(lines, territory), "classified")
+        export_snapshots(classified, snapshot_folder or warehouse.path("snapshots"))
+        commit_load(warehouse, classified, load_id, load_id, mark)
+    elif known != mark:
+        raise ValueError(f"load {load_id!r} already holds another delivery")
     return loaded_rows(warehouse, load_id)
 
 
@@ -262,14 +262,14 @@ def end_to_end_refresh(spark: SparkSession, sf_dir: str, warehouse: Warehouse |
     tables = TableSet(spark, sf_dir)
     warehouse = warehouse_with_stored_facts(spark, tables, warehouse)
     seed_dimension(warehouse, tables.territory().select("id", "nome", "area_geografica"))
-    for ind in INDICATORS:
-        warehouse.use_unfilled(ind)
+    warehouse.use_unfilled()
     load_feeds(warehouse, tables.feed_lines(), warehouse.read_dimension(), load_id)
     facts = {ind: warehouse.read_facts(ind) for ind in INDICATORS}
     stored = store_series(warehouse, all_series(facts, tables.territory()))
-    for ind in INDICATORS:
-        current = warehouse.read_facts(ind, with_load=True)
-        warehouse.replace_facts(ind, fill_by_position(current, ind.key), keep_unfilled=True)
+    with warehouse.change() as change:
+        for ind in INDICATORS:
+            current = warehouse.read_facts(ind, with_load=True)
+            change.replace_facts(ind, fill_by_position(current, ind.key), keep_unfilled=True)
     return stack_series(stored)
 
 

@@ -26,13 +26,12 @@ def read_stored_series(warehouse: Warehouse, series: Series) -> DataFrame:
 
 
 def store_series(warehouse: Warehouse, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replaces each series table with its new rows and returns the stored tables."""
-    stored = {}
-    for s in SERIES:
-        if s.name in frames:
-            warehouse.write_table(s.table, frames[s.name])
-            stored[s.name] = read_stored_series(warehouse, s)
-    return stored
+    """Replaces all given series tables at once and returns the stored tables."""
+    made = [s for s in SERIES if s.name in frames]
+    with warehouse.change() as change:
+        for s in made:
+            change.replace(s.table, frames[s.name])
+    return {s.name: read_stored_series(warehouse, s) for s in made}
 
 
 def build_series(spark: SparkSession, sf_dir: str, series: Series,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Callers building their own session may
@@ -96,17 +97,10 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when a table folder holds at least one data file (no Spark job)."""
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below a folder, none if it is absent."""
     fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return False
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
 def make_dir(spark: SparkSession, path: str) -> None:
@@ -114,9 +108,9 @@ def make_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
-def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+def write_small_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
     """Writes a short marker file (a path, a name). It is written beside its
-    place and then renamed over it, so a reader sees the old text or the new."""
+    place and then renamed to it, so a reader sees the old text or the new."""
     fs, hpath = _fs_path(spark, f"{path}.{uuid.uuid4().hex[:12]}")
     out = fs.create(hpath, True)
     try:
@@ -125,10 +119,24 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
     jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
     rename = jvm.org.apache.hadoop.fs.Options.Rename
-    overwrite = gateway.new_array(rename, 1)
-    overwrite[0] = rename.OVERWRITE
+    how = gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE if replace else rename.NONE
     files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(hpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    files.rename(hpath, jvm.org.apache.hadoop.fs.Path(path), overwrite)
+    try:
+        files.rename(hpath, jvm.org.apache.hadoop.fs.Path(path), how)
+    finally:
+        fs.delete(hpath, False)  # left only if the rename failed
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Writes a short file unless its place is taken. Says whether it did."""
+    try:
+        write_small_text(spark, path, text, replace=False)
+    except Py4JJavaError:
+        if path_exists(spark, path):
+            return False
+        raise
+    return True
 
 
 def read_small_text(spark: SparkSession, path: str) -> str:

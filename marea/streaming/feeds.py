@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from marea.functions.feeds import feed_name, is_missing_value
 from marea.model import INDICATORS
-from marea.operators.feeds import ARRIVAL_ORDER, accepted_lines, classify_lines, number_per_indicator
+from marea.operators.feeds import ARRIVAL_ORDER, accepted_lines, classify_lines
 from marea.operators.joins import prepared_lookup
-from marea.plans.feeds import QUARANTINE_COLUMNS, stored_bases
+from marea.plans.feeds import commit_load
 from marea.session import fresh_dir, pin
 from marea.sources.warehouse import Warehouse
 from marea.streaming.keyed import KeyedTable, run_to_end, stream_id
@@ -29,26 +29,18 @@ def stream_feed_load(lines: DataFrame, territory: DataFrame, warehouse: Warehous
     Each micro-batch is one load: its lines are checked against the
     territory names, unloadable ones go to the quarantine, and loadable ones
     get ids after each table's largest id from earlier loads, in arrival
-    order. A batch writes only its own load partitions, so a replay after a
-    restart neither skips nor repeats a line.
+    order. All of a batch takes effect at once with its number, so a replay after
+    a restart neither skips nor repeats a line.
     """
     warehouse.create_tables()
     lookup = prepared_lookup(territory)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_id = _stream_load_id(stream_id(warehouse.spark, checkpoint), batch_id)
-        classified = pin(classify_lines(batch, None, lookup=lookup), "classified")
-        (classified.where(F.col("reason").isNotNull())
-         .select(*QUARANTINE_COLUMNS, F.lit(load_id).alias("load_id"))
-         .hint("rebalance")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(warehouse.path("feed_quarantine")))
-        numbered = number_per_indicator(accepted_lines(classified), stored_bases(warehouse, load_id))
-        numbered = pin(numbered, "numbered", partition_by=("indicator",))
-        for ind in INDICATORS:
-            rows = numbered.where(F.col("indicator") == ind.key).select(
-                "id", "anno", "regione_id", F.col("valore").alias(ind.key))
-            warehouse.write_load(ind, rows, load_id)
+        stream = stream_id(warehouse.spark, checkpoint)
+        key = f"{STREAM_LOAD_PREFIX}{stream}"  # remembers the stream's last batch
+        if batch_id > int(warehouse.loaded(key) or -1):
+            classified = pin(classify_lines(batch, None, lookup=lookup), "classified")
+            commit_load(warehouse, classified, _stream_load_id(stream, batch_id), key, str(batch_id))
 
     run_to_end(lines.writeStream.foreachBatch(load_batch), checkpoint)
 
