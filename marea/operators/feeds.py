@@ -54,10 +54,20 @@ def accepted_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull())
 
 
-def number_per_indicator(accepted: DataFrame, bases: DataFrame) -> DataFrame:
+def latest_lines(accepted: DataFrame) -> DataFrame:
+    """Per indicator, year and territory, the accepted line that arrived last,
+    with its value even when that is missing. Repeated lines change nothing."""
+    order = F.struct(*ARRIVAL_ORDER)
+    return accepted.groupBy("indicator", "year", "regione_id").agg(
+        F.max_by(F.struct("value", *ARRIVAL_ORDER), order).alias("_line")
+    ).select("indicator", "year", "regione_id", "_line.*")
+
+
+def number_per_indicator(accepted: DataFrame, bases: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Ids per indicator: the indicator's base (stored maximum) + 1, 2, … in
-    arrival order. `bases` has one row per indicator: indicator, _base."""
-    cols = ["indicator", *ARRIVAL_ORDER, "year", "regione_id", "value"]
+    arrival order. `bases` has one row per indicator: indicator, _base. Columns
+    named in `keep` stay."""
+    cols = ["indicator", *ARRIVAL_ORDER, "year", "regione_id", "value", *keep]
     indexed = global_index(accepted.select(*cols), ["indicator", *ARRIVAL_ORDER])
     # One row per indicator: broadcast without a size question.
     firsts = indexed.groupBy("indicator").agg(F.min("_g").alias("_g0"))
@@ -67,7 +77,7 @@ def number_per_indicator(accepted: DataFrame, bases: DataFrame) -> DataFrame:
         "indicator",
         (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_g") - F.col("_g0") + 1).cast("long").alias("id"),
         F.col("year").alias("anno"), "regione_id", F.col("value").alias("valore"),
-        *ARRIVAL_ORDER,
+        *ARRIVAL_ORDER, *keep,
     )
 
 

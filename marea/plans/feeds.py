@@ -22,7 +22,7 @@ from marea.plans.series import _series_sql, _stacked_sql, store_series
 from marea.session import fresh_dir, pin
 from marea.sources.snapshots import read_snapshot, snapshot_value, write_snapshot
 from marea.sources.tables import TableSet
-from marea.sources.warehouse import Warehouse
+from marea.sources.warehouse import Change, Warehouse
 
 QUARANTINE = "feed_quarantine"
 QUARANTINE_COLUMNS = ["file_path", "line_no", "received_at", "anno", "regione", "valore", "reason"]
@@ -178,20 +178,25 @@ def feed_snapshot_export(spark: SparkSession, sf_dir: str, folder: str | None =
     return out
 
 
+def last_ids_of(change: Change) -> DataFrame:
+    """indicator, _base: the last id given in each fact table."""
+    rows = [(ind.key, change.last_id(ind)) for ind in INDICATORS]
+    return change.warehouse.spark.createDataFrame(rows, "indicator string, _base long")
+
+
 def commit_load(warehouse: Warehouse, classified: DataFrame, load_id: str, key: str, mark: str) -> None:
     """Appends checked lines (from `classify_lines`, ideally stored) to the fact
     tables and to the quarantine. All of it takes effect at once, together with the
     note that the load `key` is done."""
     with warehouse.change() as change:
-        bases = warehouse.spark.createDataFrame([(ind.key, change.last_id(ind)) for ind in INDICATORS], "indicator string, _base long")
-        numbered = pin(number_per_indicator(accepted_lines(classified), bases), "numbered", partition_by=("indicator",))
+        numbered = pin(number_per_indicator(accepted_lines(classified), last_ids_of(change)), "numbered", partition_by=("indicator",))
         last_ids = dict(numbered.groupBy("indicator").agg(F.max("id")).collect())  # a row per indicator
         for ind in INDICATORS:
             if ind.key in last_ids:
                 rows = numbered.where(F.col("indicator") == ind.key).withColumnRenamed("valore", ind.key)
                 change.load_facts(ind, rows, load_id, last_ids[ind.key])
         change.append(QUARANTINE, classified.where(F.col("reason").isNotNull()).select(
-            *QUARANTINE_COLUMNS, F.lit(load_id).alias("load_id")).hint("rebalance"))
+            *QUARANTINE_COLUMNS, "header", F.lit(load_id).alias("load_id")).hint("rebalance"))
         change.state["loads"][key] = mark
 
 
