@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marea.functions.numeric import mean, total, nan_to_null
 from marea.operators.catch import (
-    EUROS, OBS_COLUMNS, OBS_KEY, SERIES_KEY, TONNES, latest_revision, tonnes_by,
+    EUROS, OBS_COLUMNS, OBS_KEY, SERIES_KEY, TONNES, latest_revision, revision_rank, tonnes_by, updated_at,
 )
 from marea.operators.gaps import DEFAULT_BUCKET_ROWS, interpolate
 from marea.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
@@ -62,6 +62,30 @@ def catch_area_species_panel(spark: SparkSession, sf_dir: str, max_rows: int = B
         *keys, F.coalesce("tonnes", F.lit(0.0)).alias("tonnes"), F.coalesce("observations", F.lit(0)).alias("observations"))
 
 
+def catch_revision_triangle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Live weight per year of catch as it was known at the end of each month.
+
+    Each observation is reduced to its last revision per month. A revision adds its
+    value in its month and takes the one before back, so the state at any month is a
+    running sum of these differences, and no observation is repeated per month."""
+    obs = TableSet(spark, sf_dir).catch_obs().where(F.col("unit") == TONNES)
+    stamped = obs.withColumn("updated_at", updated_at(F.col("last_update"))).where(F.col("updated_at").isNotNull())
+    month = F.last_day(F.col("updated_at").cast("date")).alias("as_of")
+    value = F.coalesce(nan_to_null(F.col("obs_value")), F.lit(0.0))
+    monthly = stamped.groupBy(*OBS_KEY, month).agg(F.max_by(value, revision_rank(stamped)).alias("value"))
+    before = F.lag("value").over(Window.partitionBy(*OBS_KEY).orderBy("as_of"))  # a row per month at most
+    changes = pin(monthly.select("as_of", "time_period", (F.col("value") - F.coalesce(before, F.lit(0.0))).alias("more"),
+                                 before.isNull().cast("long").alias("new")).groupBy("as_of", "time_period").agg(
+        F.sum("more").alias("more"), F.sum("new").alias("new")), "revisions")
+    last = F.lit(changes.agg(F.max("as_of")).first()[0]).cast("date")
+    months = changes.groupBy("time_period").agg(F.min("as_of").alias("_first")).select(
+        "time_period", F.explode(F.sequence(F.trunc("_first", "month"), F.trunc(last, "month"), F.expr("interval 1 month"))).alias("_month"))
+    so_far = Window.partitionBy("time_period").orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.select("time_period", F.last_day("_month").alias("as_of")).join(changes, ["as_of", "time_period"], "left").select(
+        "as_of", "time_period", F.sum(F.coalesce("new", F.lit(0))).over(so_far).alias("observations"),
+        F.coalesce(F.sum("more").over(so_far), F.lit(0.0)).alias("tonnes"))
+
+
 def catch_top_species_per_year(spark: SparkSession, sf_dir: str, top: int = 5) -> DataFrame:
     """The `top` species by live-weight tonnes in each year."""
     totals = tonnes_by(_latest(spark, sf_dir), ["time_period", "species"])
@@ -219,6 +243,15 @@ _TONNES = f"COALESCE(CAST(SUM(CAST(CASE WHEN {_PRESENT} THEN obs_value END AS DE
 
 CATCH_LATEST_REVISION_SQL = _LATEST
 
+CATCH_REVISION_TRIANGLE_SQL = f"""
+WITH obs AS (SELECT *, strptime(last_update, '%d/%m/%y %H:%M:%S') AS updated_at FROM catch_obs WHERE unit = 'TLW'),
+months AS (SELECT last_day(CAST(m AS DATE)) AS as_of FROM (
+  SELECT unnest(generate_series(date_trunc('month', min(updated_at)), date_trunc('month', max(updated_at)), INTERVAL 1 MONTH)) AS m FROM obs)),
+known AS (SELECT as_of, time_period, obs_value FROM months JOIN obs ON CAST(updated_at AS DATE) <= as_of
+  QUALIFY row_number() OVER (PARTITION BY as_of, species, fishreg, geo, time_period
+    ORDER BY updated_at DESC, {_PRESENT} DESC, CASE WHEN {_PRESENT} THEN obs_value END DESC NULLS LAST) = 1)
+SELECT as_of, time_period, count(*) AS observations, {_TONNES} AS tonnes FROM known GROUP BY ALL"""
+
 CATCH_BY_AREA_YEAR_SQL = f"""
 SELECT l.time_period, t.area_geografica, {_TONNES} AS tonnes, count(*) AS observations,
        count(DISTINCT l.geo) AS territories

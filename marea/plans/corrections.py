@@ -241,3 +241,24 @@ RELOAD_REPAIR_REFRESH_SQL = f"""
 SELECT b.series, b.anno, b.area_geografica, b.value AS value_before, a.value AS value_after
 FROM ({SERIES_REFRESH_SQL}) b JOIN ({_stacked_sql({s: _series_sql(s, source=_one_per_key_sql(s.indicator)) for s in SERIES})}) a
   ON a.series = b.series AND a.anno = b.anno AND a.area_geografica IS NOT DISTINCT FROM b.area_geografica"""
+
+
+def _without_withdrawn_sql(ind: Indicator, day: str) -> str:
+    """The fact table with its loaded rows, but for those of files that arrived on certain days."""
+    return (f"(SELECT id, anno, regione_id, {ind.key} FROM {ind.table} UNION ALL SELECT NULL, year, regione_id, value "
+            f"FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NULL AND indicator = '{ind.key}' AND NOT ({day}))")
+
+
+_WITHDRAWN_DAY = f"CAST(received_at AS DATE) BETWEEN DATE '{WITHDRAW_FROM}' AND DATE '{WITHDRAW_TO}'"
+_WITHDRAWN_ROWS = f"""SELECT indicator, year AS anno, area_geografica FROM ({CLASSIFIED_LINES_SQL}) l JOIN territory t ON t.id = l.regione_id
+  WHERE reason IS NULL AND {_WITHDRAWN_DAY}"""
+_SERIES_OF = ", ".join(f"('{s.name}', '{s.indicator.key}', {s.by_area})" for s in SERIES)
+DELIVERY_WITHDRAW_SQL = f"""
+WITH withdrawn AS ({_WITHDRAWN_ROWS}), kinds(series, indicator, by_area) AS (VALUES {_SERIES_OF})
+SELECT b.series, b.anno, b.area_geografica,
+       (SELECT count(*) FROM withdrawn w WHERE w.indicator = k.indicator AND w.anno = b.anno
+          AND (NOT k.by_area OR w.area_geografica = b.area_geografica)) AS removed,
+       b.value AS value_before, a.value AS value_after
+FROM ({_stacked_sql({s: _series_sql(s, source=_without_withdrawn_sql(s.indicator, "false")) for s in SERIES})}) b JOIN kinds k USING (series)
+LEFT JOIN ({_stacked_sql({s: _series_sql(s, source=_without_withdrawn_sql(s.indicator, _WITHDRAWN_DAY)) for s in SERIES})}) a
+  ON a.series = b.series AND a.anno = b.anno AND a.area_geografica IS NOT DISTINCT FROM b.area_geografica"""

@@ -10,6 +10,7 @@ from marea.operators.series import all_series
 from marea.plans.feeds import END_TO_END_REFRESH_SQL, FEED_LOAD_SQL, load_feeds, warehouse_with_stored_facts
 from marea.plans.reads import year_range
 from marea.plans.series import REPORT_FROM, REPORT_TO, read_stored_series, store_series
+from marea.session import pin
 from marea.sources.tables import STACKED_FACTS_SQL, TableSet
 from marea.sources.warehouse import Warehouse
 
@@ -37,16 +38,22 @@ def read_warehouse(warehouse: Warehouse, da_anno: int | None = None, a_anno: int
     return out
 
 
+def load_by_month(warehouse: Warehouse, lines: DataFrame, territory: DataFrame) -> None:
+    """Loads feed lines as one delivery per month of arrival, earliest first. They
+    are written once by month, so that each load reads its own lines only."""
+    by_month = lines.withColumn("_month", F.date_format("received_at", "yyyy-MM"))
+    monthly = pin(by_month.hint("rebalance", "_month"), "monthly", partition_by=("_month",))
+    for row in monthly.select("_month").distinct().orderBy("_month").collect():
+        load_feeds(warehouse, monthly.where(F.col("_month") == row["_month"]).select(*lines.columns), territory)
+
+
 def warehouse_after_deliveries(spark: SparkSession, sf_dir: str, da_anno: int | None = REPORT_FROM,
                                a_anno: int | None = REPORT_TO, warehouse: Warehouse | None = None) -> DataFrame:
     """Loads the feed lines month by month of arrival after the stored facts,
     refreshes the series, and reads everything back."""
     tables = TableSet(spark, sf_dir)
     warehouse = warehouse_with_stored_facts(spark, tables, warehouse)
-    month = F.date_trunc("month", F.col("received_at")).cast("date")
-    lines = tables.feed_lines()
-    for row in lines.select(month.alias("month")).distinct().orderBy("month").collect():
-        load_feeds(warehouse, lines.where(month == F.lit(row["month"])), tables.territory())
+    load_by_month(warehouse, tables.feed_lines(), tables.territory())
     store_series(warehouse, all_series({i: warehouse.read_facts(i) for i in INDICATORS}, tables.territory()))
     return read_warehouse(warehouse, da_anno, a_anno)
 
