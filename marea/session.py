@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,14 @@ def pin(df: DataFrame, prefix: str, partition_by: tuple[str, ...] = ()) -> DataF
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def pin_for_now(df: DataFrame, prefix: str) -> tuple[DataFrame, Callable[[], None]]:
+    """`pin`, and a function that deletes the copy. Call it once nothing reads it any more."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, prefix)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), lambda: remove_own_dir(spark, path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -5,7 +5,7 @@ The `odd` tables carry nulls, repeated rows and repeated keys.
 
 import pytest
 
-from marea.plans import catch, deliveries, facts, feeds, reads, requests, series
+from marea.plans import catch, corrections, deliveries, facts, feeds, maintenance, reads, requests, series, yearbook
 from tests.compare import compare, duck
 
 CASES = {
@@ -57,6 +57,13 @@ CASES = {
     "catch_by_area_year": (catch.catch_by_area_year, catch.CATCH_BY_AREA_YEAR_SQL),
     "catch_area_species_panel": (catch.catch_area_species_panel, catch.CATCH_AREA_SPECIES_PANEL_SQL),
     "warehouse_after_deliveries": (deliveries.warehouse_after_deliveries, deliveries.WAREHOUSE_AFTER_DELIVERIES_SQL),
+    "area_yearbook": (yearbook.area_yearbook, yearbook.AREA_YEARBOOK_SQL),
+    "catch_revision_triangle": (catch.catch_revision_triangle, catch.CATCH_REVISION_TRIANGLE_SQL),
+    "delivery_withdraw": (corrections.delivery_withdraw, corrections.DELIVERY_WITHDRAW_SQL),
+    "feed_quarantine_recover": (corrections.feed_quarantine_recover, corrections.FEED_QUARANTINE_RECOVER_SQL),
+    "feed_revision_apply": (corrections.feed_revision_apply, corrections.FEED_REVISION_APPLY_SQL),
+    "reload_repair_refresh": (corrections.reload_repair_refresh, corrections.RELOAD_REPAIR_REFRESH_SQL),
+    "warehouse_compact": (maintenance.warehouse_compact, maintenance.WAREHOUSE_COMPACT_SQL),
     "catch_top_species_per_year": (catch.catch_top_species_per_year, catch.CATCH_TOP_SPECIES_PER_YEAR_SQL),
     "catch_species_share": (catch.catch_species_share, catch.CATCH_SPECIES_SHARE_SQL),
     "catch_yoy_change": (catch.catch_yoy_change, catch.CATCH_YOY_CHANGE_SQL),

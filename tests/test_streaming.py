@@ -11,6 +11,10 @@ from marea.session import fresh_dir
 from marea.sources.warehouse import Warehouse
 from marea.streaming.catch import stream_latest_revisions
 from marea.streaming.feeds import stream_feed_load, streamed_rows, stream_latest_values
+from marea.operators.series import all_series, stack_series
+from marea.plans.series import read_stored_series
+from marea.model import INDICATORS, SERIES
+from marea.streaming import series as live
 from marea.streaming.keyed import KeyedTable
 from marea.streaming.sources import landing_stream
 
@@ -99,3 +103,32 @@ def test_replaying_a_batch_applies_it_once(spark):
     table.write_batch(batch, 0)
     table.write_batch(spark.createDataFrame([(1, 7.0)], "k int, v double"), 1)
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 7.0), (2, 6.0)]
+
+
+def _series(frames):
+    return sorted((r.series, r.anno, r.area_geografica or "", r.value) for r in stack_series(frames).collect())
+
+
+def test_live_series_replace_revised_values(spark, monkeypatch):
+    """Files in both orders, with a stop before the last one, some merged on the way."""
+    monkeypatch.setattr(live, "MERGE_AFTER", 2)
+    files = [[(f"landing/produttivita/b{k}.csv", n, T0 + datetime.timedelta(days=k), INDICATORS[(n + k) % 3].header, str(2000 + n % 2),
+               "Porto Xa" if n % 3 else "Capo Yb", "NA" if n == k else f"{k * n}.5") for n in range(1, 9)] for k in range(4)]
+    files[1] += files[1][:3]
+    last = {}
+    for row in sorted(r for f in files for r in f):
+        header, year, name, value = row[3:]
+        last[header, int(year), 1 if name == "Porto Xa" else 2] = None if value == "NA" else float(value)
+    facts = {ind: spark.createDataFrame([(i, year, place, v) for i, ((header, year, place), v) in enumerate(last.items()) if header == ind.header],
+                                        ind.schema) for ind in INDICATORS}
+    expected = _series(all_series(facts, _territory(spark)))
+    for order in (files, files[::-1]):
+        landing, ckpt, wh = fresh_dir(spark, "t-landing"), fresh_dir(spark, "t-ckpt"), Warehouse.fresh(spark)
+        for rows in order[:3]:
+            _file(spark, landing, 0, rows)
+        stream = landing_stream(spark, landing, spark.createDataFrame([], LINE_SCHEMA).schema, files_per_batch=1)
+        live.stream_series(stream, _territory(spark), wh, ckpt)
+        _file(spark, landing, 0, order[3])
+        live.stream_series(stream, _territory(spark), wh, ckpt)
+        live.stream_series(stream, _territory(spark), wh, ckpt)
+        assert _series({s.name: read_stored_series(wh, s) for s in SERIES}) == expected
