@@ -10,6 +10,7 @@ each hit, by characters or by words.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,10 @@ from marea.llm.letters import letter_runs, plain_words
 # block takes a pass over the documents.
 BLOCK_CHARS = 20_000_000
 
+# Thai, Lao, kana and Chinese characters, whose words stand without spaces between them.
+UNSPACED = re.compile("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]")
+
+
 @dataclass(frozen=True)
 class Item:
     """errors: characters that may differ. word_errors: whole words that may."""
@@ -34,11 +39,12 @@ class Item:
     text: str
     errors: int
     word_errors: int = 0
+    verbatim: bool = False  # found only as it stands, between the borders of words
 
     def pieces(self) -> Iterator[tuple[int, str, bool]]:
         """Start and text of errors + 1 pieces of about the same length, then
         of word_errors + 1 pieces of whole words, whose start counts words."""
-        for a, b in _cuts(len(self.text), self.errors + 1):
+        for a, b in () if self.verbatim else _cuts(len(self.text), self.errors + 1):
             yield a, self.text[a:b], False
         words = self.text.split(" ")
         for a, b in _cuts(len(words), self.word_errors + 1):
@@ -142,6 +148,18 @@ class LeakFinder:
         return [(self.items[n].item_id, d) for n, d in sorted(found.items())]
 
 
+def searched_item(item_id: int | None, text: str, error_rate: float, least_words: int, word_errors: int) -> Item:
+    """How an item of plain words is looked for. In scripts without spaces two
+    characters count as a word, and their words have no borders to keep to."""
+    words = text.count(" ") + 1
+    if UNSPACED.search(text):
+        enough = len(text) >= 2 * least_words
+        return Item(item_id, text, int(error_rate * len(text)) if enough else 0)
+    if words < least_words:
+        return Item(item_id, text, 0, verbatim=True)
+    return Item(item_id, text, int(error_rate * len(text)), min(word_errors, words - least_words))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, least_words: int = 5,
                     word_errors: int = 2) -> DataFrame:
     """`docs` (text, any other columns) with leaks, an array of (item_id,
@@ -149,9 +167,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0
 
     An item counts as held when at most `error_rate` of its characters
     differ, or at most `word_errors` whole words, of any length, while
-    `least_words` others stay. `errors` counts characters. Items of fewer than `least_words` words are common phrases and
-    are not looked for. Null and empty texts hold nothing. Items that share an
-    id or a text are each listed. The result replaces a column named leaks."""
+    `least_words` others stay. `errors` counts characters. Items of fewer than
+    `least_words` words must stand in the text as they are. Null and empty texts
+    hold nothing, and items without a letter or digit are held by nothing. Items
+    that share an id or a text are each listed. The result replaces a column named
+    leaks."""
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
@@ -163,8 +183,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         texts = sorted((r["item_id"] is None, r["item_id"] or 0, words)
                        for r, words in zip(rows, plain_words([r["text"] for r in rows]), strict=True))
-        finder = LeakFinder([Item(None if missing else i, t, int(error_rate * len(t)), min(word_errors, t.count(" ") + 1 - least_words))
-                             for missing, i, t in texts if t.count(" ") + 1 >= least_words])
+        finder = LeakFinder([searched_item(None if missing else i, t, error_rate, least_words, word_errors) for missing, i, t in texts if t])
 
         def search(batches: Iterator[pa.RecordBatch], finder: LeakFinder = finder) -> Iterator[pa.RecordBatch]:
             for batch in batches:

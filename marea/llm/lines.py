@@ -6,8 +6,8 @@
    words of their prefixes. Classes are joined on these, and pairs drop out
    whose lengths, or whose places of the shared word, leave too little to
    share. So do pairs whose sketches differ in too many bits.
-3. The pairs left are compared on their full sets. Of two similar lines, the
-   later one goes.
+3. The pairs left are compared on their full sets, each line's most promising
+   one first. Of two similar lines, the later one goes.
 
 All of it is DataFrame work.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marea.operators.joins import bounded_broadcast
-from marea.session import pin
+from marea.session import pin, pin_for_now
 
 # Word frequencies are counted in this many groups of words, by hash.
 FREQUENCY_GROUPS = 1 << 16
@@ -29,15 +29,15 @@ def _spoken(text: Column) -> Column:
     return F.split(F.replace(F.replace(F.lower(text), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ")
 
 
-def _group(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(FREQUENCY_GROUPS)).cast("int")
+def _group(word_hash: Column) -> Column:
+    return F.pmod(word_hash, F.lit(FREQUENCY_GROUPS)).cast("int")
 
 
 def _magnitudes(texts: DataFrame) -> Column:
     """For each group of words, the power of two of how often they occur: a
     constant array of FREQUENCY_GROUPS numbers, whatever the size of the corpus."""
     words = texts.select(F.explode(_spoken(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
-    often = words.groupBy(_group(F.col("word")).alias("at")).count()
+    often = words.groupBy(_group(F.xxhash64("word")).alias("at")).count()
     found = dict(map(tuple, often.select("at", F.floor(F.log2("count")).cast("int")).collect()))
     return F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(FREQUENCY_GROUPS))), ",").cast("array<bigint>")
 
@@ -45,9 +45,8 @@ def _magnitudes(texts: DataFrame) -> Column:
 def _set(line: Column, magnitudes: Column) -> Column:
     """The different words of a line as sorted numbers, rarest first: the
     magnitude of the frequency, then the hash."""
-    def number(word: Column) -> Column:
-        return F.shiftleft(F.get(magnitudes, _group(word)), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 7))
-    return F.sort_array(F.array_remove(F.array_distinct(F.transform(_spoken(line), number)), number(F.lit(""))))
+    words = F.array_remove(F.array_distinct(F.transform(_spoken(line), lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
+    return F.sort_array(F.transform(words, lambda word: F.shiftleft(F.get(magnitudes, _group(word)), 57).bitwiseOR(F.shiftrightunsigned(word, 7))))
 
 
 def _half(word: Column) -> Column:
@@ -63,7 +62,8 @@ _PLACE = ("doc", "text_id", "line")  # the order of lines in the corpus
 
 
 def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes (a, b) that may be similar."""
+    """Pairs of classes (a, b) that may be similar, with the number of bits in
+    which their sketches differ."""
     entries = classes.select("id", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
     # A word more or less already makes the shortest sets too different: only equal ones repeat each other.
     entries = entries.where(100 * F.col("size") >= percent * (F.col("size") + 1))
@@ -77,7 +77,7 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
                & (F.col("b.at") <= F.col("b.size") - _shared(percent, F.col("b.size"), F.col("b.size")))
                & (F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) >= least)
                & (different <= F.col("a.size") + F.col("b.size") - 2 * least))
-    return a.join(b, similar).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    return a.join(b, similar).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), different.alias("different")).distinct()
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -105,28 +105,33 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         *_PLACE, F.xxhash64("set").alias("id"), size.alias("size"), bits.alias("sketch"), prefix.alias("prefix")), "lines")
     first = F.min(F.struct(*_PLACE)).alias("first")
     classes = lines.groupBy("id").agg(*[F.first(c).alias(c) for c in ("size", "sketch", "prefix")])
-    candidates = pin(_candidates(classes, percent), "candidates")
+    candidates, drop_candidates = pin_for_now(_candidates(classes, percent), "candidates")
 
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    places = pin(lines.groupBy("id").agg(first).join(wanted, "id").select("id", "first", "first.*"), "places")
-    full = said.join(bounded_broadcast(places), list(_PLACE)).groupBy("id").agg(
-        F.first("said").alias("said"), F.first("first").alias("first")).select("id", found_set, "first")
-    full = pin(full.withColumn("half", F.array_distinct(F.transform("set", _half))).withColumn("size", size), "sets")
-
-    def sides(pairs: DataFrame, *columns: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(full.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
-        return pairs
-
-    # Halves of the hashes take half the space and rule out most pairs. Words
-    # whose halves coincide are added back, so no similar pair is lost.
-    halves = sides(candidates, "half", "size")
-    coincide = F.col("size_a") - F.size("half_a")
-    likely = halves.where(F.size(F.array_intersect("half_a", "half_b")) + coincide >= _shared(
-        percent, F.col("size_a"), F.col("size_b"))).select("a", "b")
-    similar = F.size(F.array_intersect("set_a", "set_b")) >= _shared(percent, F.size("set_a"), F.size("set_b"))
-    later = sides(likely, "set", "first").where(similar).select(
-        F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
+    places, drop_places = pin_for_now(lines.groupBy("id").agg(first).join(wanted, "id").select("id", "first", "first.*"), "places")
+    full = said.join(bounded_broadcast(places), list(_PLACE)).groupBy("id").agg(F.first("said").alias("said")).select("id", found_set)
+    full, drop_sets = pin_for_now(full, "sets")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """Later lines of the pairs whose full sets are similar."""
+        for side in ("later", "earlier"):
+            pairs = pairs.join(full.select(F.col("id").alias(side), F.col("set").alias(f"set_{side}")), side)
+        sets = F.col("set_later"), F.col("set_earlier")
+        return pairs.where(F.size(F.array_intersect(*sets)) >= _shared(percent, *map(F.size, sets))).select("later").distinct()
+
+    # One similar line before it settles a line. So each line meets its most
+    # promising candidate first, and only lines that this leaves open meet the others.
+    firsts = places.select("id", "first")
+    ordered = candidates.join(bounded_broadcast(firsts.toDF("a", "first_a")), "a").join(bounded_broadcast(firsts.toDF("b", "first_b")), "b")
+    a_first = F.col("first_a") < F.col("first_b")
+    pairs = ordered.select(F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("later"),
+                           F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("earlier"), "different")
+    best, drop_best = pin_for_now(pairs.groupBy("later").agg(F.min_by("earlier", F.struct("different", "earlier")).alias("earlier")), "best")
+    settled = pin(similar(best), "settled")
+    others = pairs.select("later", "earlier").join(settled, "later", "left_anti").join(best, ["later", "earlier"], "left_anti")
+    later = settled.unionAll(pin(similar(others), "settled-later")).withColumnRenamed("later", "id")
+    for drop in (drop_candidates, drop_places, drop_sets, drop_best):
+        drop()
 
     # A class goes as a whole when an earlier one is similar, else all but its first line.
     repeats = lines.groupBy("id").agg(first, F.count("*").alias("count")).join(

@@ -44,7 +44,7 @@ def test_edited_passages_are_found(spark):
         held = distance <= int(0.05 * len(item)) or least_distance(item.split(), plain.split()) <= 2
         expected[i] = [(chosen, distance)] if held else []
     rows += [(300, None, "x"), (301, "", "x"), (302, "too short", "x"), (303, items[1][1] + " " + items[0][1], "x")]
-    expected |= {300: [], 301: [], 302: [], 303: [(0, 0), (1, 0), (1, 0), (None, 0)]}
+    expected |= {300: [], 301: [], 302: [(30, 0)], 303: [(0, 0), (1, 0), (1, 0), (None, 0)]}
     docs = spark.createDataFrame(rows, "doc_id long, text string, leaks string")
     benchmark = spark.createDataFrame(items, "item_id long, text string, doc_id string")
     found = {r.doc_id: [tuple(x) for x in r.leaks] for r in benchmark_leaks(docs, benchmark).collect()}
@@ -78,6 +78,23 @@ def test_replaced_words_are_found(spark):
     assert found == {i: [1] if i < 40 or i == 60 else [] for i in range(61)}
 
 
+def test_short_items_stand_as_they_are(spark):
+    items = ["What is the capital?", "Paris", "不管黑猫白猫，捉到老鼠就是好猫。", "北京", "?!"]
+    texts = ["what is the CAPITAL", "of what is the capital, then", "what is the capitals", "somewhat is the capital", "what is a capital",
+             "(paris)", "parish", "comparis on", "他说不管黑猫白猫，捉到老鼠就是好猫呀", "在北京市", "", None, "?!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+
+    def plain(text):
+        return " ".join("".join(c if c.isalnum() else " " for c in (text or "").lower()).split())
+
+    def held(item, text):
+        return plain(item) in plain(text) if item in items[2:4] else bool(plain(item)) and f" {plain(item)} " in f" {plain(text)} "
+
+    expected = {d: [i for i, item in enumerate(items) if held(item, text)] for d, text in enumerate(texts)}
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in benchmark_leaks(docs, benchmark).collect()} == expected
+
+
 def test_typo_in_the_first_of_two_equal_pieces():
     finder = LeakFinder([Item(1, "aaa bbb ccc ddd" * 2, errors=1)])
     assert finder.find("axa bbb ccc ddd" + "aaa bbb ccc ddd") == [(1, 1)]
