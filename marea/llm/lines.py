@@ -53,6 +53,20 @@ def _half(word: Column) -> Column:
     return word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
 
 
+_LANES = tuple(f"lane{i}" for i in range(8))
+
+
+def _wide_sketch(words: Column) -> list[Column]:
+    """512 bits of a set, each the parity of the words that fall on it, so that
+    sets which differ in n words differ in n bits at most."""
+    def bits(lane: int) -> Column:
+        def add(found: Column, word: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+            return F.when(F.shiftright(word, 6).bitwiseAND(F.lit(7)) == lane, found.bitwiseXOR(bit)).otherwise(found)
+        return F.aggregate(words, F.lit(0).cast("long"), add)
+    return [bits(i).alias(lane) for i, lane in enumerate(_LANES)]
+
+
 def _shared(percent: int, a: Column, b: Column) -> Column:
     """Words that sets of sizes a and b share at least when `percent` of all their words are shared."""
     return F.ceil(percent * (a + b) / F.lit(100 + percent))
@@ -110,7 +124,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     places, drop_places = pin_for_now(lines.groupBy("id").agg(first).join(wanted, "id").select("id", "first", "first.*"), "places")
     full = said.join(bounded_broadcast(places), list(_PLACE)).groupBy("id").agg(F.first("said").alias("said")).select("id", found_set)
-    full, drop_sets = pin_for_now(full, "sets")
+    full, drop_sets = pin_for_now(full.select("*", size.alias("size"), *_wide_sketch(F.col("set"))), "sets")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Later lines of the pairs whose full sets are similar."""
@@ -129,6 +143,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     best, drop_best = pin_for_now(pairs.groupBy("later").agg(F.min_by("earlier", F.struct("different", "earlier")).alias("earlier")), "best")
     settled = pin(similar(best), "settled")
     others = pairs.select("later", "earlier").join(settled, "later", "left_anti").join(best, ["later", "earlier"], "left_anti")
+    # Most of these pairs are unlike, which sketches of more bits show without the sets.
+    sketches = full.drop("set")
+    for side in ("later", "earlier"):
+        others = others.join(bounded_broadcast(sketches.select(F.col("id").alias(side), F.struct("size", *_LANES).alias(f"of_{side}"))), side)
+    sizes = F.col("of_later.size"), F.col("of_earlier.size")
+    different = sum(F.bit_count(F.col(f"of_later.{lane}").bitwiseXOR(F.col(f"of_earlier.{lane}"))) for lane in _LANES)
+    others = others.where(different <= sizes[0] + sizes[1] - 2 * _shared(percent, *sizes)).select("later", "earlier")
     later = settled.unionAll(pin(similar(others), "settled-later")).withColumnRenamed("later", "id")
     for drop in (drop_candidates, drop_places, drop_sets, drop_best):
         drop()
