@@ -15,7 +15,7 @@ from marea.operators.feeds import ARRIVAL_ORDER, accepted_lines, classify_lines,
 from marea.operators.joins import bounded_broadcast, join_territory
 from marea.operators.series import all_series, stack_series
 from marea.plans.feeds import (
-    CLASSIFIED_LINES_SQL, FEED_LOAD_SQL, QUARANTINE, QUARANTINE_COLUMNS, last_ids_of, load_feeds, warehouse_with_stored_facts,
+    CLASSIFIED_LINES_SQL, FEED_LOAD_SQL, QUARANTINE, last_ids_of, load_feeds, warehouse_with_stored_facts,
 )
 from marea.plans.series import SERIES_REFRESH_SQL, _series_sql, _stacked_sql
 from marea.session import pin

@@ -13,7 +13,7 @@ from marea.operators.feeds import (
     ARRIVAL_ORDER, accepted_lines, classify_lines, number_per_indicator, parse_lines,
     delivery_mark, require_known_regions, unknown_regions,
 )
-from marea.operators.joins import bounded_broadcast, name_lookup, resolve_names
+from marea.operators.joins import bounded_broadcast, resolve_names
 from marea.operators.ordering import global_index
 from marea.operators.series import all_series, stack_series
 from marea.plans.facts import fill_by_position
