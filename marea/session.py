@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,25 @@ def fresh_dir(spark: SparkSession, prefix: str) -> str:
     return f"{shared_dir(spark)}/marea/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of the queries run inside go when each query ends. Spark
+    else keeps them until the driver collects garbage, so the disk holds those
+    of every earlier step as well."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def pin(df: DataFrame, prefix: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """`df` written as Parquet to a fresh folder below the shared folder and
     read back: a lineage cut that survives lost executors.
@@ -69,7 +89,8 @@ def pin(df: DataFrame, prefix: str, partition_by: tuple[str, ...] = ()) -> DataF
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with _short_lived_shuffles(df.sparkSession):
+        writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -77,7 +98,8 @@ def pin_for_now(df: DataFrame, prefix: str) -> tuple[DataFrame, Callable[[], Non
     """`pin`, and a function that deletes the copy. Call it once nothing reads it any more."""
     spark = df.sparkSession
     path = fresh_dir(spark, prefix)
-    df.write.mode("errorifexists").parquet(path)
+    with _short_lived_shuffles(spark):
+        df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path), lambda: remove_own_dir(spark, path)
 
 
