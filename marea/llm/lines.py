@@ -9,62 +9,122 @@
 3. The pairs left are compared on their full sets, each line's most promising
    one first. Of two similar lines, the later one goes.
 
-All of it is DataFrame work.
+Numpy reads the words of whole Arrow batches; the joins are DataFrame work.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marea.llm.textbatch import mix, runs, word_hashes
 from marea.operators.joins import bounded_broadcast
 from marea.session import pin, pin_for_now
 
 # Word frequencies are counted in this many groups of words, by hash.
 FREQUENCY_GROUPS = 1 << 16
 
-
-def _spoken(text: Column) -> Column:
-    """The words of a text in lower case, split at blanks. Neighbouring blanks leave empty words."""
-    return F.split(F.replace(F.replace(F.lower(text), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ")
-
-
-def _group(word_hash: Column) -> Column:
-    return F.pmod(word_hash, F.lit(FREQUENCY_GROUPS)).cast("int")
-
-
-def _magnitudes(texts: DataFrame) -> Column:
-    """For each group of words, the power of two of how often they occur: a
-    constant array of FREQUENCY_GROUPS numbers, whatever the size of the corpus."""
-    words = texts.select(F.explode(_spoken(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
-    often = words.groupBy(_group(F.xxhash64("word")).alias("at")).count()
-    found = dict(map(tuple, often.select("at", F.floor(F.log2("count")).cast("int")).collect()))
-    return F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(FREQUENCY_GROUPS))), ",").cast("array<bigint>")
-
-
-def _set(line: Column, magnitudes: Column) -> Column:
-    """The different words of a line as sorted numbers, rarest first: the
-    magnitude of the frequency, then the hash."""
-    words = F.array_remove(F.array_distinct(F.transform(_spoken(line), lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
-    return F.sort_array(F.transform(words, lambda word: F.shiftleft(F.get(magnitudes, _group(word)), 57).bitwiseOR(F.shiftrightunsigned(word, 7))))
-
-
-def _half(word: Column) -> Column:
-    return word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _group(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(FREQUENCY_GROUPS)).astype(np.int64)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(FREQUENCY_GROUPS, np.int64)
+    for batch in batches:
+        for _, data, offsets in runs(batch.column("text")):
+            counts += np.bincount(_group(word_hashes(data, offsets)[0]), minlength=FREQUENCY_GROUPS)
+    at = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_pydict({"at": at.astype(np.int32), "count": counts[at]})
+
+
+def _magnitudes(texts: DataFrame) -> np.ndarray:
+    """For each group of words, the power of two of how often they occur:
+    FREQUENCY_GROUPS numbers, whatever the size of the corpus."""
+    counts = texts.select("text").mapInArrow(_count_words, "at int, count long").groupBy("at").agg(F.sum("count").alias("count"))
+    found = np.zeros(FREQUENCY_GROUPS, np.uint64)
+    for at, magnitude in counts.select("at", F.floor(F.log2("count"))).collect():
+        found[at] = magnitude
+    return found
+
+
+def _sets(data: np.ndarray, offsets: np.ndarray, magnitudes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sets of all lines of a run that have words: the row and number of
+    each line, where its words start, its size, and the words of all lines.
+
+    A word is a number, the magnitude of its frequency before its hash, so
+    that the rarest words of a line come first."""
+    breaks = np.flatnonzero(data == 10)
+    starts = np.unique(np.concatenate([offsets, breaks]))  # a line starts with the break before it
+    words, ends = word_hashes(data, starts)
+    words = (magnitudes[_group(words)] << np.uint64(57)) | (words >> np.uint64(7))
+    line = np.repeat(np.arange(len(starts) - 1), np.diff(ends))
+    order = np.lexsort((words, line))
+    words, line = words[order], line[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+    words, line = words[new], line[new]
+    found, first, sizes = np.unique(line, return_index=True, return_counts=True)
+    row = np.searchsorted(offsets, starts[found], side="right") - 1
+    number = np.searchsorted(breaks, starts[found], side="right") - np.searchsorted(breaks, offsets[row])
+    return row, number, first, sizes, words
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
+
+
+def _bit(words: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (words & np.uint64(63))
+
+
+def _describe_lines(magnitudes: np.ndarray, percent: int) -> Batches:
+    """For each line of (doc, text_id, text): its place, a hash of its set,
+    its size, a sketch of 64 bits and the prefix of its rarest words."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, data, offsets in runs(batch.column("text")):
+                row, number, first, sizes, words = _sets(data, offsets, magnitudes)
+                if not len(row):
+                    continue
+                rows = pa.array(row + start)
+                rarest = sizes + (-percent * sizes) // 100 + 1
+                place = np.arange(len(words)) - np.repeat(first, sizes)
+                # Half a hash is enough to find candidates; the full sets decide.
+                prefix = (words[place < np.repeat(rarest, sizes)] & np.uint64((1 << 31) - 1)).astype(np.int32)
+                yield pa.RecordBatch.from_pydict({
+                    "doc": batch.column("doc").take(rows), "text_id": batch.column("text_id").take(rows),
+                    "line": number.astype(np.int32), "id": mix(np.add.reduceat(mix(words), first)).view(np.int64),
+                    "size": sizes.astype(np.int32), "sketch": np.bitwise_xor.reduceat(_bit(words), first).view(np.int64),
+                    "prefix": _lists(prefix, rarest)})
+    return describe
 
 
 _LANES = tuple(f"lane{i}" for i in range(8))
 
 
-def _wide_sketch(words: Column) -> list[Column]:
-    """512 bits of a set, each the parity of the words that fall on it, so that
-    sets which differ in n words differ in n bits at most."""
-    def bits(lane: int) -> Column:
-        def add(found: Column, word: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
-            return F.when(F.shiftright(word, 6).bitwiseAND(F.lit(7)) == lane, found.bitwiseXOR(bit)).otherwise(found)
-        return F.aggregate(words, F.lit(0).cast("long"), add)
-    return [bits(i).alias(lane) for i, lane in enumerate(_LANES)]
+def _full_sets(magnitudes: np.ndarray) -> Batches:
+    """For each line of (id, text): its size, its set, and a sketch of 512
+    bits, each the parity of the words that fall on it. Sets that differ in n
+    words differ in n bits at most."""
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, data, offsets in runs(batch.column("text")):
+                row, _, first, sizes, words = _sets(data, offsets, magnitudes)
+                if not len(row):
+                    continue
+                lane = (words >> np.uint64(6)) & np.uint64(7)
+                lanes = {name: np.bitwise_xor.reduceat(np.where(lane == i, _bit(words), np.uint64(0)), first).view(np.int64)
+                         for i, name in enumerate(_LANES)}
+                yield pa.RecordBatch.from_pydict({"id": batch.column("id").take(pa.array(row + start)), "size": sizes.astype(np.int32),
+                                                  "set": _lists(words.view(np.int64), sizes), **lanes})
+    return full
 
 
 def _shared(percent: int, a: Column, b: Column) -> Column:
@@ -105,26 +165,20 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
     magnitudes = _magnitudes(texts)
     doc = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc")
-    said = texts.select(doc, F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("line", "said"))
-    # An explode of one element: Catalyst would else repeat the costly set in each column and filter that uses it.
-    found_set = F.explode(F.array(_set(F.col("said"), magnitudes))).alias("set")
-
-    size = F.size("set")
-    bits = F.aggregate("set", F.lit(0).cast("long"), lambda found, word: found.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int"))))
-    rarest = F.slice("set", F.lit(1), (size - F.ceil(percent * size / F.lit(100)) + 1).cast("int"))
-    # Half a hash is enough to find candidates; the full sets decide.
-    prefix = F.transform(rarest, _half)
-    lines = pin(said.select(*_PLACE, found_set).where(size > 0).select(
-        *_PLACE, F.xxhash64("set").alias("id"), size.alias("size"), bits.alias("sketch"), prefix.alias("prefix")), "lines")
+    lines = pin(texts.select(doc, F.xxhash64("text").alias("text_id"), "text").mapInArrow(
+        _describe_lines(magnitudes, percent),
+        "doc long, text_id long, line int, id long, size int, sketch long, prefix array<int>"), "lines")
     first = F.min(F.struct(*_PLACE)).alias("first")
-    classes = lines.groupBy("id").agg(*[F.first(c).alias(c) for c in ("size", "sketch", "prefix")])
+    classes, drop_classes = pin_for_now(lines.groupBy("id").agg(*[F.first(c).alias(c) for c in ("size", "sketch", "prefix")]), "classes")
     candidates, drop_candidates = pin_for_now(_candidates(classes, percent), "candidates")
+    drop_classes()
 
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     places, drop_places = pin_for_now(lines.groupBy("id").agg(first).join(wanted, "id").select("id", "first", "first.*"), "places")
-    full = said.join(bounded_broadcast(places), list(_PLACE)).groupBy("id").agg(F.first("said").alias("said")).select("id", found_set)
-    full, drop_sets = pin_for_now(full.select("*", size.alias("size"), *_wide_sketch(F.col("set"))), "sets")
+    said = texts.select(doc, F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    full = said.join(bounded_broadcast(places), list(_PLACE)).groupBy("id").agg(F.first("text").alias("text")).mapInArrow(
+        _full_sets(magnitudes), "id long, size int, set array<long>, " + ", ".join(f"{lane} long" for lane in _LANES))
+    full, drop_sets = pin_for_now(full, "sets")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Later lines of the pairs whose full sets are similar."""
