@@ -1,6 +1,6 @@
 """Personal data replaced by format-preserving pseudonyms.
 
-Card and phone numbers, addresses on the internet, dates, mail names and
+Card, account, social security and phone numbers, addresses on the internet, dates, mail names and
 access keys are permuted within their own format by a keyed Feistel network:
 a card number becomes another valid card number, a date another date. The same
 value gets the same pseudonym in every document, whatever its separators, so
@@ -13,25 +13,27 @@ every other symbol to the symbols in between. All of it is SQL functions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-# Used where the session names no key in `marea.pseudonym.key`.
-OPEN_KEY = "not a secret"
 
 # Names that a secret follows, in any case.
 _SECRET = r"(?i:password|passwd|token|secret|api_key)"
+_NAMED = _SECRET + r"(?:_[A-Za-z]+)*+[\"']?\s?[=:]\s?[\"']?"
 
 KINDS = {
-    "mail": r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "key": r"AKIA[0-9A-Z]{16}|" + _SECRET + r"\s?[=:]\s?\"?[A-Za-z0-9+/_-]{8,}+",
+    "mail": r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "key": r"AKIA[0-9A-Z]{16}|" + _NAMED + r"[A-Za-z0-9+/_=.@!#$%^*~-]{8,}+",
     "date": r"(?:19|20)\d\d-\d\d-\d\d|\d\d[/.]\d\d[/.](?:19|20)\d\d",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
+    "ssn": r"\d{3}-\d\d-\d{4}",
     "card": r"\d(?:[ -]?\d){12,18}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\d){7,12}",
 }
 # A value starts and ends where a word does. Looking at one character first
 # keeps the search fast on plain prose.
@@ -82,6 +84,12 @@ def _digits(text: Column) -> Column:
     return _characters(F.regexp_replace(text, r"\D", "")).cast("array<int>")
 
 
+def _iban_rest(text: Column) -> Column:
+    """An account number's remainder by 97, with letters as 10 to 35."""
+    return F.aggregate(_characters(text), F.lit(0), lambda rest, c: F.when(
+        c.rlike("[0-9]"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97).cast("int"))
+
+
 def _day(text: Column) -> Column:
     iso = F.regexp_replace(text, r"^(\d\d)[/.](\d\d)[/.](\d{4})$", "$3-$2-$1")
     return F.datediff(iso.try_cast("date"), F.lit(_FIRST_DAY).cast("date"))
@@ -93,11 +101,13 @@ def _kind(value: Column) -> Column:
     for name, pattern in reversed(KINDS.items()):
         kind = F.when(value.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     valid_card = _let(_digits(value), lambda d: luhn_digit(F.slice(d, F.lit(1), F.size(d) - 1)) == F.element_at(d, -1))
-    return _let(kind, lambda k: F.when((k == "card") & ~valid_card, None).when((k == "date") & _day(value).isNull(), None).otherwise(k))
+    bare = F.replace(value, F.lit(" "), F.lit(""))
+    valid_iban = _iban_rest(F.concat(F.substring(bare, F.lit(5), F.length(bare)), F.substring(bare, 1, 4))) == 1
+    return _let(kind, lambda k: F.when((k == "card") & ~valid_card, None).when((k == "iban") & ~valid_iban, None).when((k == "date") & _day(value).isNull(), None).otherwise(k))
 
 
 # What stays in front of and behind the part that is permuted.
-_HEAD = r"^(?:AKIA|" + _SECRET + r"\s?[=:]\s?\"?|\+\d{1,3}[ .-]?)"
+_HEAD = r"^(?:AKIA|" + _NAMED + r"|\+\d{1,3}[ .-]?)"
 
 
 def _spell(numbers: Column, like: Column) -> Column:
@@ -132,6 +142,10 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
     ten = F.transform(payload, lambda _: F.lit(10))
     card = _let(feistel(payload, ten, key), lambda d: _spell(F.concat(d, F.array(luhn_digit(d))), value))
 
+    country = F.substring(value, 1, 2)
+    iban = _let(_permute_characters(F.substring(value, F.lit(5), F.length(value)), key), lambda account: F.concat(
+        country, F.lpad((98 - _iban_rest(F.concat(F.replace(account, F.lit(" "), F.lit("")), country, F.lit("00")))).cast("string"), 2, "0"), account))
+
     octets = F.split(value, r"\.").cast("array<int>")
     ip = F.array_join(feistel(octets, F.array(*[F.lit(256)] * 4), key), ".")
 
@@ -141,7 +155,7 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
     date = _let(moved, lambda p: F.date_add(F.lit(_FIRST_DAY).cast("date"), p[0] * _DATE_RADICES[1] + p[1]))
     date = F.when(value.contains("-"), F.date_format(date, "yyyy-MM-dd")).when(
         value.contains("/"), F.date_format(date, "dd/MM/yyyy")).otherwise(F.date_format(date, "dd.MM.yyyy"))
-    return (F.when(kind.isNull(), value).when(kind == "card", card).when(kind == "ip", ip)
+    return (F.when(kind.isNull(), value).when(kind == "card", card).when(kind == "iban", iban).when(kind == "ip", ip)
             .when(kind == "date", date).otherwise(plain))
 
 
@@ -166,6 +180,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with pseudonyms for the personal data in their texts."""
+    """All documents with pseudonyms for the personal data in their texts.
+
+    The key is the session setting `marea.pseudonym.key`. Without it each call
+    draws a new one: values stay linked within its result only."""
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet").select("doc_id", "text")
-    return pseudonymise(docs, spark.conf.get("marea.pseudonym.key", OPEN_KEY))
+    return pseudonymise(docs, spark.conf.get("marea.pseudonym.key", None) or secrets.token_hex(16))
