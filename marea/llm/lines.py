@@ -2,129 +2,57 @@
 
 1. A line becomes the set of its words, rarest first. Lines with the same set
    form a class.
-2. Two sets can only be similar when they share one of their rarest words: the
-   words of their prefixes. Classes are joined on these, and pairs drop out
-   whose lengths, or whose places of the shared word, leave too little to
-   share. So do pairs whose sketches differ in too many bits.
-3. The pairs left are compared on their full sets, each line's most promising
+2. Each class first meets the earliest lines that hold some of its rare words.
+   This settles most copies in a large group of near copies, so that the group
+   does not meet itself pair by pair.
+3. The classes still open are joined with all others on the rarest words of
+   both, their prefixes. Pairs drop out by their lengths, by the places of a
+   shared word, by their sketches, and when their prefixes share too few words.
+4. The pairs left are compared on their full sets, each line's most promising
    one first. Of two similar lines, the later one goes.
 
-Numpy reads the words of whole Arrow batches; the joins are DataFrame work.
+All of it is DataFrame work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marea.llm.textbatch import mix, runs, word_hashes
 from marea.operators.joins import bounded_broadcast
 from marea.session import pin, pin_for_now
 
 # Word frequencies are counted in this many groups of words, by hash.
 FREQUENCY_GROUPS = 1 << 16
 
-Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-
-
-def _group(words: np.ndarray) -> np.ndarray:
-    return (words % np.uint64(FREQUENCY_GROUPS)).astype(np.int64)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(FREQUENCY_GROUPS, np.int64)
-    for batch in batches:
-        for _, data, offsets in runs(batch.column("text")):
-            counts += np.bincount(_group(word_hashes(data, offsets)[0]), minlength=FREQUENCY_GROUPS)
-    at = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_pydict({"at": at.astype(np.int32), "count": counts[at]})
-
-
-def _magnitudes(texts: DataFrame) -> np.ndarray:
-    """For each group of words, the power of two of how often they occur:
-    FREQUENCY_GROUPS numbers, whatever the size of the corpus."""
-    counts = texts.select("text").mapInArrow(_count_words, "at int, count long").groupBy("at").agg(F.sum("count").alias("count"))
-    found = np.zeros(FREQUENCY_GROUPS, np.uint64)
-    for at, magnitude in counts.select("at", F.floor(F.log2("count"))).collect():
-        found[at] = magnitude
-    return found
-
-
-def _sets(data: np.ndarray, offsets: np.ndarray, magnitudes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The sets of all lines of a run that have words: the row and number of
-    each line, where its words start, its size, and the words of all lines.
-
-    A word is a number, the magnitude of its frequency before its hash, so
-    that the rarest words of a line come first."""
-    breaks = np.flatnonzero(data == 10)
-    starts = np.unique(np.concatenate([offsets, breaks]))  # a line starts with the break before it
-    words, ends = word_hashes(data, starts)
-    words = (magnitudes[_group(words)] << np.uint64(57)) | (words >> np.uint64(7))
-    line = np.repeat(np.arange(len(starts) - 1), np.diff(ends))
-    order = np.lexsort((words, line))
-    words, line = words[order], line[order]
-    new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-    words, line = words[new], line[new]
-    found, first, sizes = np.unique(line, return_index=True, return_counts=True)
-    row = np.searchsorted(offsets, starts[found], side="right") - 1
-    number = np.searchsorted(breaks, starts[found], side="right") - np.searchsorted(breaks, offsets[row])
-    return row, number, first, sizes, words
-
-
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
-
-
-def _bit(words: np.ndarray) -> np.ndarray:
-    return np.uint64(1) << (words & np.uint64(63))
-
-
-def _describe_lines(magnitudes: np.ndarray, percent: int) -> Batches:
-    """For each line of (doc, text_id, text): its place, a hash of its set,
-    its size, a sketch of 64 bits and the prefix of its rarest words."""
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, data, offsets in runs(batch.column("text")):
-                row, number, first, sizes, words = _sets(data, offsets, magnitudes)
-                if not len(row):
-                    continue
-                rows = pa.array(row + start)
-                rarest = sizes + (-percent * sizes) // 100 + 1
-                place = np.arange(len(words)) - np.repeat(first, sizes)
-                # Half a hash is enough to find candidates; the full sets decide.
-                prefix = (words[place < np.repeat(rarest, sizes)] & np.uint64((1 << 31) - 1)).astype(np.int32)
-                yield pa.RecordBatch.from_pydict({
-                    "doc": batch.column("doc").take(rows), "text_id": batch.column("text_id").take(rows),
-                    "line": number.astype(np.int32), "id": mix(np.add.reduceat(mix(words), first)).view(np.int64),
-                    "size": sizes.astype(np.int32), "sketch": np.bitwise_xor.reduceat(_bit(words), first).view(np.int64),
-                    "prefix": _lists(prefix, rarest)})
-    return describe
-
-
-_LANES = tuple(f"lane{i}" for i in range(8))
-
-
-def _full_sets(magnitudes: np.ndarray) -> Batches:
-    """For each line of (id, text): its size, its set, and a sketch of 512
-    bits, each the parity of the words that fall on it. Sets that differ in n
-    words differ in n bits at most."""
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, data, offsets in runs(batch.column("text")):
-                row, _, first, sizes, words = _sets(data, offsets, magnitudes)
-                if not len(row):
-                    continue
-                lane = (words >> np.uint64(6)) & np.uint64(7)
-                lanes = {name: np.bitwise_xor.reduceat(np.where(lane == i, _bit(words), np.uint64(0)), first).view(np.int64)
-                         for i, name in enumerate(_LANES)}
-                yield pa.RecordBatch.from_pydict({"id": batch.column("id").take(pa.array(row + start)), "size": sizes.astype(np.int32),
-                                                  "set": _lists(words.view(np.int64), sizes), **lanes})
-    return full
+
+def _spoken(text: Column) -> Column:
+    """The words of a text in lower case, split at blanks. Neighbouring blanks leave empty words."""
+    return F.split(F.replace(F.replace(F.lower(text), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ")
+
+
+def _group(word_hash: Column) -> Column:
+    return F.pmod(word_hash, F.lit(FREQUENCY_GROUPS)).cast("int")
+
+
+def _magnitudes(texts: DataFrame) -> Column:
+    """For each group of words, the power of two of how often they occur: a
+    constant array of FREQUENCY_GROUPS numbers, whatever the size of the corpus."""
+    words = texts.select(F.explode(_spoken(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
+    often = words.groupBy(_group(F.xxhash64("word")).alias("at")).count()
+    found = dict(map(tuple, often.select("at", F.floor(F.log2("count")).cast("int")).collect()))
+    return F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(FREQUENCY_GROUPS))), ",").cast("array<bigint>")
+
+
+def _set(line: Column, magnitudes: Column) -> Column:
+    """The different words of a line as sorted numbers, rarest first: the
+    magnitude of the frequency, then the hash."""
+    words = F.array_remove(F.array_distinct(F.transform(_spoken(line), lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
+    return F.sort_array(F.transform(words, lambda word: F.shiftleft(F.get(magnitudes, _group(word)), 57).bitwiseOR(F.shiftrightunsigned(word, 7))))
+
+
+def _half(word: Column) -> Column:
+    return word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
 
 
 def _shared(percent: int, a: Column, b: Column) -> Column:
@@ -135,23 +63,53 @@ def _shared(percent: int, a: Column, b: Column) -> Column:
 _PLACE = ("doc", "text_id", "line")  # the order of lines in the corpus
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes (a, b) that may be similar, with the number of bits in
-    which their sketches differ."""
-    entries = classes.select("id", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
-    # A word more or less already makes the shortest sets too different: only equal ones repeat each other.
-    entries = entries.where(100 * F.col("size") >= percent * (F.col("size") + 1))
-    a, b = entries.alias("a"), entries.alias("b")  # the same rows, so they are shuffled once
-    least = _shared(percent, F.col("a.size"), F.col("b.size"))
-    different = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
-    similar = ((F.col("a.word") == F.col("b.word"))
-               & (F.struct("b.size", "b.id") < F.struct("a.size", "a.id"))
-               & (100 * F.col("b.size") >= percent * F.col("a.size"))
-               # As the smaller of two sets, a class needs fewer of its rarest words.
-               & (F.col("b.at") <= F.col("b.size") - _shared(percent, F.col("b.size"), F.col("b.size")))
-               & (F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) >= least)
-               & (different <= F.col("a.size") + F.col("b.size") - 2 * least))
-    return a.join(b, similar).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), different.alias("different")).distinct()
+def _different(a: str, b: str) -> Column:
+    """The number of bits in which two sketches differ, at most the number of words only one set has."""
+    return F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
+
+
+def _may_match(percent: int, a: str, b: str) -> Column:
+    x, y = F.col(f"{a}.size"), F.col(f"{b}.size")
+    return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & (_different(a, b) <= x + y - 2 * _shared(percent, x, y))
+
+
+def _earliest_holders(classes: DataFrame, percent: int) -> DataFrame:
+    """(later, earlier): for each class the most promising of the earliest
+    classes that hold one of three words of its prefix. The words come from the
+    prefix's end, since the very rarest ones are often in no other line."""
+    some = F.array_compact(F.array(*[F.get("prefix", F.size("prefix") - i) for i in (1, 3, 5)]))
+    held = classes.select(F.struct("first", "id", "size", "sketch").alias("line"), F.explode(F.array_distinct(some)).alias("word"))
+    holders = held.groupBy("word").agg(F.min("line").alias("holder"), F.count("*").alias("lines")).where("lines > 1")
+    met = held.join(holders, "word").where((F.col("line.id") != F.col("holder.id")) & _may_match(percent, "line", "holder"))
+    return met.groupBy(F.col("line.id").alias("later")).agg(
+        F.min_by("holder.id", F.struct(_different("line", "holder"), "holder.id")).alias("earlier"))
+
+
+def _candidates(open_classes: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
+    """(later, earlier, different): pairs that may be similar, with a later
+    class that is still open, and the number of bits in which their sketches differ."""
+    def entries(classes: DataFrame, *more: str) -> DataFrame:
+        return classes.select("id", "size", "sketch", *more, F.posexplode("prefix").alias("at", "word"))
+
+    def pairs(a: DataFrame, b: DataFrame, order: Column) -> DataFrame:
+        x, y, at_x, at_y = (F.col(c) for c in ("a.size", "b.size", "a.at", "b.at"))
+        # All words that both sets have up to a shared one, and all after it, must be enough.
+        enough = F.least(at_x, at_y) + F.least(x - at_x, y - at_y) >= _shared(percent, x, y)
+        # Beyond their prefixes, two sets share at most what the larger one has there.
+        needed = _shared(percent, x, y) + 1 - F.ceil(percent * F.greatest(x, y) / F.lit(100))
+        found = a.alias("a").join(b.alias("b"), (F.col("a.word") == F.col("b.word")) & order & _may_match(percent, "a", "b") & enough)
+        return found.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"), needed.alias("needed"), _different("a", "b").alias("different")
+                             ).count().where("count >= needed").select("a", "b", "different")
+
+    once = entries(open_classes)  # the same rows on both sides, so they are shuffled once
+    among = pairs(once, once, F.col("a.id") < F.col("b.id"))
+    for side in ("a", "b"):
+        among = among.join(open_classes.select(F.col("id").alias(side), F.col("first").alias(f"first_{side}")), side)
+    a_first = F.col("first_a") < F.col("first_b")
+    among = among.select(F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("later"),
+                         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("earlier"), "different")
+    with_settled = pairs(entries(open_classes, "first"), bounded_broadcast(entries(settled, "first")), F.col("a.first") > F.col("b.first"))
+    return among.unionAll(with_settled.toDF("later", "earlier", "different"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -165,47 +123,48 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
     magnitudes = _magnitudes(texts)
     doc = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc")
-    lines = pin(texts.select(doc, F.xxhash64("text").alias("text_id"), "text").mapInArrow(
-        _describe_lines(magnitudes, percent),
-        "doc long, text_id long, line int, id long, size int, sketch long, prefix array<int>"), "lines")
+    said = texts.select(doc, F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("line", "said"))
+    # An explode of one element: Catalyst would else repeat the costly set in each column and filter that uses it.
+    found_set = F.explode(F.array(_set(F.col("said"), magnitudes))).alias("set")
+
+    size = F.size("set")
+    bits = F.aggregate("set", F.lit(0).cast("long"), lambda found, word: found.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int"))))
+    rarest = F.slice("set", F.lit(1), (size - F.ceil(percent * size / F.lit(100)) + 1).cast("int"))
+    # Half a hash is enough to find candidates; the full sets decide.
+    prefix = F.transform(rarest, _half)
+    lines = pin(said.select(*_PLACE, found_set).where(size > 0).select(
+        *_PLACE, F.xxhash64("set").alias("id"), size.alias("size"), bits.alias("sketch"), prefix.alias("prefix")), "lines")
     first = F.min(F.struct(*_PLACE)).alias("first")
-    classes, drop_classes = pin_for_now(lines.groupBy("id").agg(*[F.first(c).alias(c) for c in ("size", "sketch", "prefix")]), "classes")
-    candidates, drop_candidates = pin_for_now(_candidates(classes, percent), "candidates")
-    drop_classes()
-
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    places, drop_places = pin_for_now(lines.groupBy("id").agg(first).join(wanted, "id").select("id", "first", "first.*"), "places")
-    said = texts.select(doc, F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    full = said.join(bounded_broadcast(places), list(_PLACE)).groupBy("id").agg(F.first("text").alias("text")).mapInArrow(
-        _full_sets(magnitudes), "id long, size int, set array<long>, " + ", ".join(f"{lane} long" for lane in _LANES))
-    full, drop_sets = pin_for_now(full, "sets")
+    classes, drop_classes = pin_for_now(lines.groupBy("id").agg(first, *[F.first(c).alias(c) for c in ("size", "sketch", "prefix")]), "classes")
+    # A word more or less already makes the shortest sets too different: only equal ones repeat each other.
+    comparable = classes.where(100 * F.col("size") >= percent * (F.col("size") + 1))
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Later lines of the pairs whose full sets are similar."""
+        wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
+        places = classes.join(wanted, "id").select("id", "first.*")
+        full = said.join(bounded_broadcast(places), list(_PLACE)).groupBy("id").agg(F.first("said").alias("said"))
+        full, drop_sets = pin_for_now(full.select("id", found_set), "sets")
         for side in ("later", "earlier"):
             pairs = pairs.join(full.select(F.col("id").alias(side), F.col("set").alias(f"set_{side}")), side)
         sets = F.col("set_later"), F.col("set_earlier")
-        return pairs.where(F.size(F.array_intersect(*sets)) >= _shared(percent, *map(F.size, sets))).select("later").distinct()
-
+        found = pin(pairs.where(F.size(F.array_intersect(*sets)) >= _shared(percent, *map(F.size, sets))).select("later").distinct(), "settled")
+        drop_sets()
+        return found
+
+    holders, drop_holders = pin_for_now(_earliest_holders(comparable, percent), "holders")
+    settled = similar(holders)
+    drop_holders()
+    ids = bounded_broadcast(settled.withColumnRenamed("later", "id"))
+    pairs, drop_pairs = pin_for_now(_candidates(comparable.join(ids, "id", "left_anti"), comparable.join(ids, "id", "left_semi"), percent), "candidates")
     # One similar line before it settles a line. So each line meets its most
     # promising candidate first, and only lines that this leaves open meet the others.
-    firsts = places.select("id", "first")
-    ordered = candidates.join(bounded_broadcast(firsts.toDF("a", "first_a")), "a").join(bounded_broadcast(firsts.toDF("b", "first_b")), "b")
-    a_first = F.col("first_a") < F.col("first_b")
-    pairs = ordered.select(F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("later"),
-                           F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("earlier"), "different")
     best, drop_best = pin_for_now(pairs.groupBy("later").agg(F.min_by("earlier", F.struct("different", "earlier")).alias("earlier")), "best")
-    settled = pin(similar(best), "settled")
-    others = pairs.select("later", "earlier").join(settled, "later", "left_anti").join(best, ["later", "earlier"], "left_anti")
-    # Most of these pairs are unlike, which sketches of more bits show without the sets.
-    sketches = full.drop("set")
-    for side in ("later", "earlier"):
-        others = others.join(bounded_broadcast(sketches.select(F.col("id").alias(side), F.struct("size", *_LANES).alias(f"of_{side}"))), side)
-    sizes = F.col("of_later.size"), F.col("of_earlier.size")
-    different = sum(F.bit_count(F.col(f"of_later.{lane}").bitwiseXOR(F.col(f"of_earlier.{lane}"))) for lane in _LANES)
-    others = others.where(different <= sizes[0] + sizes[1] - 2 * _shared(percent, *sizes)).select("later", "earlier")
-    later = settled.unionAll(pin(similar(others), "settled-later")).withColumnRenamed("later", "id")
-    for drop in (drop_candidates, drop_places, drop_sets, drop_best):
+    by_best = similar(best)
+    others, drop_others = pin_for_now(pairs.select("later", "earlier").join(by_best, "later", "left_anti").join(best, ["later", "earlier"], "left_anti"), "others")
+    later = settled.unionAll(by_best).unionAll(similar(others)).withColumnRenamed("later", "id")
+    for drop in (drop_pairs, drop_best, drop_others, drop_classes):
         drop()
 
     # A class goes as a whole when an earlier one is similar, else all but its first line.
