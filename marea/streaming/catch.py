@@ -3,25 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marea.operators.catch import OBS_COLUMNS, OBS_KEY, revision_rank, updated_at
+from marea.operators.catch import OBS_KEY, latest_revision, revision_rank
 from marea.session import fresh_dir
-from marea.streaming.keyed import KeyedTable, run_to_end
+from marea.streaming.keyed import RANK, KeyedTable
 
 
 def stream_latest_revisions(obs: DataFrame, table: KeyedTable, checkpoint: str) -> None:
     """Keeps per observation key the row ranking highest (latest update, then
     larger value); an older revision arriving late changes nothing."""
-    stamped = obs.withColumn("updated_at", updated_at(F.col("last_update")))
-    row = F.struct(*[F.col(c) for c in OBS_COLUMNS if c not in OBS_KEY], F.col("updated_at"))
-    best = stamped.groupBy(*OBS_KEY).agg(
-        F.max_by(row, revision_rank(stamped)).alias("_row"),
-        F.max(revision_rank(stamped)).alias("_rank"),
-    )
-    flat = best.select(*OBS_KEY, F.col("_rank"), *[F.col(f"_row.{c}").alias(c)
-                                                   for c in ["dataflow", "last_update", "obs_value", "obs_flag", "updated_at"]])
-    run_to_end(flat.writeStream.outputMode("update").foreachBatch(table.writer(checkpoint)), checkpoint)
+    def per_key(batch: DataFrame) -> DataFrame:
+        latest = latest_revision(batch)
+        return latest.withColumn(RANK, revision_rank(latest))
+
+    table.follow(obs, per_key, checkpoint)
 
 
 def catch_stream_latest_from(spark: SparkSession, landing: DataFrame) -> DataFrame:

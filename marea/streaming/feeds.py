@@ -12,7 +12,7 @@ from marea.operators.joins import prepared_lookup
 from marea.plans.feeds import commit_load
 from marea.session import fresh_dir, pin
 from marea.sources.warehouse import Warehouse
-from marea.streaming.keyed import KeyedTable, run_to_end, stream_id
+from marea.streaming.keyed import COUNTS, RANK, KeyedTable, run_to_end, stream_id
 
 STREAM_LOAD_PREFIX = "stream-"
 
@@ -64,28 +64,29 @@ def stream_latest_values(lines: DataFrame, territory: DataFrame, table: KeyedTab
     """Upserts, per (indicator, anno, regione_id), the value of the latest
     accepted line in arrival order (a later missing value overrides), with
     the number of versions seen."""
-    accepted = accepted_lines(classify_lines(lines, None, lookup=prepared_lookup(territory)))
+    lookup = prepared_lookup(territory)
     order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    latest = accepted.groupBy("indicator", F.col("year").alias("anno"), "regione_id").agg(
-        F.max_by(F.struct(F.col("value"), F.col("received_at"), F.col("file_path")), order).alias("_w"),
-        F.count(F.lit(1)).alias("versions"),
-    ).select("indicator", "anno", "regione_id", F.col("_w.value").alias("value"),
-             F.col("_w.received_at").alias("received_at"), F.col("_w.file_path").alias("file_path"),
-             "versions")
-    run_to_end(latest.writeStream.outputMode("update").foreachBatch(table.writer(checkpoint)), checkpoint)
+
+    def per_key(batch: DataFrame) -> DataFrame:
+        accepted = accepted_lines(classify_lines(batch, None, lookup=lookup))
+        latest = accepted.groupBy("indicator", F.col("year").alias("anno"), "regione_id").agg(
+            F.max_by(F.struct("value", order.alias(RANK)), order).alias("_w"),
+            F.struct(F.count(F.lit(1)).alias("versions")).alias(COUNTS))
+        return latest.select("indicator", "anno", "regione_id", "_w.value", f"_w.{RANK}.received_at", f"_w.{RANK}.file_path", f"_w.{RANK}", COUNTS)
+
+    table.follow(lines, per_key, checkpoint)
 
 
 def stream_daily_arrivals(lines: DataFrame, table: KeyedTable, checkpoint: str) -> None:
-    """Running counts per feed, day and file; no line is dropped for lateness."""
-    per_file = lines.groupBy(
+    """Counts per feed, day and file; no line is dropped for lateness."""
+    table.follow(lines, lambda batch: batch.groupBy(
         feed_name(F.col("file_path")).alias("feed"),
         F.col("received_at").cast("date").alias("day"),
         "file_path",
-    ).agg(
+    ).agg(F.struct(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(is_missing_value(F.col("valore")), 1)).alias("missing"),
-    )
-    run_to_end(per_file.writeStream.outputMode("update").foreachBatch(table.writer(checkpoint)), checkpoint)
+    ).alias(COUNTS)), checkpoint)
 
 
 def daily_arrivals(table: KeyedTable) -> DataFrame:

@@ -1,11 +1,15 @@
 """A keyed table updated by a stream, exactly once.
 
-Each micro-batch writes its updated rows to its own `batch=<id>` partition
-with dynamic partition overwrite. A batch replayed after a restart rewrites
-the same partition, so no update is applied twice and none is lost (Spark's
-checkpoint replays every batch not yet committed). Readers take, per key,
-the row of the highest batch: a groupBy with map-side `max_by`, so there is
-no read-modify-write of the table and no per-batch rewrite of old data.
+Each micro-batch is summed up by itself, to a row per key, and written to its own
+`batch=<id>` partition with dynamic partition overwrite. A batch replayed after a
+restart rewrites the same partition, so no update is applied twice and none is
+lost (Spark's checkpoint replays every batch not yet committed). Readers merge
+the rows of a key. So a batch costs what it brings: no stored row is read or
+written again, and the stream keeps no state besides the table.
+
+Two columns of a batch say how rows of a key merge. The row with the highest
+`_rank` stays; without that column, the row of the last batch. The numbers in the
+struct `_counts` add up over all batches.
 """
 
 from __future__ import annotations
@@ -24,24 +28,28 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(read_small_text(spark, f"{checkpoint}/metadata"))["id"]
 
 
+RANK, COUNTS = "_rank", "_counts"
+
+
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
 
-    def writer(self, checkpoint: str) -> Callable[[DataFrame, int], None]:
-        """The batch writer of the one stream that may update this table: the
-        batches of another would take the places of the first stream's."""
-        def write(rows: DataFrame, batch_id: int) -> None:
-            stream, marker = stream_id(self.spark, checkpoint), f"{self.path}/_stream"
+    def follow(self, stream: DataFrame, per_key: Callable[[DataFrame], DataFrame], checkpoint: str) -> None:
+        """Merges a stream into the table, to its end; `per_key` sums a batch up.
+        Only one stream may update a table: the batches of another would take
+        the places of the first stream's."""
+        def update(batch: DataFrame, batch_id: int) -> None:
+            stream_now, marker = stream_id(self.spark, checkpoint), f"{self.path}/_stream"
             owner = read_small_text(self.spark, marker)
-            if owner and owner != stream:
+            if owner and owner != stream_now:
                 raise ValueError(f"{self.path} is updated by a stream with another checkpoint")
             if not owner:
-                write_small_text(self.spark, marker, stream)
-            self.write_batch(rows, batch_id)
-        return write
+                write_small_text(self.spark, marker, stream_now)
+            self.write_batch(per_key(batch), batch_id)
+        run_to_end(stream.writeStream.foreachBatch(update), checkpoint)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Rebalanced: a batch's few updated keys make a few files, not one
@@ -53,11 +61,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         raw = self.spark.read.parquet(self.path)
-        values = [c for c in raw.columns if c not in self.keys and c != "batch"]
-        latest = raw.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), "batch").alias("_row")
-        )
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+        values = [c for c in raw.columns if c not in (*self.keys, "batch", RANK, COUNTS)]
+        counts = raw.schema[COUNTS].dataType.names if COUNTS in raw.columns else []
+        kept = [F.max_by(F.struct(*values), RANK if RANK in raw.columns else "batch").alias("_row")] if values else []
+        merged = raw.groupBy(*self.keys).agg(*kept, *[F.sum(f"{COUNTS}.{c}").alias(c) for c in counts])
+        return merged.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values], *counts)
 
 
 def run_to_end(query_builder, checkpoint: str):

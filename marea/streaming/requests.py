@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marea.session import fresh_dir
-from marea.streaming.keyed import KeyedTable, run_to_end
+from marea.streaming.keyed import COUNTS, KeyedTable
 
 
 def stream_hourly_calls(calls: DataFrame, table: KeyedTable, checkpoint: str) -> None:
-    """Running calls and ranged calls per (path, hour); no call is dropped
-    for lateness, so no watermark bounds the (small) state."""
+    """Calls and ranged calls per (path, hour); no call is dropped for lateness."""
     ranged = (F.coalesce(F.col("da_anno"), F.lit(0)) != 0) & (F.coalesce(F.col("a_anno"), F.lit(0)) != 0)
     # Cut from the written time: date_trunc would go through the session's time zone.
     hour = F.concat(F.substring(F.col("called_at").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
-    hourly = calls.groupBy("path", hour.alias("hour")).agg(
+    table.follow(calls, lambda batch: batch.groupBy("path", hour.alias("hour")).agg(F.struct(
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(ranged, 1)).alias("ranged"),
-    )
-    run_to_end(hourly.writeStream.outputMode("update").foreachBatch(table.writer(checkpoint)), checkpoint)
+    ).alias(COUNTS)), checkpoint)
 
 
 def api_calls_hourly_from(spark: SparkSession, landing: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from marea.model import PRODUCTIVITY
 from marea.operators.catch import latest_revision
 from marea.plans.feeds import load_feeds
-from marea.session import fresh_dir
+from marea.session import fresh_dir, path_exists
 from marea.sources.warehouse import Warehouse
 from marea.streaming.catch import stream_latest_revisions
 from marea.streaming.feeds import stream_feed_load, streamed_rows, stream_latest_values
@@ -105,6 +105,26 @@ def test_replaying_a_batch_applies_it_once(spark):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 7.0), (2, 6.0)]
 
 
+def test_counts_add_up_and_the_highest_rank_stays(spark):
+    table = KeyedTable(spark, fresh_dir(spark, "t-keyed"), ["k"])
+    schema = "k int, v string, _rank struct<at: int>, _counts struct<n: bigint>"
+    for batch_id, rows in enumerate([[(1, "new", (9,), (2,)), (2, None, (1,), (1,))], [(1, "old", (3,), (5,))]]):
+        for _ in range(2):
+            table.write_batch(spark.createDataFrame(rows, schema), batch_id)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "new", 7), (2, None, 1)]
+
+
+def test_latest_values_keep_no_streaming_state(spark):
+    landing, ckpt = fresh_dir(spark, "t-landing"), fresh_dir(spark, "t-ckpt")
+    table = KeyedTable(spark, fresh_dir(spark, "t-keyed"), ["indicator", "anno", "regione_id"])
+    for k in (1, 0):
+        _file(spark, landing, k, _feed_rows(k))
+        stream = landing_stream(spark, landing, spark.createDataFrame([], LINE_SCHEMA).schema, files_per_batch=1)
+        stream_latest_values(stream, _territory(spark), table, ckpt)
+    assert sorted((r.anno, r.value, r.versions) for r in table.read().collect()) == [(2002, 1.2, 2), (2003, None, 2), (2004, 1.4, 2), (2005, 1.5, 2)]
+    assert not path_exists(spark, f"{ckpt}/state")
+
+
 def _series(frames):
     return sorted((r.series, r.anno, r.area_geografica or "", r.value) for r in stack_series(frames).collect())
 
