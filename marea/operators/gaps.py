@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from marea.functions.numeric import nan_to_null
 from marea.operators.ordering import indexed
+from marea.sources.tables import TASK_ROWS, spread_by_key
 
-DEFAULT_BUCKET_ROWS = 1 << 20
+DEFAULT_BUCKET_ROWS = TASK_ROWS
 # Most buckets a fill uses; beyond it buckets grow, so the table of bucket
 # edges that is broadcast stays bounded whatever the input size.
 MAX_BUCKETS = 100_000
@@ -55,8 +56,7 @@ def nearest_anchors(df: DataFrame, value_col: str, order_cols: list,
     spread = max(MIN_BUCKET_ROWS, -(-rows // (cores * BUCKETS_PER_CORE)))
     bucket_rows = max(min(int(bucket_rows), spread), -(-rows // MAX_BUCKETS))
     base = (
-        numbered
-        .withColumn("_b", F.expr(f"(_g - 1) div {bucket_rows}"))
+        spread_by_key(numbered.withColumn("_b", F.expr(f"(_g - 1) div {bucket_rows}")), rows, "_b")
         .withColumn("_seg", _segment(segment_cols))
         .withColumn("_anchor", F.when(value.isNotNull(),
                                       F.struct(F.col("_g").alias("g"), value.alias("v"))))

@@ -1,5 +1,6 @@
 """Spreading under-split inputs before CPU-heavy parsing."""
 
+from marea.sources import tables
 from marea.sources.tables import spread_input
 
 
@@ -17,3 +18,10 @@ def test_an_input_split_over_the_cores_is_left_alone(spark):
     cores = spark.sparkContext.defaultParallelism
     df = spark.range(0, 1000, 1, cores)
     assert spread_input(df) is df
+
+
+def test_large_tables_are_cut_into_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 10)
+    rows = spark.range(1000)
+    assert tables.spread_by_key(rows, 1000, "id").rdd.getNumPartitions() == 100
+    assert tables.spread_by_key(rows, 20, "id") is rows
