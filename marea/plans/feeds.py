@@ -119,16 +119,20 @@ def feed_quality_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per file: line count and lines failing each check, counted independently."""
     tables = TableSet(spark, sf_dir)
     checked = resolve_names(parse_lines(tables.feed_lines()), "regione", tables.territory())
-    per_file = checked.groupBy("file_path").agg(
+    # Counted per header first: with counts alone, lines are grouped as they
+    # come, while the smallest text of a group needs them sorted.
+    counted = checked.groupBy("file_path", "header", F.col("indicator").isNotNull().alias("mapped")).agg(
         F.min("received_at").alias("received_at"),
-        F.min("header").alias("header"),
-        F.max(F.col("indicator").isNotNull()).alias("mapped"),
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("year").isNull(), 1)).alias("bad_year"),
         F.count(F.when(F.col("regione_id").isNull(), 1)).alias("unknown_region"),
         F.count(F.when(F.col("bad_value"), 1)).alias("bad_value"),
         F.count(F.when(F.col("missing"), 1)).alias("missing"),
     )
+    counts = ["lines", "bad_year", "unknown_region", "bad_value", "missing"]
+    per_file = counted.groupBy("file_path").agg(
+        F.min("received_at").alias("received_at"), F.min("header").alias("header"), F.max("mapped").alias("mapped"),
+        *[F.sum(c).alias(c) for c in counts])
     return per_file.select("file_path", "received_at", "header", "mapped", "lines",
                            "bad_year", "unknown_region", "bad_value", "missing")
 
