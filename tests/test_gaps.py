@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marea.operators.gaps import gap_runs, interpolate
+from marea.operators.gaps import gap_runs, interpolate, nearest_anchors
+from marea.sources import tables
 
 
 def _frame(spark, values, ids=None, segments=None):
@@ -75,3 +76,13 @@ def test_gap_runs(spark):
     runs = gap_runs(df, "v", ["id"], "id", bucket_rows=2).orderBy("first_id").collect()
     assert [(r.first_id, r.last_id, r.length, r.before_value, r.after_value) for r in runs] == [
         (10, 10, 1, None, 1.0), (30, 40, 2, 1.0, 7.0), (60, 60, 1, 7.0, None)]
+
+
+def test_segments_spread_over_many_tasks_fill_alike(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 20)
+    rows = [(name, i, None if i % 3 else float(i * slope)) for name, slope in (("a", 1), ("b", -2)) for i in range(100)]
+    df = spark.createDataFrame(rows, "name string, year int, v double")
+    anchored = nearest_anchors(df, "v", ["year"], ["name"], bucket_rows=5)
+    assert anchored.rdd.getNumPartitions() == 10
+    found = {(r.name_, r.year): r.v for r in interpolate(df, "v", ["year"], ["name"], bucket_rows=5).withColumnRenamed("name", "name_").collect()}
+    assert found == {(name, i): i * slope for name, slope in (("a", 1), ("b", -2)) for i in range(100)}
