@@ -193,7 +193,8 @@ def commit_load(warehouse: Warehouse, classified: DataFrame, load_id: str, key:
     tables and to the quarantine. All of it takes effect at once, together with the
     note that the load `key` is done."""
     with warehouse.change() as change:
-        numbered = pin(number_per_indicator(accepted_lines(classified), last_ids_of(change)), "numbered", partition_by=("indicator",))
+        # In the order of indicators, so reading one skips most of the others without folders, which would need a sort.
+        numbered = pin(number_per_indicator(accepted_lines(classified), last_ids_of(change)), "numbered")
         last_ids = dict(numbered.groupBy("indicator").agg(F.max("id")).collect())  # a row per indicator
         for ind in INDICATORS:
             if ind.key in last_ids:
