@@ -1,54 +1,40 @@
 """Removal of lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-1. A line becomes the set of its words, rarest first. Lines with the same set
-   form a class.
-2. Each class first meets the earliest lines that hold some of its rare words.
-   This settles most copies in a large group of near copies, so that the group
-   does not meet itself pair by pair.
-3. The classes still open are joined with all others on the rarest words of
-   both, their prefixes. Pairs drop out by their lengths, by the places of a
-   shared word, by their sketches, and when their prefixes share too few words.
-4. The pairs left are compared on their full sets, each line's most promising
-   one first. Of two similar lines, the later one goes.
+1. A line becomes the set of its words, longest first, since long words are
+   mostly rare. Lines with the same set form a class, numbered by first place.
+2. Two neighbours in a set make a key. A word that only one of two sets has
+   parts at most one pair of neighbours, so similar sets share a key near their
+   starts. Most keys belong to one class and go at once.
+3. Each class first meets the earliest classes that hold its keys. This settles
+   most copies in a large group of near copies, so that the group does not meet
+   itself pair by pair.
+4. The classes still open meet all earlier ones that share enough keys.
+   Candidates are compared on their full sets. Of two similar lines, the later one goes.
 
 All of it is DataFrame work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marea.operators.joins import bounded_broadcast
 from marea.session import pin, pin_for_now
 
-# Word frequencies are counted in this many groups of words, by hash.
-FREQUENCY_GROUPS = 1 << 16
-
 
 def _spoken(text: Column) -> Column:
     """The words of a text in lower case, split at blanks. Neighbouring blanks leave empty words."""
     return F.split(F.replace(F.replace(F.lower(text), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ")
 
 
-def _group(word_hash: Column) -> Column:
-    return F.pmod(word_hash, F.lit(FREQUENCY_GROUPS)).cast("int")
-
-
-def _magnitudes(texts: DataFrame) -> Column:
-    """For each group of words, the power of two of how often they occur: a
-    constant array of FREQUENCY_GROUPS numbers, whatever the size of the corpus."""
-    words = texts.select(F.explode(_spoken(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
-    often = words.groupBy(_group(F.xxhash64("word")).alias("at")).count()
-    found = dict(map(tuple, often.select("at", F.floor(F.log2("count")).cast("int")).collect()))
-    return F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(FREQUENCY_GROUPS))), ",").cast("array<bigint>")
+def _set(line: Column) -> Column:
+    """The different words of a line as sorted numbers, longest first: what the
+    length lacks to 63, then the hash."""
+    def number(word: Column) -> Column:
+        return F.shiftleft((63 - F.least(F.octet_length(word), F.lit(63))).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 7))
 
-
-def _set(line: Column, magnitudes: Column) -> Column:
-    """The different words of a line as sorted numbers, rarest first: the
-    magnitude of the frequency, then the hash."""
-    words = F.array_remove(F.array_distinct(F.transform(_spoken(line), lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
-    return F.sort_array(F.transform(words, lambda word: F.shiftleft(F.get(magnitudes, _group(word)), 57).bitwiseOR(F.shiftrightunsigned(word, 7))))
+    return F.sort_array(F.array_remove(F.array_distinct(F.transform(_spoken(line), number)), number(F.lit(""))))
 
 
 def _half(word: Column) -> Column:
@@ -63,6 +49,33 @@ def _shared(percent: int, a: Column, b: Column) -> Column:
 _PLACE = ("doc", "text_id", "line")  # the order of lines in the corpus
 
 
+def _start(percent: int, size: Column) -> Column:
+    """How many words from its start a set makes keys of.
+
+    Let one set have `a` words that the other lacks, and the other `b`. Of the
+    first a + b + 1 shared words, one follows its forerunner in both sets. At
+    most `a` others come before it, so it is among the first 2a + b + 1. Up to
+    50 percent there may be too few shared words for that, and keys are single words."""
+    rest = (100 - percent) * size
+    return (F.floor((2 * rest if percent > 50 else rest) / F.lit(100)) + 1).cast("int")
+
+
+def _keys(percent: int) -> Column:
+    """A key for each word of `start`: the word and the one before it."""
+    if percent <= 50:
+        return F.transform("start", lambda word: word.cast("long"))
+    return F.transform("start", lambda word, i: F.shiftleft(F.coalesce(F.get("start", i - 1), F.lit(-1)).cast("long"), 32).bitwiseOR(word.cast("long")))
+
+
+def _keys_needed(percent: int, a: str, b: str) -> Column:
+    """Keys that two similar sets share at least."""
+    if percent <= 50:
+        return F.lit(1)
+    x, y = F.col(f"{a}.size"), F.col(f"{b}.size")
+    shared = _shared(percent, x, y)
+    return F.least(_start(percent, x) - (x - shared), _start(percent, y) - (y - shared), shared) - (x + y - 2 * shared)
+
+
 def _different(a: str, b: str) -> Column:
     """The number of bits in which two sketches differ, at most the number of words only one set has."""
     return F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
@@ -73,43 +86,30 @@ def _may_match(percent: int, a: str, b: str) -> Column:
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & (_different(a, b) <= x + y - 2 * _shared(percent, x, y))
 
 
-def _earliest_holders(classes: DataFrame, percent: int) -> DataFrame:
-    """(later, earlier): for each class the most promising of the earliest
-    classes that hold one of three words of its prefix. The words come from the
-    prefix's end, since the very rarest ones are often in no other line."""
-    some = F.array_compact(F.array(*[F.get("prefix", F.size("prefix") - i) for i in (1, 3, 5)]))
-    held = classes.select(F.struct("first", "id", "size", "sketch").alias("line"), F.explode(F.array_distinct(some)).alias("word"))
-    holders = held.groupBy("word").agg(F.min("line").alias("holder"), F.count("*").alias("lines")).where("lines > 1")
-    met = held.join(holders, "word").where((F.col("line.id") != F.col("holder.id")) & _may_match(percent, "line", "holder"))
-    return met.groupBy(F.col("line.id").alias("later")).agg(
-        F.min_by("holder.id", F.struct(_different("line", "holder"), "holder.id")).alias("earlier"))
-
-
-def _candidates(open_classes: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
-    """(later, earlier, different): pairs that may be similar, with a later
-    class that is still open, and the number of bits in which their sketches differ."""
-    def entries(classes: DataFrame, *more: str) -> DataFrame:
-        return classes.select("id", "size", "sketch", *more, F.posexplode("prefix").alias("at", "word"))
-
-    def pairs(a: DataFrame, b: DataFrame, order: Column) -> DataFrame:
-        x, y, at_x, at_y = (F.col(c) for c in ("a.size", "b.size", "a.at", "b.at"))
-        # All words that both sets have up to a shared one, and all after it, must be enough.
-        enough = F.least(at_x, at_y) + F.least(x - at_x, y - at_y) >= _shared(percent, x, y)
-        # Beyond their prefixes, two sets share at most what the larger one has there.
-        needed = _shared(percent, x, y) + 1 - F.ceil(percent * F.greatest(x, y) / F.lit(100))
-        found = a.alias("a").join(b.alias("b"), (F.col("a.word") == F.col("b.word")) & order & _may_match(percent, "a", "b") & enough)
-        return found.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"), needed.alias("needed"), _different("a", "b").alias("different")
-                             ).count().where("count >= needed").select("a", "b", "different")
-
-    once = entries(open_classes)  # the same rows on both sides, so they are shuffled once
-    among = pairs(once, once, F.col("a.id") < F.col("b.id"))
-    for side in ("a", "b"):
-        among = among.join(open_classes.select(F.col("id").alias(side), F.col("first").alias(f"first_{side}")), side)
-    a_first = F.col("first_a") < F.col("first_b")
-    among = among.select(F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("later"),
-                         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("earlier"), "different")
-    with_settled = pairs(entries(open_classes, "first"), bounded_broadcast(entries(settled, "first")), F.col("a.first") > F.col("b.first"))
-    return among.unionAll(with_settled.toDF("later", "earlier", "different"))
+def _shared_keys(classes: DataFrame, percent: int) -> DataFrame:
+    """(key, class): the keys that several classes hold, with each of them."""
+    same = Window.partitionBy("key")
+    held = classes.select("number", F.explode(_keys(percent)).alias("key"))
+    held = held.select("key", "number", F.min("number").over(same).alias("low"), F.max("number").over(same).alias("high")).where("low < high")
+    return held.select("key", "number").join(classes.select("number", "size", "sketch"), "number").select(
+        "key", F.struct("number", "size", "sketch").alias("class"))
+
+
+def _earliest_holders(held: DataFrame, percent: int) -> DataFrame:
+    """(later, earlier): for each class the most promising of the earliest classes that hold its keys."""
+    met = held.select("class", F.min("class").over(Window.partitionBy("key")).alias("holder"))
+    return met.where((F.col("class.number") > F.col("holder.number")) & _may_match(percent, "class", "holder")).groupBy(
+        F.col("class.number").alias("later")).agg(
+        F.min_by("holder.number", F.struct(_different("class", "holder"), "holder.number")).alias("earlier"))
+
+
+def _candidates(held: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
+    """(later, earlier): classes that are still open with all earlier ones that may be similar."""
+    still_open = held.withColumn("later", F.col("class.number")).join(settled, "later", "left_anti")
+    met = still_open.select("key", F.col("class").alias("a")).join(held.select("key", F.col("class").alias("b")), "key").where(
+        (F.col("a.number") > F.col("b.number")) & _may_match(percent, "a", "b"))
+    return met.groupBy(F.col("a.number").alias("later"), F.col("b.number").alias("earlier"), _keys_needed(percent, "a", "b").alias("needed")
+                       ).count().where("count >= needed").select("later", "earlier")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -121,50 +121,43 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     without words stay. text_id is a hash of the text; rows that share doc_id
     and text count as one document."""
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    magnitudes = _magnitudes(texts)
     doc = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc")
     said = texts.select(doc, F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("line", "said"))
     # An explode of one element: Catalyst would else repeat the costly set in each column and filter that uses it.
-    found_set = F.explode(F.array(_set(F.col("said"), magnitudes))).alias("set")
+    found_set = F.explode(F.array(_set(F.col("said")))).alias("set")
 
     size = F.size("set")
     bits = F.aggregate("set", F.lit(0).cast("long"), lambda found, word: found.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int"))))
-    rarest = F.slice("set", F.lit(1), (size - F.ceil(percent * size / F.lit(100)) + 1).cast("int"))
     # Half a hash is enough to find candidates; the full sets decide.
-    prefix = F.transform(rarest, _half)
+    start = F.transform(F.slice("set", F.lit(1), _start(percent, size)), _half)
     lines = pin(said.select(*_PLACE, found_set).where(size > 0).select(
-        *_PLACE, F.xxhash64("set").alias("id"), size.alias("size"), bits.alias("sketch"), prefix.alias("prefix")), "lines")
+        *_PLACE, F.xxhash64("set").alias("id"), size.alias("size"), bits.alias("sketch"), start.alias("start")), "lines")
     first = F.min(F.struct(*_PLACE)).alias("first")
-    classes, drop_classes = pin_for_now(lines.groupBy("id").agg(first, *[F.first(c).alias(c) for c in ("size", "sketch", "prefix")]), "classes")
-    # A word more or less already makes the shortest sets too different: only equal ones repeat each other.
-    comparable = classes.where(100 * F.col("size") >= percent * (F.col("size") + 1))
+    classes = lines.groupBy("id").agg(first, *[F.first(c).alias(c) for c in ("size", "sketch", "start")])
+    # Sorted, so that numbers follow the order of the classes' first lines.
+    classes, drop_classes = pin_for_now(classes.orderBy("first").withColumn("number", F.monotonically_increasing_id()), "classes")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Later lines of the pairs whose full sets are similar."""
-        wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
-        places = classes.join(wanted, "id").select("id", "first.*")
-        full = said.join(bounded_broadcast(places), list(_PLACE)).groupBy("id").agg(F.first("said").alias("said"))
-        full, drop_sets = pin_for_now(full.select("id", found_set), "sets")
+        """Later classes of the pairs whose full sets are similar."""
+        wanted = pairs.select("later").unionAll(pairs.select("earlier")).distinct().withColumnRenamed("later", "number")
+        places = classes.join(wanted, "number").select("number", "first.*")
+        full = said.join(bounded_broadcast(places), list(_PLACE)).groupBy("number").agg(F.first("said").alias("said"))
+        full, drop_sets = pin_for_now(full.select("number", found_set), "sets")
         for side in ("later", "earlier"):
-            pairs = pairs.join(full.select(F.col("id").alias(side), F.col("set").alias(f"set_{side}")), side)
+            pairs = pairs.join(full.select(F.col("number").alias(side), F.col("set").alias(f"set_{side}")), side)
         sets = F.col("set_later"), F.col("set_earlier")
         found = pin(pairs.where(F.size(F.array_intersect(*sets)) >= _shared(percent, *map(F.size, sets))).select("later").distinct(), "settled")
         drop_sets()
         return found
 
-    holders, drop_holders = pin_for_now(_earliest_holders(comparable, percent), "holders")
+    # A word more or less already makes the shortest sets too different: only equal ones repeat each other.
+    held, drop_held = pin_for_now(_shared_keys(classes.where(100 * F.col("size") >= percent * (F.col("size") + 1)), percent), "keys")
+    holders, drop_holders = pin_for_now(_earliest_holders(held, percent), "holders")
     settled = similar(holders)
-    drop_holders()
-    ids = bounded_broadcast(settled.withColumnRenamed("later", "id"))
-    pairs, drop_pairs = pin_for_now(_candidates(comparable.join(ids, "id", "left_anti"), comparable.join(ids, "id", "left_semi"), percent), "candidates")
-    # One similar line before it settles a line. So each line meets its most
-    # promising candidate first, and only lines that this leaves open meet the others.
-    best, drop_best = pin_for_now(pairs.groupBy("later").agg(F.min_by("earlier", F.struct("different", "earlier")).alias("earlier")), "best")
-    by_best = similar(best)
-    others, drop_others = pin_for_now(pairs.select("later", "earlier").join(by_best, "later", "left_anti").join(best, ["later", "earlier"], "left_anti"), "others")
-    later = settled.unionAll(by_best).unionAll(similar(others)).withColumnRenamed("later", "id")
-    for drop in (drop_pairs, drop_best, drop_others, drop_classes):
+    pairs, drop_pairs = pin_for_now(_candidates(held, settled, percent).join(holders, ["later", "earlier"], "left_anti"), "candidates")
+    later = pin(classes.join(settled.unionAll(similar(pairs)).withColumnRenamed("later", "number"), "number").select("id"), "later")
+    for drop in (drop_held, drop_holders, drop_pairs, drop_classes):
         drop()
 
     # A class goes as a whole when an earlier one is similar, else all but its first line.

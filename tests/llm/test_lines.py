@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from marea.llm import lines
 from marea.llm.lines import without_repeated_lines
+from marea.session import pin_for_now
 
 
 def expected(rows, percent):
@@ -56,3 +58,21 @@ def test_short_lines_are_compared(spark):
             (4, "one two three four five\nall rights"), (5, "first")]
     found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "second\n", 3: rows[2][1], 4: "all rights", 5: ""}
+
+
+def test_lines_with_the_same_rare_words_are_no_candidates(spark, monkeypatch):
+    """Long, different lines (made up) that share 25 rare words among 175 common ones."""
+    rng = random.Random(4)
+    rare, common = [f"r{i:05}" for i in range(25)], [f"c{i:05}" for i in range(2000)]
+    rows = [(i, " ".join(rare + rng.sample(common, 175))) for i in range(60)] + [(60, " ".join(common * 100))]
+    counts = {}
+
+    def counted(df, prefix):
+        stored, drop = pin_for_now(df, prefix)
+        counts[prefix] = stored.count()
+        return stored, drop
+
+    monkeypatch.setattr(lines, "pin_for_now", counted)
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == dict(rows)
+    assert counts["candidates"] < len(rows)
