@@ -27,7 +27,7 @@ from marea.session import pin
 
 # Texts are aligned in runs of about this many characters; a longer text forms a
 # run of its own.
-RUN_CHARS = 1 << 20
+RUN_CHARS = 1 << 18
 
 # Ends that a piece of the merge takes.
 PIECE = 256
