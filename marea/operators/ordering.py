@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marea.session import pin
+from marea.session import parts_by_size, pin
 
 _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
@@ -31,7 +31,8 @@ def indexed(df: DataFrame, order_cols: list, name: str = "_g",
     """`global_index` that also returns the row count."""
     spark = df.sparkSession
     sorted_rows = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
-    pinned = pin(sorted_rows, "ordered")
+    with parts_by_size(spark):
+        pinned = pin(sorted_rows, "ordered")
     # One row per partition of the sort: bounded by the partition count, so
     # it is collected and sent back as a small local table.
     counts = sorted(

@@ -16,3 +16,16 @@ def test_numbers_are_consecutive_for_any_partitioning(spark):
 
 def test_empty_input(spark):
     assert global_index(spark.range(0), ["id"]).count() == 0
+
+
+def test_tasks_follow_the_size_of_the_table(spark):
+    """One shuffle partition in the session does not put the whole sort into one task."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        numbered = global_index(spark.range(300_000).select(F.sha2(F.col("id").cast("string"), 256).alias("key")), ["key"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(numbered.inputFiles()) > 1
+    found = numbered.agg(F.min("_g"), F.max("_g"), F.countDistinct("_g")).first()
+    assert tuple(found) == (1, 300_000, 300_000)
