@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from marea.functions.feeds import is_missing_value
 from marea.operators.ordering import global_index
+from marea.session import parts_by_size
 
 CSV_OPTIONS = {
     "header": "true",
@@ -28,8 +29,9 @@ CSV_OPTIONS = {
 
 def write_snapshot(rows: DataFrame, order_cols: list[str], columns: list[str], path: str) -> None:
     """Overwrites the snapshot at `path` with `columns`, rows in `order_cols` order."""
-    (rows.orderBy(*order_cols).select(*columns)
-     .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+    with parts_by_size(rows.sparkSession):
+        (rows.orderBy(*order_cols).select(*columns)
+         .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
 
 
 def snapshot_value(valore_col: str = "valore"):
