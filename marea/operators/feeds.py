@@ -66,18 +66,20 @@ def latest_lines(accepted: DataFrame) -> DataFrame:
 def number_per_indicator(accepted: DataFrame, bases: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Ids per indicator: the indicator's base (stored maximum) + 1, 2, … in
     arrival order. `bases` has one row per indicator: indicator, _base. Columns
-    named in `keep` stay."""
-    cols = ["indicator", *ARRIVAL_ORDER, "year", "regione_id", "value", *keep]
-    indexed = global_index(accepted.select(*cols), ["indicator", *ARRIVAL_ORDER])
-    # One row per indicator: broadcast without a size question.
-    firsts = indexed.groupBy("indicator").agg(F.min("_g").alias("_g0"))
+    named in `keep` stay. The numbered rows are stored, so they can be read repeatedly."""
+    cols = dict.fromkeys(["indicator", *ARRIVAL_ORDER, "year", "regione_id", "value", *keep])
+    unused = tuple(c for c in ARRIVAL_ORDER if c not in ("received_at", *keep))
+    indexed = global_index(accepted.select(*cols), ["indicator", *ARRIVAL_ORDER], drop=unused)
+    # One row per indicator, found once for all reads.
+    firsts = indexed.groupBy("indicator").agg(F.min("_g").alias("_g0")).collect()
+    firsts = accepted.sparkSession.createDataFrame(firsts, "indicator string, _g0 long")
     starts = F.broadcast(firsts.join(F.broadcast(bases), "indicator", "left"))
     out = indexed.join(starts, "indicator")
     return out.select(
         "indicator",
         (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_g") - F.col("_g0") + 1).cast("long").alias("id"),
         F.col("year").alias("anno"), "regione_id", F.col("value").alias("valore"),
-        *ARRIVAL_ORDER, *keep,
+        "received_at", *keep,
     )
 
 

@@ -27,10 +27,10 @@ def _part(c: Column) -> Column:
 
 
 def indexed(df: DataFrame, order_cols: list, name: str = "_g",
-            start: int | Column = 0) -> tuple[DataFrame, int]:
+            start: int | Column = 0, drop: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
     """`global_index` that also returns the row count."""
     spark = df.sparkSession
-    sorted_rows = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
+    sorted_rows = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id()).drop(*drop)
     with parts_by_size(spark):
         pinned = pin(sorted_rows, "ordered")
     # One row per partition of the sort: bounded by the partition count, so
@@ -55,10 +55,11 @@ def indexed(df: DataFrame, order_cols: list, name: str = "_g",
 
 
 def global_index(df: DataFrame, order_cols: list, name: str = "_g",
-                 start: int | Column = 0) -> DataFrame:
+                 start: int | Column = 0, drop: tuple[str, ...] = ()) -> DataFrame:
     """Adds `name` = start + 1, 2, … in the order of `order_cols`.
 
     Rows that tie on every order column get distinct numbers in an arbitrary
     order. The order columns should make the order total where that matters.
+    Columns in `drop` only serve the order; the result is without them.
     """
-    return indexed(df, order_cols, name, start)[0]
+    return indexed(df, order_cols, name, start, drop)[0]

@@ -100,7 +100,7 @@ def recover_quarantine(warehouse: Warehouse, territory: DataFrame) -> DataFrame:
     checked = pin(classify_lines(repaired, territory), "rechecked")
     with warehouse.change() as change:
         accepted = accepted_lines(checked).withColumn("first_reason", F.col("_line.reason"))
-        found = pin(number_per_indicator(accepted, last_ids_of(change), keep=("first_reason",)), "recovered")
+        found = pin(number_per_indicator(accepted, last_ids_of(change), keep=("file_path", "line_no", "first_reason")), "recovered")
         last_ids = dict(found.groupBy("indicator").agg(F.max("id")).collect())  # a row per indicator
         for ind in INDICATORS:
             if ind.key in last_ids:

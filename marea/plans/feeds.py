@@ -194,7 +194,7 @@ def commit_load(warehouse: Warehouse, classified: DataFrame, load_id: str, key:
     note that the load `key` is done."""
     with warehouse.change() as change:
         # In the order of indicators, so reading one skips most of the others without folders, which would need a sort.
-        numbered = pin(number_per_indicator(accepted_lines(classified), last_ids_of(change)), "numbered")
+        numbered = number_per_indicator(accepted_lines(classified), last_ids_of(change))
         last_ids = dict(numbered.groupBy("indicator").agg(F.max("id")).collect())  # a row per indicator
         for ind in INDICATORS:
             if ind.key in last_ids:

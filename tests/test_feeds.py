@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marea.model import LABOUR, PRODUCTIVITY
 from marea.operators.feeds import classify_lines, parse_lines
 from marea.plans.feeds import load_feeds, seed_dimension
+from marea.session import child_names, shared_dir
 from marea.sources.snapshots import read_snapshot
 from marea.plans.feeds import export_snapshots
 from marea.sources.warehouse import Warehouse
@@ -116,3 +117,12 @@ def test_seeding_twice_adds_nothing(spark):
     seed_dimension(wh, pairs)
     seed_dimension(wh, pairs)
     assert sorted(tuple(r) for r in wh.read_dimension().collect()) == [(1, "Porto Xa", "Levante"), (2, "Capo d'Erba", "Ponente")]
+
+
+def test_a_load_stores_its_numbered_rows_once(spark):
+    rows = [("landing/produttivita/a.csv", n, T0, PROD, "2001", "Porto Xa", str(n)) for n in (2, 3)]
+    before = set(child_names(spark, f"{shared_dir(spark)}/marea"))
+    loaded = load_feeds(Warehouse.fresh(spark), _lines(spark, rows), _territory(spark))
+    assert sorted((r.id, r.valore) for r in loaded.collect()) == [(1, 2.0), (2, 3.0)]
+    made = set(child_names(spark, f"{shared_dir(spark)}/marea")) - before
+    assert sorted(name.rpartition("-")[0] for name in made) == ["classified", "ordered", "warehouse"]
