@@ -55,8 +55,9 @@ def nearest_anchors(df: DataFrame, value_col: str, order_cols: list,
     cores = df.sparkSession.sparkContext.defaultParallelism
     spread = max(MIN_BUCKET_ROWS, -(-rows // (cores * BUCKETS_PER_CORE)))
     bucket_rows = max(min(int(bucket_rows), spread), -(-rows // MAX_BUCKETS))
+    placed = numbered.withColumn("_b", F.expr(f"(_g - 1) div {bucket_rows}"))
     base = (
-        spread_by_key(numbered.withColumn("_b", F.expr(f"(_g - 1) div {bucket_rows}")), rows, "_b")
+        spread_by_key(placed, rows, "_b")
         .withColumn("_seg", _segment(segment_cols))
         .withColumn("_anchor", F.when(value.isNotNull(),
                                       F.struct(F.col("_g").alias("g"), value.alias("v"))))
@@ -71,9 +72,12 @@ def nearest_anchors(df: DataFrame, value_col: str, order_cols: list,
         .withColumn("_lnext", F.last("_anchor", ignorenulls=True).over(down))
     )
 
-    pieces = base.groupBy("_b", "_seg").agg(
+    # Over plain numbers, so that every task sums up the rows it reads without sorting or moving them.
+    at = F.when(value.isNotNull(), F.col("_g"))
+    pieces = placed.groupBy("_b", _segment(segment_cols).alias("_seg")).agg(
         F.min("_g").alias("lo"), F.max("_g").alias("hi"),
-        F.min("_anchor").alias("first"), F.max("_anchor").alias("last"),
+        F.when(F.count(at) > 0, F.struct(F.min(at).alias("g"), F.min_by(value, at).alias("v"))).alias("first"),
+        F.when(F.count(at) > 0, F.struct(F.max(at).alias("g"), F.max_by(value, at).alias("v"))).alias("last"),
     )
     buckets = pieces.groupBy("_b").agg(
         F.min_by(F.struct("_seg", "first"), "lo").alias("head"),

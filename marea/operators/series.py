@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 
 from marea.functions.numeric import mean_from_parts, present_count, present_sum
 from marea.model import SERIES, Indicator, Series
-from marea.operators.joins import join_territory
+from marea.operators.joins import BROADCAST_ROW_LIMIT, territory_areas
 
 
-def area_partials(facts: DataFrame, territory: DataFrame, measure: str) -> DataFrame:
+def area_partials(facts: DataFrame, territory: DataFrame, measure: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """anno, area_geografica, _sum, _n (present values).
 
-    Facts are reduced to one row per year and territory before the join, so
-    that a join by shuffle moves these few rows and not the facts."""
+    Facts meet a broadcast dimension first, so that every task reduces its own to
+    a row per year and area. Where the dimension is too large for that, they are
+    reduced to a row per year and territory before a join by shuffle."""
     v = F.col(measure)
-    by_territory = facts.groupBy("anno", "regione_id").agg(present_sum(v).alias("_sum"), present_count(v).alias("_n"))
-    return join_territory(by_territory, territory).groupBy("anno", "area_geografica").agg(
+    parts = present_sum(v).alias("_sum"), present_count(v).alias("_n")
+    if territory.count() <= max_rows:
+        return facts.join(F.broadcast(territory_areas(territory)), "regione_id").groupBy("anno", "area_geografica").agg(*parts)
+    by_territory = facts.groupBy("anno", "regione_id").agg(*parts)
+    return by_territory.join(territory_areas(territory), "regione_id").groupBy("anno", "area_geografica").agg(
         F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")
     )
 

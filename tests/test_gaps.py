@@ -86,3 +86,11 @@ def test_segments_spread_over_many_tasks_fill_alike(spark, monkeypatch):
     assert anchored.rdd.getNumPartitions() == 10
     found = {(r.name_, r.year): r.v for r in interpolate(df, "v", ["year"], ["name"], bucket_rows=5).withColumnRenamed("name", "name_").collect()}
     assert found == {(name, i): i * slope for name, slope in (("a", 1), ("b", -2)) for i in range(100)}
+
+
+def test_rows_are_dealt_out_once(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 10)
+    facts = spark.range(200).select("id", F.when(F.col("id") % 7 == 0, F.col("id").cast("double")).alias("v"))
+    filled = interpolate(facts, "v", ["id"])
+    assert filled._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
+    assert all(r.v == min(r.id, 196) for r in filled.collect())

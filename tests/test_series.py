@@ -3,7 +3,7 @@
 import pytest
 
 from marea.model import EMPLOYMENT_NATIONAL, PRODUCTIVITY_BY_AREA, VALUE_ADDED_BY_AREA
-from marea.operators.series import compute_series
+from marea.operators.series import area_partials, compute_series
 
 TERRITORY = [(1, "A1", "X"), (2, "A2", "X"), (3, "A3", "X"), (4, "B1", "Y"), (5, "N1", None)]
 
@@ -43,3 +43,12 @@ def test_sums_do_not_depend_on_partitioning(spark):
     second = compute_series(facts.repartition(13), _territory(spark), PRODUCTIVITY_BY_AREA).collect()
     for a, b in zip(sorted(first), sorted(second), strict=True):
         assert a[:-1] == b[:-1] and a[-1] == pytest.approx(b[-1], rel=1e-12)
+
+
+def test_facts_are_summed_up_before_they_are_dealt_out(spark):
+    """With a small dimension, rows per year and area are shuffled, not per territory."""
+    facts = _facts(spark, "produttivita", [(i, 2000 + i % 2, 1 + i % 6, float(i)) for i in range(60)]).repartition(3)
+    small, large = (area_partials(facts, _territory(spark), "produttivita", limit) for limit in (5, 4))
+    assert sorted(map(str, small.collect())) == sorted(map(str, large.collect())) and small.count() == 4
+    plan = small._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "Aggregate [anno" in plan and "strategy=broadcast" in plan
