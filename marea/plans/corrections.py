@@ -5,6 +5,7 @@ leaves everything as it was, and a second run finds nothing left to do."""
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,19 +121,22 @@ def feed_quarantine_recover(spark: SparkSession, sf_dir: str, warehouse: Warehou
 
 
 # ---- removed rows -------------------------------------------------------
-def _remove(change: Change, removed: DataFrame, territory: DataFrame, why: str) -> tuple[DataFrame, DataFrame]:
+def _remove(change: Change, removed: DataFrame, without: Callable[[Indicator, DataFrame], DataFrame], territory: DataFrame,
+            why: str, attached: bool = True) -> tuple[DataFrame, DataFrame]:
     """Takes rows (indicator, id, anno, regione_id, value) out of the fact tables,
     keeps them as the table `removed_facts`, and stores the series that follow.
-    Returns the series before and after, stacked."""
+    `without` leaves them out of a table's rows. Not `attached` says that none is
+    in an attached folder, whose rows then stay there. Returns the series before
+    and after, stacked."""
     warehouse = change.warehouse
     before, after = {}, {}
     for ind in INDICATORS:
         facts = warehouse.read_facts(ind, with_load=True)
-        gone = removed.where(F.col("indicator") == ind.key).select("anno", "id")
-        before[ind], after[ind] = facts, facts.join(gone, ["anno", "id"], "left_anti")
+        before[ind], after[ind] = facts, without(ind, facts)
         years = _years(removed, ind)
         if years:
-            change.replace_years(ind, after[ind].where(F.col("anno").isin(years)), years)
+            held = facts if attached else warehouse.read_facts(ind, with_load=True, attached=False)
+            change.replace_years(ind, without(ind, held.where(F.col("anno").isin(years))), years, attached=attached)
     old, new = (pin(stack_series(all_series(facts, territory)), "series") for facts in (before, after))
     change.append(REMOVED, removed.select("*", F.lit(why).alias("why")).hint("rebalance"))
     for s in SERIES:
@@ -167,8 +171,12 @@ def reload_repair_refresh(spark: SparkSession, sf_dir: str, warehouse: Warehouse
     repeated = pin(stored.groupBy(*keys).agg(best, F.count("*").alias("_rows")).where("_rows > 1").select(
         *keys, F.col("_best.id").alias("_kept")), "repeated")
     removed = pin(stored.join(repeated, keys).where(F.col("id") != F.col("_kept")).drop("_kept"), "removed")
+
+    def without(ind: Indicator, facts: DataFrame) -> DataFrame:
+        return facts.join(removed.where(F.col("indicator") == ind.key).select("anno", "id"), ["anno", "id"], "left_anti")
+
     with warehouse.change() as change:
-        old, new = _remove(change, removed, tables.territory(), "stored again")
+        old, new = _remove(change, removed, without, tables.territory(), "stored again")
     return _side_by_side(old, new).drop("removed")
 
 
@@ -176,12 +184,12 @@ def withdraw_deliveries(warehouse: Warehouse, territory: DataFrame, first_day: d
     """Removes all fact rows whose file arrived from `first_day` to `last_day` and
     rebuilds the series. Rows of equal content from other files stay."""
     warehouse.use_unfilled()
-    day = F.col("received_at").cast("date")
-    parts = [warehouse.read_facts(ind, with_load=True).where(F.col("load_id") != STORED_LOAD).where(day.between(first_day, last_day)).select(
+    withdrawn = (F.col("load_id") != STORED_LOAD) & F.col("received_at").cast("date").between(first_day, last_day)
+    parts = [warehouse.read_facts(ind, with_load=True, attached=False).where(withdrawn).select(
         F.lit(ind.key).alias("indicator"), "id", "anno", "regione_id", F.col(ind.key).alias("value")) for ind in INDICATORS]
     removed = pin(parts[0].unionAll(parts[1]).unionAll(parts[2]), "withdrawn")
     with warehouse.change() as change:
-        old, new = _remove(change, removed, territory, "withdrawn")
+        old, new = _remove(change, removed, lambda _, facts: facts.where(~F.coalesce(withdrawn, F.lit(False))), territory, "withdrawn", attached=False)
     counts = join_territory(removed.groupBy("indicator", "anno", "regione_id").count(), territory).groupBy(
         "indicator", "anno", "area_geografica").agg(F.sum("count").alias("removed"))
     per_series = [counts.where(F.col("indicator") == s.indicator.key).groupBy("anno", *(s.keys[1:] or [F.lit(None).cast("string").alias("area_geografica")])).agg(
